@@ -76,6 +76,26 @@ def expand_runs(runs: DataFrame) -> DataFrame:
     )
 
 
+def days_between(runs: DataFrame, lo: _dt.date | None, hi: _dt.date) -> DataFrame:
+    """Panel days with ``lo <= dt <= hi`` (no lower bound when ``lo`` is None), generated directly.
+
+    Returns ``stor_cd, item_cd, dt, go_qty, go_qty_over, go_qty_cs,
+    go_qty_cs_over``; only the days inside the window are ever produced.
+    """
+    start = F.col("dt") if lo is None else F.greatest(F.col("dt"), lit_date(lo))
+    end = F.least(F.date_sub(F.col("next_dt"), 1), lit_date(hi))
+    kept = runs.where(start <= end)
+    exploded = kept.select("*", F.explode(F.sequence(start, end)).alias("day"))
+    is_demand = F.col("day") == F.col("dt")
+    zero = F.lit(0).cast("long")
+    return exploded.select(
+        "stor_cd", "item_cd", F.col("day").alias("dt"),
+        F.when(is_demand, F.col("go_qty")).otherwise(zero).alias("go_qty"),
+        F.when(is_demand, F.col("go_qty_over")).otherwise(zero).alias("go_qty_over"),
+        "go_qty_cs", "go_qty_cs_over",
+    )
+
+
 def densify(daily: DataFrame, as_of: _dt.date) -> DataFrame:
     """Every day of each series from its first input day to ``as_of``, 0 demand on inserted days.
 
