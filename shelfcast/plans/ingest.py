@@ -212,3 +212,87 @@ def top_items_by_store(
     w = Window.partitionBy("stor_cd").orderBy(F.col("qty").desc(), F.col("item_cd").asc())
     ranked = per_item.withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= top).select("stor_cd", F.col("rank").cast("int"), "item_cd", "qty")
+
+
+# Reference SQL (DuckDB, over the tables registered as views under their names)
+# stating what the jobs above return; tests compare the jobs with it.
+
+CLEAN_MOVEMENTS_SQL = """
+WITH parsed AS (
+  SELECT movement_id, cmp_cd, upper(trim(stor_cd)) AS stor_cd, upper(trim(item_cd)) AS item_cd,
+         coalesce(CASE WHEN regexp_full_match(trim(stock_dt), '[0-9]{8}')
+                       THEN try_strptime(trim(stock_dt), '%Y%m%d') END,
+                  CASE WHEN regexp_full_match(trim(stock_dt), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                       THEN try_strptime(trim(stock_dt), '%Y-%m-%d') END)::DATE AS dt,
+         go_qty, adj_qty, loaded_at
+  FROM movements
+)
+SELECT DISTINCT ON (movement_id) movement_id, cmp_cd, stor_cd, item_cd, dt, go_qty, adj_qty, loaded_at
+FROM parsed
+WHERE dt BETWEEN DATE '2022-01-01' AND DATE '2024-06-30' AND go_qty IS NOT NULL
+ORDER BY movement_id
+"""
+
+DAILY_DEMAND_SQL = f"""
+WITH clean AS ({CLEAN_MOVEMENTS_SQL}),
+remap AS (SELECT DISTINCT upper(trim(old_item_cd)) AS old_cd, upper(trim(new_item_cd)) AS new_cd FROM item_map)
+SELECT c.stor_cd, coalesce(r.new_cd, c.item_cd) AS item_cd, c.dt, sum(c.go_qty)::BIGINT AS go_qty
+FROM clean c LEFT JOIN remap r ON c.item_cd = r.old_cd
+WHERE upper(trim(c.cmp_cd)) = 'KRA' AND c.go_qty > 0
+GROUP BY ALL
+"""
+
+POSITIVE_ONLY_SQL = f"""
+SELECT movement_id, stor_cd, item_cd, dt, go_qty FROM ({CLEAN_MOVEMENTS_SQL}) WHERE go_qty > 0
+"""
+
+ITEM_REMAP_SQL = f"""
+WITH remap AS (SELECT DISTINCT upper(trim(old_item_cd)) AS old_cd, upper(trim(new_item_cd)) AS new_cd FROM item_map)
+SELECT c.movement_id, c.stor_cd, coalesce(r.new_cd, c.item_cd) AS item_cd, c.dt, c.go_qty,
+       r.new_cd IS NOT NULL AS remapped
+FROM ({CLEAN_MOVEMENTS_SQL}) c LEFT JOIN remap r ON c.item_cd = r.old_cd
+"""
+
+SCOPE_FILTER_SQL = f"""
+SELECT movement_id, stor_cd, item_cd, dt, go_qty FROM ({CLEAN_MOVEMENTS_SQL}) c
+WHERE upper(trim(c.cmp_cd)) = 'KRA' AND c.dt >= DATE '2022-01-01'
+  AND c.stor_cd IN (SELECT upper(trim(stor_cd)) FROM store_master WHERE upper(trim(cmp_cd)) = 'KRA')
+  AND c.item_cd IN (SELECT upper(trim(item_cd)) FROM item_master WHERE active
+                    UNION SELECT upper(trim(old_item_cd)) FROM item_map)
+"""
+
+CAP_QUANTITY_SQL = f"""
+SELECT stor_cd, item_cd, dt, go_qty, CASE WHEN go_qty >= 3 THEN 2 ELSE go_qty END::BIGINT AS go_qty_over
+FROM ({DAILY_DEMAND_SQL})
+"""
+
+RUNNING_TOTAL_SQL = f"""
+SELECT stor_cd, item_cd, dt, go_qty,
+       sum(go_qty) OVER (PARTITION BY stor_cd, item_cd ORDER BY dt)::BIGINT AS go_qty_cs
+FROM ({DAILY_DEMAND_SQL})
+"""
+
+RUNNING_TOTAL_CAPPED_SQL = f"""
+SELECT stor_cd, item_cd, dt, go_qty_over,
+       sum(go_qty_over) OVER (PARTITION BY stor_cd, item_cd ORDER BY dt)::BIGINT AS go_qty_cs_over
+FROM ({CAP_QUANTITY_SQL})
+"""
+
+SERIES_GRID_SQL = f"""
+WITH d AS ({DAILY_DEMAND_SQL}),
+n AS (SELECT stor_cd, item_cd, count(*) AS n_days FROM d GROUP BY ALL)
+SELECT s.stor_cd, i.item_cd, n.n_days IS NOT NULL AS has_rows, coalesce(n.n_days, 0)::BIGINT AS n_days
+FROM (SELECT DISTINCT stor_cd FROM d) s CROSS JOIN (SELECT DISTINCT item_cd FROM d) i
+LEFT JOIN n ON n.stor_cd = s.stor_cd AND n.item_cd = i.item_cd
+"""
+
+TOP_ITEMS_BY_STORE_SQL = f"""
+WITH totals AS (
+  SELECT stor_cd, item_cd, sum(go_qty) AS qty FROM ({DAILY_DEMAND_SQL})
+  WHERE dt BETWEEN DATE '2024-06-03' AND DATE '2024-06-30' GROUP BY ALL
+), ranked AS (
+  SELECT stor_cd, row_number() OVER (PARTITION BY stor_cd ORDER BY qty DESC, item_cd) AS rank, item_cd, qty
+  FROM totals
+)
+SELECT stor_cd, rank::INT AS rank, item_cd, qty::BIGINT AS qty FROM ranked WHERE rank <= 3
+"""

@@ -269,3 +269,16 @@ def join_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar columns for every distinct day of the saved forecasts."""
     t = Tables(spark, data_dir)
     return join_calendar_op(t.forecast_runs, t.calendar)
+
+
+# Reference SQL (DuckDB, over the tables registered as views under their names)
+# stating what the jobs above return; tests compare the jobs with it.
+
+LATEST_FORECAST_VERSION_SQL = """
+SELECT run_date, model, stor_cd, item_cd, dt, pred, written_at, n_versions FROM (
+  SELECT run_date, lower(model) AS model, stor_cd, item_cd, dt, pred, written_at,
+         count(*) OVER (PARTITION BY run_date, lower(model), stor_cd, item_cd, dt) AS n_versions,
+         row_number() OVER (PARTITION BY run_date, lower(model), stor_cd, item_cd, dt ORDER BY written_at DESC) AS rn
+  FROM forecast_runs
+) WHERE rn = 1
+"""

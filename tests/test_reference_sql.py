@@ -1,0 +1,71 @@
+"""Jobs compared with reference SQL run by DuckDB over the same parquet tables.
+
+Both the regular small tables and the ``odd`` copy (nulls, repeated rows and
+repeated keys) are checked.
+"""
+
+import datetime as dt
+import glob
+import os
+
+import duckdb
+import pandas as pd
+import pytest
+
+from shelfcast.plans import dims, ingest, saved_runs
+
+CASES = {
+    "ingest_movements": (ingest.ingest_movements, ingest.CLEAN_MOVEMENTS_SQL),
+    "daily_demand": (ingest.daily_demand, ingest.DAILY_DEMAND_SQL),
+    "positive_only": (ingest.positive_only, ingest.POSITIVE_ONLY_SQL),
+    "item_remap": (ingest.item_remap, ingest.ITEM_REMAP_SQL),
+    "scope_filter": (ingest.scope_filter, ingest.SCOPE_FILTER_SQL),
+    "cap_quantity": (ingest.cap_quantity, ingest.CAP_QUANTITY_SQL),
+    "running_total": (ingest.running_total, ingest.RUNNING_TOTAL_SQL),
+    "running_total_capped": (ingest.running_total_capped, ingest.RUNNING_TOTAL_CAPPED_SQL),
+    "series_grid": (ingest.series_grid, ingest.SERIES_GRID_SQL),
+    "top_items_by_store": (ingest.top_items_by_store, ingest.TOP_ITEMS_BY_STORE_SQL),
+    "calendar_dim": (dims.calendar_dim, dims.CALENDAR_DIM_SQL),
+    "repair_mask": (dims.repair_mask, dims.REPAIR_MASK_SQL),
+    "store_schedule": (dims.store_schedule, dims.STORE_SCHEDULE_SQL),
+    "delivery_day": (dims.delivery_day, dims.DELIVERY_DAY_SQL),
+    "latest_forecast_version": (saved_runs.latest_forecast_version, saved_runs.LATEST_FORECAST_VERSION_SQL),
+}
+
+
+def duck(data_dir: str, sql: str) -> pd.DataFrame:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in glob.glob(os.path.join(data_dir, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con.execute(sql).df()
+
+
+def normalized(df: pd.DataFrame) -> pd.DataFrame:
+    out = df.copy()
+    for c in out.columns:
+        col = out[c]
+        if isinstance(col.dtype, pd.DatetimeTZDtype):
+            out[c] = col.dt.tz_convert("UTC").dt.tz_localize(None)
+        elif col.dtype == object and col.map(lambda v: isinstance(v, dt.date)).any():
+            out[c] = pd.to_datetime(col)
+        elif pd.api.types.is_datetime64_any_dtype(col):
+            out[c] = pd.to_datetime(col).astype("datetime64[ns]")
+        elif pd.api.types.is_bool_dtype(col) or pd.api.types.is_numeric_dtype(col):
+            out[c] = col.astype("float64")
+    for c in out.columns:
+        if pd.api.types.is_datetime64_any_dtype(out[c]):
+            out[c] = out[c].astype("datetime64[ns]")
+    return out.sort_values(list(out.columns), na_position="first").reset_index(drop=True)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference_sql(spark, data_root, folder, name):
+    job, sql = CASES[name]
+    data_dir = os.path.join(data_root, folder)
+    got = job(spark, data_dir).toPandas()
+    want = duck(data_dir, sql)
+    assert list(got.columns) == list(want.columns)
+    pd.testing.assert_frame_equal(normalized(got), normalized(want), check_exact=False, rtol=1e-9)
