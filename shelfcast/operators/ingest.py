@@ -63,10 +63,17 @@ def clean_rows(raw: DataFrame, span_start: _dt.date, span_end: _dt.date) -> Data
 def dedupe_movements(rows: DataFrame) -> DataFrame:
     """One row per ``movement_id``.
 
-    Copies are whole-row duplicates, so any survivor is the same row. The
-    aggregate runs partially on the map side, so a heavily repeated id is
-    reduced before the shuffle.
+    Copies are whole-row duplicates, so removing equal rows keeps each id
+    once. A row-level distinct plans as a hash aggregate with no aggregate
+    functions: partial on the map side (a heavily repeated id is reduced
+    before the shuffle) and no sort, where keeping the first row per id would
+    need a sort-based aggregate over string columns.
     """
+    return rows.distinct()
+
+
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Streaming form of :func:`dedupe_movements`: state keyed on ``movement_id`` only."""
     return rows.dropDuplicates(["movement_id"])
 
 

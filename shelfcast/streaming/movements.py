@@ -49,7 +49,7 @@ def read_extracts(spark: SparkSession, source: str, files_per_batch: int = 1) ->
 
 def first_sightings(raw: DataFrame, span_start: _dt.date, span_end: _dt.date) -> DataFrame:
     """Checked rows (``reason`` null when valid), each movement id only the first time it arrives."""
-    return ingest_ops.dedupe_movements(ingest_ops.checked(raw, span_start, span_end))
+    return ingest_ops.first_sightings(ingest_ops.checked(raw, span_start, span_end))
 
 
 def demand_rows(raw: DataFrame, item_map: DataFrame, company: str, span_start: _dt.date,
