@@ -175,19 +175,27 @@ def forward_fill(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RU
 
 
 # Distinct item codes of one run; the grid is stores x items, so the item list must stay a dimension.
-GRID_ITEM_LIMIT = 100_000
+GRID_ITEM_LIMIT = 100_000  # the item list is master data; a longer one is not a grid worth listing
 
 
 def series_grid(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN) -> DataFrame:
-    """Every distinct store against every distinct item, with the pair's number of demand days."""
+    """Every distinct store against every distinct item, with the pair's number of demand days.
+
+    The grid is the product of two master-data lists, so its size is checked
+    first. The item list is built on the executors as one sorted array,
+    attached to every store as a broadcast single row and exploded; the pairs
+    with demand come from a hash aggregate and are joined on (store, item).
+    """
     daily = _daily_demand(spark, data_dir, run)
     per_pair = daily.groupBy("stor_cd", "item_cd").agg(F.count(F.lit(1)).alias("n_days"))
     distinct_items = per_pair.select("item_cd").distinct()
     if distinct_items.limit(GRID_ITEM_LIMIT + 1).count() > GRID_ITEM_LIMIT:
         raise ValueError(f"more than {GRID_ITEM_LIMIT} distinct items: the store x item grid is not a dimension")
-    item_list = [r[0] for r in distinct_items.orderBy("item_cd").collect()]
+    item_list = distinct_items.agg(F.sort_array(F.collect_list("item_cd")).alias("_items"))
     stores = per_pair.select("stor_cd").distinct()
-    grid = stores.select("stor_cd", F.explode(F.array(*[F.lit(i) for i in item_list])).alias("item_cd"))
+    grid = stores.join(F.broadcast(item_list), how="cross").select(
+        "stor_cd", F.explode("_items").alias("item_cd")
+    )
     joined = grid.join(per_pair, ["stor_cd", "item_cd"], "left")
     return joined.select(
         "stor_cd",
@@ -214,7 +222,7 @@ def top_items_by_store(
     return ranked.where(F.col("rank") <= top).select("stor_cd", F.col("rank").cast("int"), "item_cd", "qty")
 
 
-# Reference SQL (DuckDB, over the tables registered as views under their names)
+# Expected results as SQL (DuckDB, over the tables registered as views under their names)
 # stating what the jobs above return; tests compare the jobs with it.
 
 CLEAN_MOVEMENTS_SQL = """

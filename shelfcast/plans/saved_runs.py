@@ -271,7 +271,7 @@ def join_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_calendar_op(t.forecast_runs, t.calendar)
 
 
-# Reference SQL (DuckDB, over the tables registered as views under their names)
+# Expected results as SQL (DuckDB, over the tables registered as views under their names)
 # stating what the jobs above return; tests compare the jobs with it.
 
 LATEST_FORECAST_VERSION_SQL = """

@@ -1,4 +1,4 @@
-"""Jobs compared with reference SQL run by DuckDB over the same parquet tables.
+"""Jobs compared with expected-result SQL run by DuckDB over the same parquet tables.
 
 Both the regular small tables and the ``odd`` copy (nulls, repeated rows and
 repeated keys) are checked.
@@ -62,7 +62,7 @@ def normalized(df: pd.DataFrame) -> pd.DataFrame:
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, data_root, folder, name):
+def test_job_matches_expected_sql(spark, data_root, folder, name):
     job, sql = CASES[name]
     data_dir = os.path.join(data_root, folder)
     got = job(spark, data_dir).toPandas()
