@@ -38,18 +38,34 @@ def totals_on(runs: DataFrame, requests: DataFrame, day_col: str) -> DataFrame:
 
     ``requests`` has ``stor_cd, item_cd`` and ``day_col``; the result adds
     ``go_qty_cs`` and ``go_qty_cs_over`` (null when the series has no panel
-    row that day: before its first demand day or after the as-of day). Each
-    request matches at most one demand run, so nothing multiplies.
+    row that day: before its first demand day or after the as-of day).
+
+    An as-of lookup in one pass: requests and demand runs are unioned,
+    ordered by day within the series (a run before a request on the same
+    day), and each request takes the latest run at or before its day, which
+    holds until that run's ``next_dt``. Nothing is paired, so the cost is
+    linear in the rows of a series.
     """
+    marker = "_is_request"
+    req = requests.withColumn("_day", F.col(day_col)).withColumn(marker, F.lit(True))
     r = runs.select(
-        F.col("stor_cd").alias("_s"), F.col("item_cd").alias("_i"), F.col("dt").alias("_from"),
-        F.col("next_dt").alias("_to"), "go_qty_cs", "go_qty_cs_over",
+        "stor_cd", "item_cd", F.col("dt").alias("_day"), F.col("next_dt").alias("_to"),
+        F.col("go_qty_cs").alias("_cs"), F.col("go_qty_cs_over").alias("_cs_over"), F.lit(False).alias(marker),
+    )
+    both = req.unionByName(r, allowMissingColumns=True)
+    w = Window.partitionBy("stor_cd", "item_cd").orderBy("_day", marker).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
-    cond = (
-        (requests["stor_cd"] == r["_s"]) & (requests["item_cd"] == r["_i"])
-        & (requests[day_col] >= r["_from"]) & (requests[day_col] < r["_to"])
+    carried = both.select(
+        "*",
+        *[F.last(c, ignorenulls=True).over(w).alias(f"_last{c}") for c in ("_to", "_cs", "_cs_over")],
+    ).where(F.col(marker))
+    holds = F.col("_day") < F.col("_last_to")
+    return carried.select(
+        *requests.columns,
+        F.when(holds, F.col("_last_cs")).alias("go_qty_cs"),
+        F.when(holds, F.col("_last_cs_over")).alias("go_qty_cs_over"),
     )
-    return requests.join(r, cond, "left").drop("_s", "_i", "_from", "_to")
 
 
 def run_anchors(rows: DataFrame, runs: DataFrame, keys: list[str] | None = None) -> DataFrame:
