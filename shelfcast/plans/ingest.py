@@ -193,6 +193,7 @@ def series_grid(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN
         raise ValueError(f"more than {GRID_ITEM_LIMIT} distinct items: the store x item grid is not a dimension")
     item_list = distinct_items.agg(F.sort_array(F.collect_list("item_cd")).alias("_items"))
     stores = per_pair.select("stor_cd").distinct()
+    # item_list is a global aggregate: one row by construction.
     grid = stores.join(F.broadcast(item_list), how="cross").select(
         "stor_cd", F.explode("_items").alias("item_cd")
     )
