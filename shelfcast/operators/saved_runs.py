@@ -23,14 +23,14 @@ def latest_forecast_version(runs: DataFrame) -> DataFrame:
     n_versions``. A null ``pred`` in the latest row stays null.
     """
     keyed = runs.withColumn("model", F.lower(F.trim(F.col("model"))))
+    # max_by keeps the latest row's pred even when it is null; both buffers are
+    # fixed-width, so the aggregate runs hash-based with a map-side partial step.
     latest = keyed.groupBy("run_date", "model", "stor_cd", "item_cd", "dt").agg(
-        F.max_by(F.struct("pred", "written_at"), F.col("written_at")).alias("v"),
+        F.max_by("pred", "written_at").alias("pred"),
+        F.max("written_at").alias("written_at"),
         F.count(F.lit(1)).alias("n_versions"),
     )
-    return latest.select(
-        "run_date", "model", "stor_cd", "item_cd", "dt",
-        F.col("v.pred").alias("pred"), F.col("v.written_at").alias("written_at"), "n_versions",
-    )
+    return latest.select("run_date", "model", "stor_cd", "item_cd", "dt", "pred", "written_at", "n_versions")
 
 
 def totals_on(runs: DataFrame, requests: DataFrame, day_col: str) -> DataFrame:

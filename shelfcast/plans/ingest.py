@@ -58,14 +58,10 @@ def movement_quality_report(spark: SparkSession, data_dir: str, run: WeeklyRun =
     """Counts of the problems in the raw extract, one row per check (``check_name, n``)."""
     t = Tables(spark, data_dir)
     raw = t.movements
-    per_id = raw.groupBy("movement_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.first("cmp_cd").alias("cmp_cd"),
-        F.first("stor_cd").alias("stor_cd"),
-        F.first("item_cd").alias("item_cd"),
-        F.first("stock_dt").alias("stock_dt"),
-        F.first("go_qty").alias("go_qty"),
-        F.first("loaded_at").alias("loaded_at"),
+    # Copies are whole-row equal, so grouping by every used column is grouping by movement_id;
+    # a hash aggregate with a count, partial on the map side, and no sort.
+    per_id = raw.groupBy("movement_id", "cmp_cd", "stor_cd", "item_cd", "stock_dt", "go_qty", "loaded_at").agg(
+        F.count(F.lit(1)).alias("copies")
     )
     checked = per_id.select(
         "movement_id",
