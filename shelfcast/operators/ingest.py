@@ -83,3 +83,14 @@ def ingest(raw: DataFrame, span_start: _dt.date, span_end: _dt.date) -> tuple[Da
     clean = dedupe_movements(rows.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS))
     quarantine = dedupe_movements(rows.where(F.col("reason").isNotNull()).select("movement_id", "reason"))
     return clean, quarantine
+
+
+def landed(raw: DataFrame, span_start: _dt.date, span_end: _dt.date) -> DataFrame:
+    """Clean and quarantined rows in one pass: ``CLEAN_COLUMNS``, ``reason`` and ``part``.
+
+    ``part`` is ``clean`` or ``quarantine``. The extract is scanned and
+    deduplicated once; writing the result partitioned by ``part`` lands both
+    tables from that single pass.
+    """
+    rows = dedupe_movements(checked(raw, span_start, span_end).select(*CLEAN_COLUMNS, "reason"))
+    return rows.withColumn("part", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))

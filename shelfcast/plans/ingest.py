@@ -23,15 +23,22 @@ from shelfcast.sources.tables import Tables
 def ingest_movements(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN) -> DataFrame:
     """Land the raw extract as a clean, deduplicated table and a quarantine of unusable rows.
 
-    Both tables are written (replacing the previous load) under
-    ``<output>/movements/{clean,quarantine}``; rerunning gives the same tables.
-    Returns the clean table read back.
+    Both tables come from one scan and one deduplication of the extract and
+    are written together under ``<output>/movements/part={clean,quarantine}``,
+    replacing the previous load; rerunning gives the same tables. Returns the
+    clean table read back.
     """
-    clean, quarantine = ingest_ops.ingest(Tables(spark, data_dir).movements, run.span_start, run.as_of)
-    clean_path = output_path(spark, data_dir, "movements", "clean")
-    clean.write.mode("overwrite").parquet(clean_path)
-    quarantine.write.mode("overwrite").parquet(output_path(spark, data_dir, "movements", "quarantine"))
-    return spark.read.parquet(clean_path)
+    root = output_path(spark, data_dir, "movements")
+    ingest_ops.landed(Tables(spark, data_dir).movements, run.span_start, run.as_of).write.mode(
+        "overwrite"
+    ).partitionBy("part").parquet(root)
+    return spark.read.parquet(root).where(F.col("part") == "clean").select(*ingest_ops.CLEAN_COLUMNS)
+
+
+def landed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine written by the last :func:`ingest_movements`: ``movement_id, reason``."""
+    root = output_path(spark, data_dir, "movements")
+    return spark.read.parquet(root).where(F.col("part") == "quarantine").select("movement_id", "reason")
 
 
 def quarantine(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN) -> DataFrame:
@@ -238,6 +245,23 @@ WHERE dt BETWEEN DATE '2022-01-01' AND DATE '2024-06-30' AND go_qty IS NOT NULL
 ORDER BY movement_id
 """
 
+QUARANTINE_SQL = """
+WITH parsed AS (
+  SELECT movement_id, go_qty,
+         coalesce(CASE WHEN regexp_full_match(trim(stock_dt), '[0-9]{8}')
+                       THEN try_strptime(trim(stock_dt), '%Y%m%d') END,
+                  CASE WHEN regexp_full_match(trim(stock_dt), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                       THEN try_strptime(trim(stock_dt), '%Y-%m-%d') END)::DATE AS dt
+  FROM movements
+)
+SELECT DISTINCT movement_id,
+       CASE WHEN dt IS NULL THEN 'bad_date'
+            WHEN dt NOT BETWEEN DATE '2022-01-01' AND DATE '2024-06-30' THEN 'out_of_range'
+            ELSE 'null_qty' END AS reason
+FROM parsed
+WHERE dt IS NULL OR dt NOT BETWEEN DATE '2022-01-01' AND DATE '2024-06-30' OR go_qty IS NULL
+"""
+
 DAILY_DEMAND_SQL = f"""
 WITH clean AS ({CLEAN_MOVEMENTS_SQL}),
 remap AS (SELECT DISTINCT upper(trim(old_item_cd)) AS old_cd, upper(trim(new_item_cd)) AS new_cd FROM item_map)

@@ -69,3 +69,13 @@ def test_job_matches_expected_sql(spark, data_root, folder, name):
     want = duck(data_dir, sql)
     assert list(got.columns) == list(want.columns)
     pd.testing.assert_frame_equal(normalized(got), normalized(want), check_exact=False, rtol=1e-9)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_landed_quarantine_matches_expected_sql(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    ingest.ingest_movements(spark, data_dir)
+    got = ingest.landed_quarantine(spark, data_dir).toPandas()
+    want = duck(data_dir, ingest.QUARANTINE_SQL)
+    assert len(want) > 0 or folder == "sf0.001"
+    pd.testing.assert_frame_equal(normalized(got), normalized(want))
