@@ -98,11 +98,12 @@ def _with_actuals(spark: SparkSession, data_dir: str, units: DataFrame, run: Wee
                   since: _dt.date | None) -> DataFrame:
     """Add the day's actual uncapped and capped sales (0 where there were none).
 
-    ``since`` (the first forecast day) prunes daily demand before the join.
+    Daily demand is bounded exactly as the anchors' demand runs bound it, so
+    the two share one plan below their shuffle and Spark reuses the exchange:
+    the movements are scanned and aggregated once per job. The join with the
+    forecast days does the narrowing (``since`` is kept for callers).
     """
-    daily = daily_demand(spark, data_dir, run)
-    if since is not None:
-        daily = daily.where(F.col("dt") >= lit_date(since))
+    daily = daily_demand(spark, data_dir, run).where(F.col("dt") <= lit_date(run.as_of))
     daily = daily.select(
         "stor_cd", "item_cd", "dt",
         F.col("go_qty").alias("actual"),
