@@ -71,7 +71,11 @@ def daily_demand(clean: DataFrame, item_map: DataFrame, company: str) -> DataFra
     present and count once. Returns ``stor_cd, item_cd, dt, go_qty``; days
     without a positive movement have no row.
     """
-    rows = positive_only(for_company(clean, company)).select("movement_id", "stor_cd", "item_cd", "dt", "go_qty")
+    # A row without a store code belongs to no series. Stating this here also
+    # keeps every consumer's plan identical to the joins that infer it, so
+    # Spark can reuse one shuffle of the movements across them.
+    kept = positive_only(for_company(clean, company)).where(F.col("stor_cd").isNotNull())
+    rows = kept.select("movement_id", "stor_cd", "item_cd", "dt", "go_qty")
     rows = item_remap(dedupe_movements(rows), item_map)
     return rows.groupBy("stor_cd", "item_cd", "dt").agg(F.sum("go_qty").alias("go_qty"))
 
