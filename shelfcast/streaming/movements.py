@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -28,7 +28,6 @@ from shelfcast import schemas
 from shelfcast.functions.joins import bounded_broadcast
 from shelfcast.operators import demand as demand_ops
 from shelfcast.operators import ingest as ingest_ops
-from shelfcast.operators import panel as panel_ops
 from shelfcast.operators.schedule import mask_on_day, schedule_intervals, with_cycle
 
 SERIES = ["stor_cd", "item_cd"]
@@ -132,36 +131,66 @@ def daily_demand_with_lateness_stream(rows: DataFrame, out_path: str,
     return daily.writeStream.outputMode("update").foreachBatch(_per_batch(out_path))
 
 
-def running_totals_stream(rows: DataFrame, daily_path: str, totals_path: str, as_of: _dt.date,
-                          threshold: int, cap: int) -> DataStreamWriter:
-    """Daily demand plus each touched series' panel rows with running totals, recomputed per batch.
-
-    A batch first writes its changed days, then rebuilds only the series it
-    touched from their whole daily history, so a late movement updates its
-    day and every later day of that series.
+TOTALS_SCHEMA = (
+    "stor_cd string, item_cd string, dt date, go_qty long, go_qty_over long, go_qty_cs long, go_qty_cs_over long"
+)
+SERIES_STATE_SCHEMA = "days array<int>, qty array<long>"  # a series' demand days (epoch days) and their sums
+_EPOCH = _dt.date(1970, 1, 1)
+
+
+def _series_totals(as_of: _dt.date, threshold: int, cap: int):
+    """Per-series state update: merge new movements, emit totals from the earliest changed day to ``as_of``."""
+    import numpy as np
+    import pandas as pd
+
+    last_day = (as_of - _EPOCH).days
+
+    def update(key, batches, state):
+        new = pd.concat(list(batches), ignore_index=True)
+        new_days = (pd.to_datetime(new["dt"]) - pd.Timestamp(_EPOCH)).dt.days.to_numpy()
+        sums = pd.Series(new["go_qty"].to_numpy(dtype=np.int64)).groupby(new_days).sum()
+        if state.exists:
+            days, qty = state.get
+            known = pd.Series(np.asarray(qty, dtype=np.int64), index=np.asarray(days, dtype=np.int64))
+            sums = known.add(sums, fill_value=0).astype(np.int64)
+        sums = sums.sort_index()
+        state.update((sums.index.astype(int).tolist(), sums.to_numpy().tolist()))
+        first, changed = int(sums.index[0]), int(new_days.min())
+        span = np.arange(first, last_day + 1)
+        qty = sums.reindex(span, fill_value=0).to_numpy(dtype=np.int64)
+        over = np.where(qty >= threshold, cap, qty)
+        keep = span >= changed
+        yield pd.DataFrame({
+            "stor_cd": key[0], "item_cd": key[1],
+            "dt": [_EPOCH + _dt.timedelta(days=int(d)) for d in span[keep]],
+            "go_qty": qty[keep], "go_qty_over": over[keep],
+            "go_qty_cs": np.cumsum(qty)[keep], "go_qty_cs_over": np.cumsum(over)[keep],
+        })
+
+    return update
+
+
+def running_totals_stream(rows: DataFrame, out_path: str, as_of: _dt.date, threshold: int,
+                          cap: int) -> DataStreamWriter:
+    """Each series' panel rows (first demand day to ``as_of``) with running totals, kept current.
+
+    A stateful operator keyed by series (``applyInPandasWithState``) holds the
+    series' daily sums; a batch merges its movements and emits the series'
+    rows from the earliest changed day on, so a late movement updates its day
+    and every later day. Work per batch grows with the touched series only;
+    a series' state is one value per demand day. Read back with
+    :func:`latest_rows` on ``stor_cd, item_cd, dt``.
     """
-    daily = rows.groupBy("stor_cd", "item_cd", "dt").agg(F.sum("go_qty").alias("go_qty"))
-    spark = rows.sparkSession
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{daily_path}/batch_id={batch_id}")
-        touched = spark.read.parquet(f"{daily_path}/batch_id={batch_id}").select(*SERIES).distinct()
-        history = latest_rows(spark, daily_path, [*SERIES, "dt"]).join(touched, SERIES, "left_semi")
-        runs = panel_ops.demand_runs(history, as_of, threshold, cap)
-        panel = panel_ops.expand_runs(runs).select(
-            *SERIES, "dt", "go_qty", "go_qty_over", "go_qty_cs", "go_qty_cs_over"
-        )
-        panel.write.mode("overwrite").parquet(f"{totals_path}/batch_id={batch_id}")
+    from pyspark.sql.streaming.state import GroupStateTimeout
 
-    return daily.writeStream.outputMode("update").foreachBatch(write)
+    from shelfcast.session import ship_package
 
-
-def latest_series_rows(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of a per-batch table written whole per series: each series' rows from its latest batch."""
-    rows = spark.read.parquet(path)
-    w = Window.partitionBy(*SERIES)
-    marked = rows.withColumn("_last", F.max("batch_id").over(w))
-    return marked.where(F.col("batch_id") == F.col("_last")).drop("batch_id", "_last")
+    ship_package(rows.sparkSession)
+    totals = rows.select("stor_cd", "item_cd", "dt", "go_qty").groupBy("stor_cd", "item_cd").applyInPandasWithState(
+        _series_totals(as_of, threshold, cap), TOTALS_SCHEMA, SERIES_STATE_SCHEMA, "Update",
+        GroupStateTimeout.NoTimeout,
+    )
+    return totals.writeStream.outputMode("update").foreachBatch(_per_batch(out_path))
 
 
 def cycle_actuals_stream(rows: DataFrame, schedule: DataFrame, out_path: str) -> DataStreamWriter:
