@@ -21,18 +21,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.words import Words, mixed, same_spans, slices, span_hashes, spans, words_of
+from shelfcast.llm.words import SpanHashes, Words, mixed, same_spans, slices, spans, words_of
 from shelfcast.session import ship_package
 
 WINDOW = 13  # words
 BUCKET_BYTES = 4 << 20  # packed strings per bucket, about
-RUN = np.dtype([("doc", "<i8"), ("text_key", "<i8"), ("word", "<i4"), ("words", "<i4"), ("bytes", "<i4")])
-REPEATS = "doc_id long, text_key long, begin int, end int"
+RUN = np.dtype([("doc", "<i8"), ("text_key", "<i2"), ("word", "<i4"), ("words", "<i4")])
+REPEATS = "doc_id long, text_key short, begin int, end int"
+ZSTD = pa.Codec("zstd", compression_level=6)
 
 
-def _minimisers(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
+def _minimisers(words: Words, hashes: SpanHashes, window: int) -> tuple[np.ndarray, np.ndarray]:
     """First word and minimiser of every window."""
-    h = span_hashes(words.data, words.start[:-1], words.start[1:])
+    h = hashes(words.start[:-1], words.start[1:])
     pairs = mixed(h[:-1] * np.uint64(3) + h[1:])
     left, reach = window - 1, 1  # the minimum over `reach` pairs grows to one over `left` pairs
     low = pairs
@@ -50,7 +51,8 @@ def _pack(part: pa.RecordBatch, window: int, buckets: int) -> pa.RecordBatch | N
     words = words_of(part.column("text"))
     if len(words.start) <= window:
         return None
-    begin, low = _minimisers(words, window)
+    hashes = SpanHashes(words.data)
+    begin, low = _minimisers(words, hashes, window)
     if not len(begin):
         return None
     head = np.flatnonzero(np.r_[True, (low[1:] != low[:-1]) | (begin[1:] != begin[:-1] + 1)])
@@ -61,55 +63,65 @@ def _pack(part: pa.RecordBatch, window: int, buckets: int) -> pa.RecordBatch | N
     runs["word"] = first - words.first[text]
     runs["words"] = np.diff(np.r_[head, len(begin)]) + window - 1
     start = words.start[first]
-    runs["bytes"] = words.start[first + runs["words"]] - start
+    size = words.start[first + runs["words"]] - start
     bucket = (low[head] % np.uint64(buckets)).astype(np.int64)
 
-    content = span_hashes(words.data, start, start + runs["bytes"])
-    order = np.lexsort((runs["doc"], content, bucket))
-    runs, start, bucket, content = runs[order], start[order], bucket[order], content[order]
-    fresh = np.r_[True, content[1:] != content[:-1]]
-    earliest = np.flatnonzero(fresh)[np.cumsum(fresh) - 1]
-    copy = np.flatnonzero((runs["doc"] > runs["doc"][earliest]) & (runs["bytes"] == runs["bytes"][earliest]))
-    copy = copy[same_spans(words.data, start[copy], start[earliest[copy]], runs["bytes"][copy])]
+    content = hashes(start, start + size)
+    order = np.lexsort((runs["doc"], content))
+    fresh = np.r_[True, content[order][1:] != content[order][:-1]]
+    earliest = np.empty_like(order)
+    earliest[order] = order[np.flatnonzero(fresh)[np.cumsum(fresh) - 1]]
+    copy = np.flatnonzero((runs["doc"] > runs["doc"][earliest]) & (size == size[earliest]))
+    copy = copy[same_spans(words.data, start[copy], start[earliest[copy]], size[copy])]
     travels = np.ones(len(runs), bool)
     travels[copy] = False
-    known, runs, start, bucket = runs[copy], runs[travels], start[travels], bucket[travels]
-
+    sent = np.flatnonzero(travels)
+    sent = sent[np.argsort(bucket[sent], kind="stable")]
+    edges = np.r_[0, np.flatnonzero(np.diff(bucket[sent])) + 1, len(sent)]
     rows = []
-    edges = np.r_[np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]), len(bucket)] if len(bucket) else np.zeros(1, int)
     for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
-        packed = words.data[spans(start[a:b], runs["bytes"][a:b])]
-        rows.append((int(bucket[a]), runs[a:b].tobytes(), packed.tobytes()))
-    if len(known):
-        rows.append((-1 - int(known["doc"][0] % buckets), known.tobytes(), b""))
-    return _packed_rows(rows)
+        own = sent[a:b]
+        rows.append((int(bucket[own[0]]), _packed(runs[own]), words.data[spans(start[own], size[own])].tobytes()))
+    if len(copy):
+        rows.append((-1 - int(runs["doc"][copy[0]] % buckets), _packed(runs[copy]), b""))
+    bucket, *packed = zip(*rows, strict=True)
+    columns = [pa.array(bucket, pa.int64())]
+    for values in packed:
+        columns += [pa.array([ZSTD.compress(x, asbytes=True) for x in values], pa.binary()), pa.array([len(x) for x in values], pa.int64())]
+    return pa.RecordBatch.from_arrays(columns, ["bucket", "runs", "runs_size", "text", "text_size"])
+
 
+def _packed(runs: np.ndarray) -> bytes:
+    """Field by field, as neighbours are alike."""
+    return b"".join(np.ascontiguousarray(runs[name]).tobytes() for name in RUN.names)
 
-def _packed_rows(rows: list[tuple[int, bytes, bytes]]) -> pa.RecordBatch:
-    bucket, runs, text = zip(*rows, strict=True)
-    squeeze = [pa.compress(x, "zstd", asbytes=True) for x in runs], [pa.compress(x, "zstd", asbytes=True) for x in text]
-    sizes = [len(x) for x in runs], [len(x) for x in text]
-    columns = [pa.array(bucket, pa.int64()), *(pa.array(x, pa.binary()) for x in squeeze), *(pa.array(x, pa.int64()) for x in sizes)]
-    return pa.RecordBatch.from_arrays(columns, ["bucket", "runs", "text", "runs_size", "text_size"])
+
+def _unpacked(data: bytes) -> np.ndarray:
+    runs, at = np.zeros(len(data) // RUN.itemsize, RUN), 0
+    for name in RUN.names:
+        runs[name] = np.frombuffer(data, RUN[name], len(runs), at)
+        at += RUN[name].itemsize * len(runs)
+    return runs
 
 
 def _repeats(table: pa.Table, window: int) -> pa.Table:
     """The word ranges of one bucket that repeat windows of earlier documents."""
-    def unpack(column: str) -> bytes:
+
+    def unpack(column: str) -> list[bytes]:
         values = zip(table.column(column).to_pylist(), table.column(f"{column}_size").to_pylist(), strict=True)
-        return b"".join(pa.decompress(x, n, "zstd", asbytes=True) for x, n in values)
+        return [ZSTD.decompress(x, n, asbytes=True) for x, n in values]
 
-    runs = np.frombuffer(unpack("runs"), RUN)
+    runs = np.concatenate([_unpacked(x) for x in unpack("runs")])
     if table.column("bucket")[0].as_py() < 0:
         return _ranges(runs, runs["word"], runs["word"] + runs["words"])
-    data = np.frombuffer(unpack("text"), np.uint8)
+    data = np.frombuffer(b"".join(unpack("text")), np.uint8)
     word = np.r_[0, np.flatnonzero(data == 32) + 1]
     count = runs["words"].astype(np.int64)
     windows = count - window + 1
     begin = spans(np.cumsum(count) - count, windows)
     run = np.repeat(np.arange(len(runs)), windows)
     start, size = word[begin], word[begin + window] - word[begin]
-    key = span_hashes(data, start, start + size)
+    key = SpanHashes(data)(start, start + size)
     order = np.argsort(key, kind="stable")
     fresh = np.r_[True, key[order][1:] != key[order][:-1]]
     head = order[np.flatnonzero(fresh)[np.cumsum(fresh) - 1]]
@@ -144,7 +156,7 @@ def _ranges(runs: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.Table:
 def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Word ranges (``begin`` to before ``end``) covered by windows that also start in a document with a smaller id.
 
-    Takes ``doc_id``, ``text`` and ``text_key``, a hash of the text that tells
+    Takes ``doc_id``, ``text`` and ``text_key``, a short hash of the text that tells
     rows with the same ``doc_id`` apart.
     """
     ship_package(docs.sparkSession)
@@ -158,7 +170,7 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                     yield rows
 
     packed = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text_key", "text")
-    packed = packed.mapInArrow(pack, "bucket long, runs binary, text binary, runs_size long, text_size long")
+    packed = packed.mapInArrow(pack, "bucket long, runs binary, runs_size long, text binary, text_size long")
     return packed.groupBy("bucket").applyInArrow(lambda table: _repeats(table, window), REPEATS)
 
 
@@ -188,7 +200,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     text has no words. Rows without ``doc_id`` are returned whole and take
     nothing from others; rows that share a ``doc_id`` count as one document.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
+    docs = docs.select(F.col("doc_id").cast("long"), "text", F.pmod(F.xxhash64("text"), F.lit(32768)).cast("short").alias("text_key"))
     found = repeated_ranges(docs, window).distinct().groupBy("doc_id", "text_key")
     ranges = found.agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
     ranges = ranges.select("doc_id", "text_key", F.col("ranges.begin").alias("begins"), F.col("ranges.end").alias("ends"))

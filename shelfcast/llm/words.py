@@ -82,11 +82,12 @@ def words_of(texts: pa.Array) -> Words:
     """The words of a string column, joined by single spaces."""
     data, offsets = text_bytes(texts)
     start, end, first = find_words(data, offsets)
-    size = end - start
     place = np.zeros(len(start) + 1, np.int64)
-    np.cumsum(size + 1, out=place[1:])
+    np.cumsum(end - start + 1, out=place[1:])
+    in_word = np.ones(place[-1], bool)
+    in_word[place[1:] - 1] = False
     joined = np.full(place[-1], 32, np.uint8)
-    joined[spans(place[:-1], size)] = data[spans(start, size)]
+    joined[in_word] = data[~_SPACE[data]]
     return Words(joined, place, first)
 
 
@@ -98,22 +99,29 @@ def spans(start: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.arange(total) + np.repeat(start - (np.cumsum(size) - size), size)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     def row(base: int) -> np.ndarray:
         out = np.full(size, base, np.uint64)
         out[0] = 1
-        return np.cumprod(out)
+        return np.cumprod(out, out=out)
 
     return row(_BASE), row(pow(_BASE, -1, 1 << 64))
 
 
-def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of bytes; it depends on the span's content alone."""
-    power, inverse = _powers(1 << max(10, int(len(data)).bit_length()))
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[: len(data)], out=total[1:])
-    return mixed((total[end] - total[start]) * inverse[start])
+class SpanHashes:
+    """64-bit hashes of spans of bytes; a hash depends on the span's content alone."""
+
+    def __init__(self, data: np.ndarray):
+        self.size = max(SLICE_BYTES + (1 << 20), len(data) + 1)
+        self.total = np.zeros(len(data) + 1, np.uint64)
+        terms = data.astype(np.uint64)
+        terms += np.uint64(1)
+        terms *= _powers(self.size)[0][: len(data)]
+        np.cumsum(terms, out=self.total[1:])
+
+    def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mixed((self.total[end] - self.total[start]) * _powers(self.size)[1][start])
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -126,7 +134,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 def same_spans(data: np.ndarray, a: np.ndarray, b: np.ndarray, size: np.ndarray) -> np.ndarray:
     """Whether the ``size`` bytes from ``a`` equal those from ``b``, span by span (sizes above zero)."""
     out = np.ones(len(a), bool)
-    step = max(1, int(SLICE_BYTES // max(1, size.max(initial=1))))
+    step = max(1, int((1 << 20) // max(1, size.max(initial=1))))
     for i in range(0, len(a), step):
         part = slice(i, i + step)
         equal = data[spans(a[part], size[part])] == data[spans(b[part], size[part])]
