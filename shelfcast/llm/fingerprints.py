@@ -72,19 +72,21 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     A row without ``doc_id`` has no next document: it loses its last half.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    sizes = docs.where("doc_id IS NOT NULL").select("doc_id", F.floor(F.char_length("text") / 2).cast("int").alias("half"))
+    known = docs.where("doc_id IS NOT NULL")
+    sizes = known.select("doc_id", F.floor(F.char_length("text") / 2).cast("int").alias("half"))
     order = with_next(sizes, [F.desc("doc_id")], ["doc_id"], wrap=True)
     wanted = order.select(F.col("next_doc_id").alias("doc_id"), F.col("doc_id").alias("wanted_by"), "half")
-    # The texts are dealt by doc_id once; only the part that the edit needs moves on to the document before.
-    heads = docs.join(wanted, "doc_id").select(
+    # Both joins read one shuffle of the texts; only the part that the edit needs moves on to the document before.
+    heads = known.join(wanted, "doc_id").select(
         F.col("wanted_by").alias("doc_id"),
         F.left("text", F.col("half")).alias("graft"),
         merkle_tree(F.col("text"))["root"].alias("next_root"),
         text_blocks(F.col("text")).alias("next_blocks"),
     )
+    paired = known.join(heads, "doc_id").unionByName(docs.where("doc_id IS NULL"), allowMissingColumns=True)
     length = F.char_length("text")
     kept = F.left("text", (length - F.floor(length / 2)).cast("int"))
-    edited = docs.join(heads, "doc_id", "left").withColumn("edited", F.concat(kept, F.coalesce("graft", F.lit(""))))
+    edited = paired.withColumn("edited", F.concat(kept, F.coalesce("graft", F.lit(""))))
     trees = edited.withColumns({
         "tree": merkle_tree(F.col("text")),
         "edited_tree": merkle_tree(F.col("edited")),
