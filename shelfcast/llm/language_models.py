@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.words import SpanHashes, slices, words_of
-from shelfcast.session import ship_package
+from shelfcast.session import cut_lineage, ship_package
 
 VOCABULARY = 50_000  # words that both models know; any other word is the unknown word
 BIGRAMS = 1_000_000  # most frequent word pairs with counts of their own; others are scored by their second word
@@ -92,8 +92,8 @@ def fit(target: DataFrame, corpus: DataFrame) -> LossDifference:
     have fixed most sizes. All counting is done by Spark over all texts.
     """
     words = _counted(corpus, lambda texts: _hashes(texts)[0])
-    top = words.where(F.col("n") >= LEAST).orderBy(F.desc("n"), "key").limit(VOCABULARY).toPandas()
-    vocabulary = np.sort(top["key"].to_numpy(np.int64))
+    top = words.where(F.col("n") >= LEAST).orderBy(F.desc("n"), "key").limit(VOCABULARY).toArrow()
+    vocabulary = np.sort(top["key"].to_numpy())
     size = len(vocabulary) + 2
 
     def pairs(texts: pa.Array) -> np.ndarray:
@@ -102,16 +102,16 @@ def fit(target: DataFrame, corpus: DataFrame) -> LossDifference:
 
     background = _counted(corpus, pairs).withColumnRenamed("n", "background")
     wanted = _counted(target, pairs).withColumnRenamed("n", "target")
-    counts = background.join(wanted, "key", "full").fillna(0).select("key", "target", "background").persist()
-    kept = counts.where(F.col("background") >= LEAST).orderBy(F.desc("background"), "key").limit(BIGRAMS).toPandas().sort_values("key")
+    counts = background.join(wanted, "key", "full").fillna(0).select("key", "target", "background")
+    counts = cut_lineage(counts)
+    kept = counts.where(F.col("background") >= LEAST).orderBy(F.desc("background"), "key").limit(BIGRAMS).toArrow().sort_by("key")
     history, word = np.zeros((2, size)), np.ones((2, size))
     for table, part in ((history, F.floor(F.col("key") / size)), (word, F.col("key") % size)):
-        for found in [counts.groupBy(part.alias("id")).agg(F.sum("target").alias("t"), F.sum("background").alias("b")).toPandas()]:
-            table[:, found["id"].to_numpy(np.int64)] += found[["t", "b"]].to_numpy(float).T
-    counts.unpersist()
+        found = counts.groupBy(part.cast("long").alias("id")).agg(F.sum("target").alias("t"), F.sum("background").alias("b")).toArrow()
+        table[:, found["id"].to_numpy()] += np.stack([found["t"].to_numpy(), found["b"].to_numpy()])
     share = word / word.sum(axis=1, keepdims=True)
-    key = kept["key"].to_numpy(np.int64)
-    n = kept[["target", "background"]].to_numpy(float).T
+    key = kept["key"].to_numpy()
+    n = np.stack([kept["target"].to_numpy(), kept["background"].to_numpy()])
     chance = (n + STRENGTH * share[:, key % size]) / (history[:, key // size] + STRENGTH)
     return LossDifference(vocabulary, key, np.log(chance[0]) - np.log(chance[1]), share, history)
 

@@ -48,11 +48,11 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_OF_TEXT) -> DataFrame:
+def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_OF_TEXT, compress: bool = False) -> DataFrame:
     """Token ids of every document, cut into pieces of at most ``capacity``.
 
     Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` (little-endian
-    unsigned 32-bit). A document longer than ``capacity`` has whole pieces after
+    unsigned 32-bit; with ``compress`` each value is a Zstandard frame). A document longer than ``capacity`` has whole pieces after
     the first. A null text counts as empty and has the end id alone. Strings
     that look like special tokens are ordinary text.
     """
@@ -61,6 +61,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end
     ranks = sc.broadcast(read_ranks(tokenizer))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pressed = pa.Codec("zstd").compress if compress else memoryview
         encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks.value, special_tokens={})
         for batch in batches:
             for part in slices(batch, "text"):
@@ -69,7 +70,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end
                     ids = np.array([*encoding.encode_ordinary(text or ""), end_id], "<u4")
                     first = (len(ids) - 1) % capacity + 1
                     edges = [0, *range(first, len(ids) + 1, capacity)]
-                    rows += [(doc_id, i, a, b - a, ids[a:b].tobytes()) for i, (a, b) in enumerate(zip(edges, edges[1:], strict=False))]
+                    rows += [(doc_id, i, a, b - a, bytes(pressed(ids[a:b].tobytes()))) for i, (a, b) in enumerate(zip(edges, edges[1:], strict=False))]
                 kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
                 columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids"])
@@ -152,8 +153,11 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     it are all that the driver sees.
     """
     ship_package(pieces.sparkSession)
-    pieces = cut_lineage(pieces.withColumn("part", F.spark_partition_id()))
-    counts = pieces.groupBy("part", "length").agg(F.count("*").alias("n"))
+    whole = F.struct(*[F.col(f"`{c}`") for c in pieces.columns]).alias("piece")
+    rows = cut_lineage(pieces.select(whole, F.monotonically_increasing_id().alias("id")))
+    # What is planned with is small; the pieces themselves move once, to their places.
+    lengths = rows.select("id", F.shiftright("id", 33).alias("part"), F.col("piece.length").alias("length"))
+    counts = lengths.groupBy("part", "length").agg(F.count("*").alias("n"))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.select("part", "length", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"), "n")
     histogram = np.zeros(capacity + 1, np.int64)
@@ -170,8 +174,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         copy, row = np.divmod(nth.to_numpy(np.int64) - start[at], times[at])
         return pd.DataFrame({"sequence_id": sequence[at] + row, "offset": offset[at] + copy * length.to_numpy(np.int64)})
 
-    own = Window.partitionBy("part", "length").orderBy("part")
-    numbered = pieces.withColumn("nth", F.row_number().over(own) - 1).join(counts.drop("n"), ["part", "length"])
-    placed = numbered.withColumn("place", place("length", F.col("nth") + F.col("before")))
-    columns = [c for c in pieces.columns if c != "part"]
-    return placed.select(*columns, "place.sequence_id", "place.offset")
+    own = Window.partitionBy("part", "length").orderBy("id")
+    numbered = lengths.withColumn("nth", F.row_number().over(own) - 1).join(counts.drop("n"), ["part", "length"])
+    placed = numbered.select("id", place("length", F.col("nth") + F.col("before")).alias("place"))
+    return rows.join(placed, "id").select("piece.*", "place.sequence_id", "place.offset")
