@@ -34,8 +34,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of all documents, placed in sequences for training."""
-    return packing.pack(packing.cut_documents(docs, packing.tokenizer_path()))
+    """Token ids (compressed) of all documents, placed in sequences for training."""
+    return packing.pack(packing.cut_documents(docs, packing.tokenizer_path(), compress=True))
 
 
 STAGES = [
