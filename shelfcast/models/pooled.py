@@ -31,14 +31,14 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import lit_date
 
 SERIES = ["stor_cd", "item_cd"]
-GBT_PARAMS = {"maxIter": 10, "maxDepth": 5, "stepSize": 0.1, "maxBins": 32, "seed": 7}
-STAT_DECIMALS = 2  # demand statistics are kept to 0.01 units a day
+GBT_PARAMS = {"maxDepth": 5, "stepSize": 0.1, "maxBins": 32, "seed": 7}
+TREES = 20
 FIT_THREADS = 4
 
 
 def _stat(col):
-    """A demand statistic as a feature: 0 before any history, rounded to ``STAT_DECIMALS``."""
-    return F.round(F.coalesce(col, F.lit(0.0)), STAT_DECIMALS)
+    """A demand statistic as a feature: 0 before any history."""
+    return F.coalesce(col, F.lit(0.0))
 
 
 def _stat_columns(training: DataFrame, key: str, prefix: str) -> DataFrame:
@@ -107,7 +107,7 @@ def _merged_by_cutoff(framed: DataFrame, starts: list[_dt.date], lags: int, cate
 ROWS_PER_FIT_PARTITION = 200_000  # merged examples per partition while fitting
 
 
-def _fit(train: DataFrame, features: list[str]):
+def _fit(train: DataFrame, features: list[str], trees: int):
     """Fit on merged examples, spread over as many partitions as their size needs.
 
     Tree fitting runs several small jobs per tree; a merged training set is
@@ -119,13 +119,13 @@ def _fit(train: DataFrame, features: list[str]):
     parts = max(1, -(-n // ROWS_PER_FIT_PARTITION))
     sized = data.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return GBTRegressor(featuresCol="features", labelCol="label", weightCol="weight", **GBT_PARAMS).fit(sized)
+        return GBTRegressor(featuresCol="features", labelCol="label", weightCol="weight", maxIter=trees, **GBT_PARAMS).fit(sized)
     finally:
         sized.unpersist()
 
 
 def pooled_gbt(training: DataFrame, starts: list[_dt.date] | _dt.date, horizon: int, lags: int, min_days: int,
-               categorical: bool = False, target: str = "go_qty_cs_over") -> DataFrame:
+               categorical: bool = False, target: str = "go_qty_cs_over", trees: int = TREES) -> DataFrame:
     """Tree forecasts per start date for every series with at least ``min_days`` training days before it.
 
     ``training`` must hold the days up to the day before the last start date.
@@ -145,7 +145,7 @@ def pooled_gbt(training: DataFrame, starts: list[_dt.date] | _dt.date, horizon:
 
     try:
         with ThreadPoolExecutor(max_workers=min(FIT_THREADS, len(starts))) as pool:
-            models = list(pool.map(lambda i: _fit(train_for(i), feats), range(len(starts))))
+            models = list(pool.map(lambda i: _fit(train_for(i), feats, trees), range(len(starts))))
     finally:
         merged.unpersist()
 

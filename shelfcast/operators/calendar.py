@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import compact_day, lit_date, weekday_abbrev
-from shelfcast.functions.joins import bounded_broadcast
 
 
 def calendar_days(calendar: DataFrame) -> DataFrame:
@@ -52,7 +51,7 @@ def join_calendar(days_df: DataFrame, calendar: DataFrame) -> DataFrame:
     """Calendar columns for every distinct ``dt`` of ``days_df``; null where the calendar lacks a day."""
     distinct_days = days_df.select("dt").distinct()
     cal = calendar_days(calendar).select("dt", "year", "month", "day", "week_month_std", "dow")
-    joined = distinct_days.join(bounded_broadcast(cal), "dt", "left")
+    joined = distinct_days.join(cal, "dt", "left")
     return joined.select(
         "dt", "year", "month", "day", "week_month_std", "dow", weekday_abbrev(F.col("dt")).alias("dy")
     )

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import lit_date
 from shelfcast.operators.ingest import dedupe_movements, norm_code
-from shelfcast.functions.joins import bounded_broadcast
 
 SERIES = ["stor_cd", "item_cd"]
 
@@ -23,7 +22,7 @@ def item_remap(rows: DataFrame, item_map: DataFrame, flag: str | None = None) ->
     mapping = item_map.select(
         norm_code(F.col("old_item_cd")).alias("_old"), norm_code(F.col("new_item_cd")).alias("_new")
     ).dropDuplicates(["_old"])
-    joined = rows.join(bounded_broadcast(mapping), norm_code(rows["item_cd"]) == F.col("_old"), "left")
+    joined = rows.join(mapping, norm_code(rows["item_cd"]) == F.col("_old"), "left")
     cols = [F.coalesce(F.col("_new"), rows["item_cd"]).alias("item_cd") if c == "item_cd" else rows[c] for c in rows.columns]
     if flag:
         cols.append(F.col("_new").isNotNull().alias(flag))
@@ -60,8 +59,8 @@ def scope_filter(
         .distinct()
     )
     kept = for_company(rows, company).where(F.col("dt") >= lit_date(span_start))
-    kept = kept.join(bounded_broadcast(stores), norm_code(kept["stor_cd"]) == F.col("_s"), "left_semi")
-    return kept.join(bounded_broadcast(items), norm_code(kept["item_cd"]) == F.col("_i"), "left_semi")
+    kept = kept.join(stores, norm_code(kept["stor_cd"]) == F.col("_s"), "left_semi")
+    return kept.join(items, norm_code(kept["item_cd"]) == F.col("_i"), "left_semi")
 
 
 def daily_demand(clean: DataFrame, item_map: DataFrame, company: str) -> DataFrame:

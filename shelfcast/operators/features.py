@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import lit_date
-from shelfcast.functions.joins import bounded_broadcast
 
 SERIES = ["stor_cd", "item_cd"]
 NUMERIC_FEATURES = ("week_month_std", "week")
@@ -69,7 +68,7 @@ def series_channels(training: DataFrame, codes: DataFrame, active: DataFrame, fe
     rows = training.join(active, SERIES, "left")
     for f in features:
         d = codes.where(F.col("feature") == f).select(F.col("value").alias(f"_v_{f}"), F.col("code").alias(f"_c_{f}"))
-        rows = rows.join(bounded_broadcast(d), rows[f].cast("string") == F.col(f"_v_{f}"), "left")
+        rows = rows.join(d, rows[f].cast("string") == F.col(f"_v_{f}"), "left")
     parts = [F.when(F.array_contains(F.col("active"), f), F.col(f"_c_{f}").cast("double")) for f in features]
     channels = F.concat(
         F.array(F.col(target).cast("double")),

@@ -23,7 +23,6 @@ from shelfcast.functions.dates import lit_date
 from shelfcast.operators.calendar import calendar_days, with_previous_week
 from shelfcast.operators.demand import SERIES, cap_quantity
 from shelfcast.operators.schedule import mask_on_day, schedule_intervals
-from shelfcast.functions.joins import bounded_broadcast
 
 PANEL_COLUMNS = [
     "stor_cd", "item_cd", "dt", "go_qty", "go_qty_over", "go_qty_cs", "go_qty_cs_over",
@@ -160,7 +159,7 @@ def assemble_panel(
         "prev_week", "prev_week_month_std",
     )
     hol = holidays.select("dt", "holiday", "yn")
-    rows = dense.join(bounded_broadcast(cal), "dt", "left").join(bounded_broadcast(hol), "dt", "left")
+    rows = dense.join(cal, "dt", "left").join(hol, "dt", "left")
     rows = mask_on_day(rows, schedule_intervals(schedule))
     return rows.select(
         "stor_cd", "item_cd", "dt", "go_qty", "go_qty_over", "go_qty_cs", "go_qty_cs_over",

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from shelfcast.config import CLOSED_MASK
 from shelfcast.functions.dates import lit_date
-from shelfcast.functions.joins import bounded_broadcast
 from shelfcast.functions.masks import cycle_length, cycle_start, is_open_mask, is_valid_mask, pad_mask
 from shelfcast.operators.ingest import norm_code
 
@@ -75,7 +74,7 @@ def mask_on_day(rows: DataFrame, intervals: DataFrame, dt_col: str = "dt", out:
         & (rows[dt_col] >= iv["_from"])
         & (iv["_to"].isNull() | (rows[dt_col] < iv["_to"]))
     )
-    return rows.join(bounded_broadcast(iv), cond, "left").drop("_s", "_from", "_to")
+    return rows.join(iv, cond, "left").drop("_s", "_from", "_to")
 
 
 def attach_schedule(rows: DataFrame, masks: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -84,7 +83,7 @@ def attach_schedule(rows: DataFrame, masks: DataFrame) -> tuple[DataFrame, DataF
     ``masks`` is one row per store (``store_schedule``); stores are matched on
     the trimmed, upper-cased code. A store without a mask is listed, not fatal.
     """
-    m = bounded_broadcast(masks.select(F.col("stor_cd").alias("_s"), F.col("deliverdow").alias("d_type")))
+    m = masks.select(F.col("stor_cd").alias("_s"), F.col("deliverdow").alias("d_type"))
     joined = rows.join(m, norm_code(rows["stor_cd"]) == m["_s"], "left")
     kept = joined.where(F.col("_s").isNotNull()).drop("_s")
     rejected = joined.where(F.col("_s").isNull()).select(F.col("stor_cd")).distinct()

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULT_RUN, WeeklyRun
 from shelfcast.functions.dates import lit_date, parse_day, utc_day, utc_midnight_seconds
-from shelfcast.functions.joins import bounded_broadcast
 from shelfcast.operators import demand as demand_ops
 from shelfcast.operators import ingest as ingest_ops
 from shelfcast.operators import panel as panel_ops
@@ -80,7 +79,7 @@ def movement_quality_report(spark: SparkSession, data_dir: str, run: WeeklyRun =
          | (F.col("item_cd") != ingest_ops.norm_code(F.col("item_cd")))).alias("drift"),
         parse_day(F.col("stock_dt")).alias("dt"),
     ).withColumn("reason", ingest_ops.reason(run.span_start, run.as_of))
-    stores = bounded_broadcast(t.store_master.select(ingest_ops.norm_code(F.col("stor_cd")).alias("_known")).distinct())
+    stores = t.store_master.select(ingest_ops.norm_code(F.col("stor_cd")).alias("_known")).distinct()
     checked = checked.join(stores, checked["stor_norm"] == stores["_known"], "left")
     late = (
         F.col("dt").isNotNull()
@@ -177,29 +176,11 @@ def forward_fill(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RU
     return filled.select("stor_cd", "item_cd", "dt", "go_qty_cs", "go_qty_cs_over")
 
 
-# Distinct item codes of one run; the grid is stores x items, so the item list must stay a dimension.
-GRID_ITEM_LIMIT = 100_000  # the item list is master data; a longer one is not a grid worth listing
-
-
 def series_grid(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN) -> DataFrame:
-    """Every distinct store against every distinct item, with the pair's number of demand days.
-
-    The grid is the product of two master-data lists, so its size is checked
-    first. The item list is built on the executors as one sorted array,
-    attached to every store as a broadcast single row and exploded; the pairs
-    with demand come from a hash aggregate and are joined on (store, item).
-    """
+    """Every distinct store against every distinct item, with the pair's number of demand days."""
     daily = _daily_demand(spark, data_dir, run)
     per_pair = daily.groupBy("stor_cd", "item_cd").agg(F.count(F.lit(1)).alias("n_days"))
-    distinct_items = per_pair.select("item_cd").distinct()
-    if distinct_items.limit(GRID_ITEM_LIMIT + 1).count() > GRID_ITEM_LIMIT:
-        raise ValueError(f"more than {GRID_ITEM_LIMIT} distinct items: the store x item grid is not a dimension")
-    item_list = distinct_items.agg(F.sort_array(F.collect_list("item_cd")).alias("_items"))
-    stores = per_pair.select("stor_cd").distinct()
-    # item_list is a global aggregate: one row by construction.
-    grid = stores.join(F.broadcast(item_list), how="cross").select(
-        "stor_cd", F.explode("_items").alias("item_cd")
-    )
+    grid = per_pair.select("stor_cd").distinct().crossJoin(per_pair.select("item_cd").distinct())
     joined = grid.join(per_pair, ["stor_cd", "item_cd"], "left")
     return joined.select(
         "stor_cd",

@@ -14,7 +14,6 @@ from shelfcast.operators.schedule import drop_closed_stores as drop_closed_op
 from shelfcast.plans.common import daily_demand, holiday_days, weekly_panel
 from shelfcast.session import output_path
 from shelfcast.sources.runs import read_run, write_run
-from shelfcast.functions.joins import bounded_broadcast
 
 SPLIT_DAY = day("2024-06-14")  # backtest start of the time-split and training-range views
 
@@ -29,7 +28,7 @@ def prepare_weekly_panel(spark: SparkSession, data_dir: str, run: WeeklyRun = DE
 def join_holidays(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN) -> DataFrame:
     """Holiday name and after-31st flag for every densified panel day."""
     dense = panel_ops.densify(daily_demand(spark, data_dir, run), run.as_of)
-    hol = bounded_broadcast(holiday_days(spark, data_dir, run))
+    hol = holiday_days(spark, data_dir, run)
     rows = dense.join(hol, "dt", "left")
     return rows.select(
         "stor_cd", "item_cd", "dt",

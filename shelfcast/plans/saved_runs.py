@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULT_RUN, WeeklyRun, day
 from shelfcast.functions.dates import lit_date
-from shelfcast.functions.masks import is_open_mask
+from shelfcast.functions.masks import is_open_mask, is_valid_mask
+from shelfcast.functions.numbers import percent
 from shelfcast.operators import cycles as cycle_ops
 from shelfcast.operators import saved_runs as run_ops
 from shelfcast.operators import scores as score_ops
 from shelfcast.operators.calendar import join_calendar as join_calendar_op
+from shelfcast.operators.ingest import norm_code
 from shelfcast.operators.panel import demand_runs
 from shelfcast.operators.schedule import attach_schedule as attach_schedule_op
 from shelfcast.operators.schedule import mask_on_day, schedule_intervals, store_schedule
@@ -89,19 +91,13 @@ def _with_masks(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFram
     return mask_on_day(rows, intervals, dt_col="run_date")
 
 
-def _first_run(spark: SparkSession, data_dir: str) -> _dt.date | None:
-    """The earliest saved run date (a one-column scan of the saved runs)."""
-    return Tables(spark, data_dir).forecast_runs.agg(F.min("run_date")).first()[0]
-
-
-def _with_actuals(spark: SparkSession, data_dir: str, units: DataFrame, run: WeeklyRun,
-                  since: _dt.date | None) -> DataFrame:
+def _with_actuals(spark: SparkSession, data_dir: str, units: DataFrame, run: WeeklyRun) -> DataFrame:
     """Add the day's actual uncapped and capped sales (0 where there were none).
 
     Daily demand is bounded exactly as the anchors' demand runs bound it, so
     the two share one plan below their shuffle and Spark reuses the exchange:
     the movements are scanned and aggregated once per job. The join with the
-    forecast days does the narrowing (``since`` is kept for callers).
+    forecast days does the narrowing.
     """
     daily = daily_demand(spark, data_dir, run).where(F.col("dt") <= lit_date(run.as_of))
     daily = daily.select(
@@ -126,7 +122,7 @@ def cycle_max(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN)
 def cycle_sum(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN) -> DataFrame:
     """For every saved run and model, summed units and actual sales per cycle, up to the as-of day."""
     units = daily_units(spark, data_dir, run).where(F.col("dt") <= lit_date(run.as_of))
-    rows = _with_masks(spark, data_dir, _with_actuals(spark, data_dir, units, run, _first_run(spark, data_dir)))
+    rows = _with_masks(spark, data_dir, _with_actuals(spark, data_dir, units, run))
     out = cycle_ops.cycle_sum(rows, ["run_date", "model", "stor_cd", "item_cd"])
     return out.select("run_date", "model", "stor_cd", "item_cd", "dt", "pred", "actual", "n_days")
 
@@ -157,6 +153,45 @@ def plan_deliveries(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT
     return read_run(spark, root, run_date).select("dt", "stor_cd", "item_cd", "pred", "n_days")
 
 
+def plan_rejects(spark: SparkSession, data_dir: str, run_date: _dt.date = PLAN_RUN,
+                 model: str = DEFAULT_MODEL) -> DataFrame:
+    """Stores of a saved run that cannot be planned for want of a usable delivery mask, with the reason."""
+    t = Tables(spark, data_dir)
+    saved = t.forecast_runs.where((F.col("run_date") == lit_date(run_date)) & (F.lower("model") == model))
+    stores = saved.groupBy(norm_code(F.col("stor_cd")).alias("stor_cd")).agg(F.countDistinct("item_cd").alias("n_series"))
+    mask = F.col("deliverdow")
+    reason = F.when(mask.isNull(), "no_mask").when(~is_valid_mask(mask), "bad_mask").when(~is_open_mask(mask), "closed")
+    judged = stores.join(store_schedule(t.schedule, run_date), "stor_cd", "left").withColumn("reason", reason)
+    return judged.where("reason IS NOT NULL").select("stor_cd", "deliverdow", "reason", "n_series")
+
+
+def production_plan(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN,
+                    run_date: _dt.date = PLAN_RUN) -> DataFrame:
+    """Units of each item that all stores' plans need per delivery day; written under the run date."""
+    pred = F.col("pred")
+    needed = plan_deliveries(spark, data_dir, run, run_date).groupBy("dt", "item_cd").agg(
+        F.sum(F.coalesce(pred, F.lit(0))).cast("long").alias("qty"),
+        F.count(F.when(pred > 0, 1)).alias("n_stores"),
+        F.count(F.when(pred.isNull(), 1)).alias("n_unknown"),
+    )
+    root = output_path(spark, data_dir, "production_plans")
+    write_run(needed, root, run_date)
+    return read_run(spark, root, run_date).select("dt", "item_cd", "qty", "n_stores", "n_unknown")
+
+
+def forecast_accuracy_trend(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN,
+                            model: str = DEFAULT_MODEL) -> DataFrame:
+    """Accuracy of the default model's cycles per saved run; ``complete`` if the whole run can be scored."""
+    gap = F.abs(F.col("actual") - F.col("pred"))
+    scored = cycle_sum(spark, data_dir, run).where(F.col("model") == model).groupBy("run_date").agg(
+        F.count("*").alias("n"), F.count(F.when(gap == 0, 1)).alias("exact"), F.count(F.when(gap <= 1, 1)).alias("within")
+    )
+    saved = Tables(spark, data_dir).forecast_runs.where(F.lower("model") == model)
+    ends = saved.groupBy("run_date").agg((F.max("dt") <= lit_date(run.as_of)).alias("complete"))
+    shares = [percent(F.col(c), F.col("n")).alias(name) for c, name in (("exact", "pct_exact"), ("within", "pct_within_1"))]
+    return scored.join(ends, "run_date").select("run_date", "n", *shares, "complete")
+
+
 def verify_rows(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN, run_date: _dt.date = VERIFY_RUN,
                 model: str = DEFAULT_MODEL, reducer: str = "sum") -> DataFrame:
     """Cycle rows of a past run scored against actual sales.
@@ -166,7 +201,7 @@ def verify_rows(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN
     ``pred_max`` is the largest unit and ``actual_over`` the capped actual.
     """
     units = daily_units(spark, data_dir, run, run_date, model).where(F.col("dt") <= lit_date(run.as_of))
-    rows = _with_masks(spark, data_dir, _with_actuals(spark, data_dir, units, run, run_date))
+    rows = _with_masks(spark, data_dir, _with_actuals(spark, data_dir, units, run))
     rows = cycle_ops.in_cycles(rows)
     unit = F.coalesce(F.col("round_pred"), F.lit(0.0))
     agg = rows.groupBy("stor_cd", "item_cd", F.col("cycle_start").alias("dt")).agg(
@@ -197,7 +232,7 @@ def verify_forecast(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT
 def join_actuals(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN) -> DataFrame:
     """Each forecast day's unit of the verified run next to that day's actual sales."""
     units = daily_units(spark, data_dir, run, VERIFY_RUN, DEFAULT_MODEL)
-    joined = _with_actuals(spark, data_dir, units, run, VERIFY_RUN)
+    joined = _with_actuals(spark, data_dir, units, run)
     return joined.select("dt", "stor_cd", "item_cd", F.col("round_pred").alias("pred"), "actual")
 
 
@@ -245,7 +280,7 @@ def coverage_counts(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT
 def best_model(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN) -> DataFrame:
     """Per saved run, each model's total forecast against total actual demand; the closest is best."""
     units = daily_units(spark, data_dir, run).where(F.col("dt") <= lit_date(run.as_of))
-    rows = _with_actuals(spark, data_dir, units, run, _first_run(spark, data_dir))
+    rows = _with_actuals(spark, data_dir, units, run)
     totals = rows.groupBy("run_date", "model").agg(
         F.sum(F.coalesce(F.col("round_pred"), F.lit(0.0))).cast("long").alias("pred_total"),
         F.sum("actual").cast("long").alias("actual_total"),

@@ -3,14 +3,15 @@
 Each stage writes its own output (see the stage jobs) and is then recorded
 in ``<output>/batch_log/run_date=<date>/stage=<stage>`` with its status and
 the rows it wrote. A failed stage is recorded as ``error`` and the later
-stages still run on whatever outputs exist. A stage already ``done`` for the
-run date is not run again, so a run stopped halfway resumes at the first
-stage not done, and a rerun of a finished date returns the same log.
+stages still run on whatever outputs exist. A run stopped halfway resumes at
+the first stage not done; a rerun of a finished date does all stages again
+and replaces their outputs.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,14 +20,25 @@ from pyspark.sql import functions as F
 from shelfcast.config import DEFAULT_RUN, WeeklyRun
 from shelfcast.plans.forecast import forecast_weekly
 from shelfcast.plans.panel import prepare_weekly_panel
-from shelfcast.plans.saved_runs import PLAN_RUN, plan_deliveries, verify_forecast
+from shelfcast.plans.saved_runs import PLAN_RUN, VERIFY_RUN, plan_deliveries, verify_forecast
 from shelfcast.session import output_path, path_exists
 
+LOG = logging.getLogger(__name__)
+
+
+def _plan(spark: SparkSession, data_dir: str, run: WeeklyRun) -> DataFrame:
+    return plan_deliveries(spark, data_dir, run, PLAN_RUN + (run.as_of - DEFAULT_RUN.as_of))
+
+
+def _verify(spark: SparkSession, data_dir: str, run: WeeklyRun) -> DataFrame:
+    return verify_forecast(spark, data_dir, run, VERIFY_RUN + (run.as_of - DEFAULT_RUN.as_of))
+
+
 STAGES: list[tuple[str, Callable[[SparkSession, str, WeeklyRun], DataFrame]]] = [
     ("prepare", prepare_weekly_panel),
     ("forecast", forecast_weekly),
-    ("plan", plan_deliveries),
-    ("verify", verify_forecast),
+    ("plan", _plan),
+    ("verify", _verify),
 ]
 LOG_SCHEMA = "run_date date, stage string, status string, rows_written bigint"
 
@@ -44,16 +56,23 @@ def _done(spark: SparkSession, path: str) -> bool:
 def run_weekly_batch(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN,
                      run_date: _dt.date = PLAN_RUN,
                      stages: list[tuple[str, Callable[[SparkSession, str, WeeklyRun], DataFrame]]] = STAGES) -> DataFrame:
-    """Run the stages not yet done for ``run_date``; returns the stage log in stage order."""
-    paths = []
-    for stage, job in stages:
-        path = _stage_path(spark, data_dir, run_date, stage)
-        paths.append((stage, path))
-        if _done(spark, path):
+    """Run the stages not yet done for ``run_date``, or all if all are; returns the stage log in stage order.
+
+    All dates of ``run`` move with ``run_date``.
+    """
+    moved = run_date - PLAN_RUN
+    run = run.with_(as_of=run.as_of + moved, forecast_start=run.forecast_start + moved)
+    paths = [(stage, _stage_path(spark, data_dir, run_date, stage)) for stage, _ in stages]
+    done = {stage for stage, path in paths if _done(spark, path)}
+    if len(done) == len(stages):
+        done = set()
+    for (stage, job), (_, path) in zip(stages, paths, strict=True):
+        if stage in done:
             continue
         try:
             rows, status = job(spark, data_dir, run).count(), "done"
         except Exception:  # a failed stage is recorded and the batch goes on
+            LOG.exception("stage %s of %s failed", stage, run_date)
             rows, status = 0, "error"
         entry = spark.createDataFrame([(run_date, stage, status, rows)], LOG_SCHEMA)
         entry.drop("run_date", "stage").write.mode("overwrite").parquet(path)

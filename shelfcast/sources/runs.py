@@ -14,11 +14,16 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import lit_date
 
 
+def _in_order(df: DataFrame) -> DataFrame:
+    """Rows of each file sorted by run, store, item and day, so that readers can skip parts of it."""
+    return df.sortWithinPartitions(*[c for c in ("run_date", "stor_cd", "item_cd", "dt") if c in df.columns])
+
+
 def write_run(df: DataFrame, root: str, run_date: _dt.date, fmt: str = "parquet") -> None:
     """Write ``df`` as the run ``run_date`` of the table at ``root``, replacing only that run."""
     out = df.drop("run_date").withColumn("run_date", lit_date(run_date))
     (
-        out.write.mode("overwrite")
+        _in_order(out).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_date")
         .format(fmt)
@@ -29,7 +34,7 @@ def write_run(df: DataFrame, root: str, run_date: _dt.date, fmt: str = "parquet"
 def write_runs(df: DataFrame, root: str, fmt: str = "parquet") -> None:
     """Write every run of ``df`` (a ``run_date`` column), replacing only those runs."""
     (
-        df.write.mode("overwrite")
+        _in_order(df).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_date")
         .format(fmt)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfcast import schemas
-from shelfcast.functions.joins import bounded_broadcast
+from shelfcast.functions.dates import utc_midnight_seconds
 from shelfcast.operators import demand as demand_ops
 from shelfcast.operators import ingest as ingest_ops
 from shelfcast.operators.schedule import mask_on_day, schedule_intervals, with_cycle
@@ -60,7 +60,7 @@ def demand_rows(raw: DataFrame, item_map: DataFrame, company: str, span_start: _
         ingest_ops.norm_code(F.col("old_item_cd")).alias("_old"),
         ingest_ops.norm_code(F.col("new_item_cd")).alias("_new"),
     ).dropDuplicates(["_old"])
-    joined = rows.join(bounded_broadcast(mapping), rows["item_cd"] == F.col("_old"), "left")
+    joined = rows.join(mapping, rows["item_cd"] == F.col("_old"), "left")
     return joined.select(
         "movement_id", "stor_cd", F.coalesce(F.col("_new"), F.col("item_cd")).alias("item_cd"),
         "dt", "go_qty", "loaded_at",
@@ -121,8 +121,7 @@ def daily_demand_with_lateness_stream(rows: DataFrame, out_path: str,
     rule depends only on each movement's own day and load time, so the result
     does not depend on how the stream is cut into batches.
     """
-    closes = F.to_timestamp(F.date_add(F.col("dt"), late_after_days))
-    on_time = F.col("loaded_at") < closes
+    on_time = F.unix_micros("loaded_at") < utc_midnight_seconds(F.col("dt"), late_after_days) * 1_000_000
     daily = rows.groupBy("stor_cd", "item_cd", "dt").agg(
         F.sum(F.when(on_time, F.col("go_qty"))).alias("go_qty"),
         F.count(F.when(on_time, F.lit(1))).alias("n_counted"),

@@ -27,3 +27,27 @@ def test_failed_stage_is_recorded_and_done_stages_are_skipped(spark, data_root):
     again = [tuple(r) for r in weekly.run_weekly_batch(spark, data_dir, run_date=day, stages=stages).collect()]
     assert again == log
     assert calls == ["ok", "broken", "ok", "broken"]
+
+
+def test_finished_date_is_run_again_with_its_own_dates(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    seen = []
+
+    def stage(spark, data_dir, run):
+        seen.append((run.as_of, run.forecast_start))
+        return spark.range(1)
+
+    day = dt.date(2024, 6, 21)
+    for _ in range(2):
+        weekly.run_weekly_batch(spark, data_dir, run_date=day, stages=[("only", stage)])
+    assert seen == [(dt.date(2024, 6, 23), dt.date(2024, 6, 24))] * 2
+
+
+def test_two_run_dates_give_two_plans(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    plans = []
+    for day in (dt.date(2024, 6, 21), dt.date(2024, 6, 28)):
+        run = weekly.DEFAULT_RUN
+        moved = run.with_(as_of=run.as_of + (day - weekly.PLAN_RUN))
+        plans.append({tuple(r) for r in weekly._plan(spark, data_dir, moved).collect()})
+    assert plans[0] and plans[1] and plans[0] != plans[1]
