@@ -33,12 +33,13 @@ from shelfcast.functions.dates import lit_date
 SERIES = ["stor_cd", "item_cd"]
 GBT_PARAMS = {"maxDepth": 5, "stepSize": 0.1, "maxBins": 32, "seed": 7}
 TREES = 20
+STAT_DECIMALS = 2  # demand statistics are kept to 0.01 units a day, so that equal examples merge
 FIT_THREADS = 4
 
 
 def _stat(col):
-    """A demand statistic as a feature: 0 before any history."""
-    return F.coalesce(col, F.lit(0.0))
+    """A demand statistic as a feature: 0 before any history, rounded to ``STAT_DECIMALS``."""
+    return F.round(F.coalesce(col, F.lit(0.0)), STAT_DECIMALS)
 
 
 def _stat_columns(training: DataFrame, key: str, prefix: str) -> DataFrame:
