@@ -33,15 +33,16 @@ LEFT_OVER = 1000  # sequences' worth of pieces that are placed by best fit
 ETA = 0.05  # how fast prices fall
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
-    """Token bytes and ids of a byte-level BPE tokenizer file (JSON)."""
+def read_tokenizer(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Ids of the ordinary tokens (as bytes) and of the added ones (as text) of a byte-level BPE tokenizer file (JSON)."""
     with open(path, encoding="utf-8") as file:
-        model = json.load(file)["model"]
+        found = json.load(file)
+    added = {token["content"]: token["id"] for token in found["added_tokens"]}
     # Such files write printable bytes as themselves and the others as characters from U+0100 on.
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     other = [b for b in range(256) if b not in set(printable)]
     byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(other)}
-    return {bytes(byte[c] for c in token): i for token, i in model["vocab"].items() if not token.startswith("<|")}
+    return {bytes(byte[c] for c in token): i for token, i in found["model"]["vocab"].items() if token not in added}, added
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -53,21 +54,22 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end
 
     Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` (little-endian
     unsigned 32-bit; with ``compress`` each value is a Zstandard frame). A document longer than ``capacity`` has whole pieces after
-    the first. A null text counts as empty and has the end id alone. Strings
-    that look like special tokens are ordinary text.
+    the first. A null text counts as empty and has the end id alone. Where a text
+    spells out one of the tokenizer's added tokens, it gets that token's id.
     """
     sc = docs.sparkSession.sparkContext
     ship_package(docs.sparkSession)
-    ranks = sc.broadcast(read_ranks(tokenizer))
+    tokens = sc.broadcast(read_tokenizer(tokenizer))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pressed = pa.Codec("zstd").compress if compress else memoryview
-        encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks.value, special_tokens={})
+        ranks, added = tokens.value
+        encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
         for batch in batches:
             for part in slices(batch, "text"):
                 rows = []
                 for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), strict=True):
-                    ids = np.array([*encoding.encode_ordinary(text or ""), end_id], "<u4")
+                    ids = np.array([*encoding.encode(text or "", allowed_special="all"), end_id], "<u4")
                     first = (len(ids) - 1) % capacity + 1
                     edges = [0, *range(first, len(ids) + 1, capacity)]
                     rows += [(doc_id, i, a, b - a, bytes(pressed(ids[a:b].tobytes()))) for i, (a, b) in enumerate(zip(edges, edges[1:], strict=False))]

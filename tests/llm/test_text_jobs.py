@@ -37,6 +37,7 @@ TEXTS = [
     passage(1, 60), passage(1, 60), passage(1, 60).upper(), None, "", "  \n\t ", "one", "a b c", passage(2, 40) + " " + passage(3, 30),
     passage(4, 25) + "\n" + passage(3, 30) + "\n\n" + passage(5, 9), passage(6, 400), passage(6, 400) + " end", "x " * 50,
     passage(7, 30000), "Größe\u00a0eins zwei\x0bdrei", passage(3, 13), passage(3, 12),
+    "one <|endoftext|> two  <|endoftext|><|end",
 ]
 
 
