@@ -25,6 +25,7 @@ from shelfcast.llm.words import SpanHashes, Words, mixed, same_spans, slices, sp
 from shelfcast.session import ship_package
 
 WINDOW = 13  # words
+SLICE_BYTES = 4 << 20  # of text that is packed at once; the more, the fewer copies travel
 BUCKET_BYTES = 4 << 20  # packed strings per bucket, about
 RUN = np.dtype([("doc", "<i8"), ("text_key", "<i2"), ("word", "<i4"), ("words", "<i4")])
 REPEATS = "doc_id long, text_key short, begin int, end int"
@@ -165,7 +166,7 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 if (rows := _pack(part, window, buckets)) is not None:
                     yield rows
 

@@ -16,11 +16,12 @@ import numpy as np
 import pyarrow as pa
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-SLICE_BYTES = 4 << 20  # texts are worked on in slices of about this many bytes
+SLICE_BYTES = 1 << 20  # texts are worked on in slices of about this many bytes; working memory is some 50 times that
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
+_POWERS_STEP = 5 << 19  # tables of powers have multiples of this size, so that slices of like size share one
 
 
 @dataclass
@@ -113,7 +114,7 @@ class SpanHashes:
     """64-bit hashes of spans of bytes; a hash depends on the span's content alone."""
 
     def __init__(self, data: np.ndarray):
-        self.size = max(SLICE_BYTES + (1 << 20), len(data) + 1)
+        self.size = (len(data) // _POWERS_STEP + 1) * _POWERS_STEP
         self.total = np.zeros(len(data) + 1, np.uint64)
         terms = data.astype(np.uint64)
         terms += np.uint64(1)
