@@ -63,7 +63,7 @@ def series_channels(training: DataFrame, codes: DataFrame, active: DataFrame, fe
                     target: str = "go_qty_cs_over") -> DataFrame:
     """Per training row, the target followed by the codes of the series' active features, as doubles.
 
-    The code dictionary is a few hundred values, broadcast after a size check.
+    The code dictionary has a few hundred values.
     """
     rows = training.join(active, SERIES, "left")
     for f in features:

@@ -150,8 +150,8 @@ def assemble_panel(
 ) -> DataFrame:
     """The full panel (``PANEL_COLUMNS``) from daily demand and the dimensions.
 
-    The calendar and holidays are fixed-size day tables and are broadcast;
-    the schedule becomes per-store validity intervals joined after a size check.
+    The calendar and holidays have one row per day; the schedule becomes
+    per-store validity intervals.
     """
     dense = expand_runs(demand_runs(daily, as_of, threshold, cap))
     cal = with_previous_week(calendar_days(calendar)).select(
