@@ -14,6 +14,10 @@ hundred values; Spark partitions and schedules the series.
   each level predicts a few knots of the residual left by the coarser levels,
   interpolated back to days (Challu et al., "N-HiTS", 2023), fitted by ridge.
 * ``drift``: the average daily increase over the training days, extended.
+
+The first three also take ``channels``, one row per training day and one
+column per channel (such as the week or the holiday), and read their last
+``lags`` days beside those of the series.
 """
 
 from __future__ import annotations
@@ -56,19 +60,34 @@ def _apply(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     return np.hstack([features, np.ones((features.shape[0], 1))]) @ weights
 
 
-def nlinear_fit(y: np.ndarray, lags: int, horizon: int) -> np.ndarray:
+def channel_windows(channels: np.ndarray | None, lags: int, horizon: int) -> tuple[np.ndarray | None, np.ndarray | None]:
+    """Channel values, scaled to 0..1, of every training window and of the last one; None without channels."""
+    if channels is None or not channels.shape[1]:
+        return None, None
+    low, high = channels.min(axis=0), channels.max(axis=0)
+    scaled = (channels - low) / np.where(high > low, high - low, 1)
+    rows = sliding_window_view(scaled, lags, axis=0).reshape(len(channels) - lags + 1, -1)
+    return rows[:-horizon], rows[-1:]
+
+
+def _beside(features: np.ndarray, channels: np.ndarray | None) -> np.ndarray:
+    return features if channels is None else np.hstack([features, channels])
+
+
+def nlinear_fit(y: np.ndarray, lags: int, horizon: int, seen: np.ndarray | None = None) -> np.ndarray:
     x, t = windows(y, lags, horizon)
     last = x[:, -1:]
-    return ridge(x - last, t - last)
+    return ridge(_beside(x - last, seen), t - last)
 
 
-def nlinear_apply(weights: np.ndarray, window: np.ndarray) -> np.ndarray:
+def nlinear_apply(weights: np.ndarray, window: np.ndarray, now: np.ndarray | None = None) -> np.ndarray:
     last = window[-1]
-    return _apply(weights, (window - last)[None, :])[0] + last
+    return _apply(weights, _beside((window - last)[None, :], now))[0] + last
 
 
-def nlinear(y: np.ndarray, lags: int, horizon: int) -> np.ndarray:
-    return nlinear_apply(nlinear_fit(y, lags, horizon), y[-lags:])
+def nlinear(y: np.ndarray, lags: int, horizon: int, channels: np.ndarray | None = None) -> np.ndarray:
+    seen, now = channel_windows(channels, lags, horizon)
+    return nlinear_apply(nlinear_fit(y, lags, horizon, seen), y[-lags:], now)
 
 
 def recursive(y: np.ndarray, lags: int, chunk: int, horizon: int) -> np.ndarray:
@@ -89,13 +108,14 @@ def _trend(x: np.ndarray, kernel: int) -> np.ndarray:
     return sliding_window_view(padded, kernel, axis=1).mean(axis=2)
 
 
-def dlinear(y: np.ndarray, lags: int, horizon: int) -> np.ndarray:
+def dlinear(y: np.ndarray, lags: int, horizon: int, channels: np.ndarray | None = None) -> np.ndarray:
     x, t = windows(y, lags, horizon)
+    seen, now = channel_windows(channels, lags, horizon)
     trend = _trend(x, DLINEAR_KERNEL)
-    weights = ridge(np.hstack([trend, x - trend]), t)
+    weights = ridge(_beside(np.hstack([trend, x - trend]), seen), t)
     w = y[-lags:][None, :]
     wt = _trend(w, DLINEAR_KERNEL)
-    return _apply(weights, np.hstack([wt, w - wt]))[0]
+    return _apply(weights, _beside(np.hstack([wt, w - wt]), now))[0]
 
 
 def _pool(x: np.ndarray, width: int) -> np.ndarray:
@@ -117,8 +137,9 @@ def _interpolate(values: np.ndarray, horizon: int) -> np.ndarray:
     return np.stack([np.interp(grid, xs, row) for row in values])
 
 
-def nhits(y: np.ndarray, lags: int, horizon: int) -> np.ndarray:
+def nhits(y: np.ndarray, lags: int, horizon: int, channels: np.ndarray | None = None) -> np.ndarray:
     x, t = windows(y, lags, horizon)
+    seen, now = channel_windows(channels, lags, horizon)
     last = x[:, -1:]
     xn, residual = x - last, t - last
     w = y[-lags:][None, :]
@@ -126,10 +147,10 @@ def nhits(y: np.ndarray, lags: int, horizon: int) -> np.ndarray:
     total = np.zeros(horizon)
     for pool, knots in zip(NHITS_POOLS, NHITS_KNOTS):
         idx = np.round(_knot_index(horizon, knots)).astype(int)
-        weights = ridge(_pool(xn, pool), residual[:, idx])
-        fitted = _interpolate(_apply(weights, _pool(xn, pool)), horizon)
-        residual = residual - fitted
-        total += _interpolate(_apply(weights, _pool(wn, pool)), horizon)[0]
+        inputs = _beside(_pool(xn, pool), seen)
+        weights = ridge(inputs, residual[:, idx])
+        residual = residual - _interpolate(_apply(weights, inputs), horizon)
+        total += _interpolate(_apply(weights, _beside(_pool(wn, pool), now)), horizon)[0]
     return total + float(w[0, -1])
 
 

@@ -20,7 +20,7 @@ from shelfcast.functions.dates import lit_date
 from shelfcast.functions.numbers import daily_units
 from shelfcast.models import series as series_models
 from shelfcast.models.pooled import pooled_gbt
-from shelfcast.session import cut_lineage, ship_package
+from shelfcast.session import ship_package
 
 SERIES = ["stor_cd", "item_cd"]
 FIT_SCHEMA = "stor_cd string, item_cd string, model string, step int, pred double, prev double, status string"
@@ -67,13 +67,22 @@ def with_units(rows: DataFrame, decimals: int | None = None) -> DataFrame:
     return rows.withColumn("fillna_pred", diff).withColumn("zero_pred", clipped).withColumn("round_pred", whole)
 
 
-def fit_one(y: np.ndarray, model: str, lags: int, horizon: int, min_days: int) -> tuple[np.ndarray, str]:
+def with_model_units(rows: DataFrame) -> DataFrame:
+    """:func:`with_units` for fitted models; rows with status 'fallback' hold a drift forecast and are rounded as one."""
+    plain, drift = (daily_units(F.col("pred"), F.col("prev"), decimals) for decimals in (None, DRIFT_DECIMALS))
+    fallback = F.col("status") == "fallback"
+    names = ("fillna_pred", "zero_pred", "round_pred")
+    return rows.select("*", *[F.when(fallback, d).otherwise(p).alias(n) for n, p, d in zip(names, plain, drift, strict=True)])
+
+
+def fit_one(y: np.ndarray, model: str, lags: int, horizon: int, min_days: int,
+            channels: np.ndarray | None = None) -> tuple[np.ndarray, str]:
     fn, fixed_lags = series_models.MODELS[model]
     use_lags = fixed_lags or lags
     need = max(min_days, use_lags + horizon)
     if len(y) >= need:
         try:
-            pred = fn(y, use_lags, horizon)
+            pred = fn(y, use_lags, horizon, channels)
             if np.all(np.isfinite(pred)):
                 return pred, "fit"
         except (np.linalg.LinAlgError, ValueError, FloatingPointError):
@@ -83,18 +92,30 @@ def fit_one(y: np.ndarray, model: str, lags: int, horizon: int, min_days: int) -
 
 def per_series_fits(training: DataFrame, models: list[str], lags: int, horizon: int, min_days: int,
                     target: str = "go_qty_cs_over") -> DataFrame:
-    """Fit every model in ``models`` on each series; rows ``FIT_SCHEMA`` (step 1..horizon)."""
+    """Fit every model in ``models`` on each series; rows ``FIT_SCHEMA`` (step 1..horizon).
+
+    If ``training`` has ``channels`` (the target, then further channels), the
+    models read them all. A series that lacks a channel's value on some day is
+    fitted on its target alone.
+    """
     names = [canonical_model(m) for m in models]
     unknown = [m for m in names if m not in series_models.MODELS]
     if unknown:
         raise ValueError(f"not a per-series model: {unknown}")
+    wide = "channels" in training.columns
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("dt")
-        y = pdf["target"].to_numpy(dtype=float)
+        channels = None
+        if wide:
+            y = np.array([row[0] for row in pdf["target"]], dtype=float)
+            if pdf["target"].map(len).nunique() == 1:
+                channels = np.stack(pdf["target"])[:, 1:]
+        else:
+            y = pdf["target"].to_numpy(dtype=float)
         frames = []
         for name in names:
-            pred, status = fit_one(y, name, lags, horizon, min_days)
+            pred, status = fit_one(y, name, lags, horizon, min_days, channels)
             prev = np.concatenate([[y[-1]], pred[:-1]])
             frames.append(pd.DataFrame({
                 "stor_cd": pdf["stor_cd"].iloc[0], "item_cd": pdf["item_cd"].iloc[0], "model": name,
@@ -103,8 +124,8 @@ def per_series_fits(training: DataFrame, models: list[str], lags: int, horizon:
         return pd.concat(frames, ignore_index=True)
 
     ship_package(training.sparkSession)
-    rows = training.select(*SERIES, "dt", F.col(target).cast("double").alias("target"))
-    return rows.groupBy(*SERIES).applyInPandas(fit, FIT_SCHEMA)
+    values = F.col("channels") if wide else F.col(target).cast("double")
+    return training.select(*SERIES, "dt", values.alias("target")).groupBy(*SERIES).applyInPandas(fit, FIT_SCHEMA)
 
 
 def forecast(training: DataFrame, model: str, start: _dt.date, horizon: int, lags: int, min_days: int) -> DataFrame:
@@ -115,16 +136,7 @@ def forecast(training: DataFrame, model: str, start: _dt.date, horizon: int, lag
         return rows.select(*OUTPUT_COLUMNS)
     fits = per_series_fits(training, [name], lags, horizon, min_days)
     rows = fits.withColumn("dt", F.date_add(lit_date(start), F.col("step") - 1))
-    fallback = F.col("status") == "fallback"
-    diff, clipped, whole = daily_units(F.col("pred"), F.col("prev"))
-    d_diff, d_clipped, d_whole = daily_units(F.col("pred"), F.col("prev"), DRIFT_DECIMALS)
-    rows = rows.select(
-        "*",
-        F.when(fallback, d_diff).otherwise(diff).alias("fillna_pred"),
-        F.when(fallback, d_clipped).otherwise(clipped).alias("zero_pred"),
-        F.when(fallback, d_whole).otherwise(whole).alias("round_pred"),
-    )
-    return rows.select(*OUTPUT_COLUMNS)
+    return with_model_units(rows).select(*OUTPUT_COLUMNS)
 
 
 def recursive_forecast(training: DataFrame, start: _dt.date, horizon: int, lags: int, chunk: int,
@@ -160,11 +172,10 @@ def tree_forecast(training: DataFrame, starts: list[_dt.date] | _dt.date, horizo
                   min_days: int, categorical: bool = False) -> DataFrame:
     """Pooled tree forecasts per start date; series under ``min_days`` training days get the drift forecast.
 
+    ``training`` is read several times, so pass written or checkpointed rows.
     Returns ``start_date`` and ``OUTPUT_COLUMNS``.
     """
     starts = sorted([starts] if isinstance(starts, _dt.date) else starts)
-    # Fitting and scoring read the training rows several times: materialize them once.
-    training = cut_lineage(training)
     trees = pooled_gbt(training, starts, horizon, lags, min_days, categorical)
     trees = with_units(trees).withColumn("status", F.lit("fit"))
     parts = [trees.select("start_date", *OUTPUT_COLUMNS)]

@@ -10,37 +10,43 @@ from pyspark.sql import functions as F
 from shelfcast.config import DEFAULT_RUN, WeeklyRun
 from shelfcast.functions.dates import lit_date
 from shelfcast.operators import cycles as cycle_ops
+from shelfcast.operators import demand as demand_ops
 from shelfcast.operators import forecast as fc
-from shelfcast.operators.schedule import mask_on_day, schedule_intervals
+from shelfcast.operators.features import training_range
 from shelfcast.operators.panel import days_between, demand_runs
+from shelfcast.operators.schedule import mask_on_day, schedule_intervals
 from shelfcast.plans.common import daily_demand
 from shelfcast.plans.ingest import ingest_movements
-from shelfcast.plans.panel import prepare_weekly_panel
-from shelfcast.session import output_path
+from shelfcast.plans.panel import prepare_weekly_panel, series_channels
+from shelfcast.session import cut_lineage, output_path
 from shelfcast.sources.runs import read_run, write_run
 from shelfcast.sources.tables import Tables
 
 RECURSIVE_HORIZON = 30
+TREE_MODELS = ("gbt", "gbt_categorical")
+LATE_START = _dt.date(2024, 7, 5)  # a requested start some days after the data end
 
 
 def training_days(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN,
-                  start: _dt.date | None = None) -> DataFrame:
-    """The forecast's training rows: panel days from the training start to the day before ``start``.
+                  daily: DataFrame | None = None) -> DataFrame:
+    """The forecast's training rows: panel days from the training start to the day before its start.
 
     Only the demand columns are built (no calendar or mask joins): ``stor_cd,
-    item_cd, dt, go_qty, go_qty_over, go_qty_cs, go_qty_cs_over``.
+    item_cd, dt, go_qty, go_qty_over, go_qty_cs, go_qty_cs_over``. ``daily`` is
+    the daily demand, where the caller has it already.
     """
-    start = start or run.forecast_start
-    runs = demand_runs(daily_demand(spark, data_dir, run), run.as_of, run.cap_threshold, run.cap_value)
-    return days_between(runs, run.train_start, start - _dt.timedelta(days=1))
+    daily = daily_demand(spark, data_dir, run) if daily is None else daily
+    runs = demand_runs(daily, run.as_of, run.cap_threshold, run.cap_value)
+    return days_between(runs, run.train_start, run.forecast_start - _dt.timedelta(days=1))
 
 
-def model_forecast(spark: SparkSession, data_dir: str, model: str, run: WeeklyRun = DEFAULT_RUN) -> DataFrame:
-    """One model's 14-day forecast for every series with training rows."""
-    training = training_days(spark, data_dir, run)
+def model_forecast(spark: SparkSession, data_dir: str, model: str, run: WeeklyRun = DEFAULT_RUN,
+                   training: DataFrame | None = None) -> DataFrame:
+    """One model's forecast over the run's horizon for every series with training rows."""
+    training = training_days(spark, data_dir, run) if training is None else training
     name = fc.canonical_model(model)
-    if name in ("gbt", "gbt_categorical"):
-        out = fc.tree_forecast(training, run.forecast_start, run.horizon, run.tree_lags, run.min_fit_days,
+    if name in TREE_MODELS:
+        out = fc.tree_forecast(cut_lineage(training), run.forecast_start, run.horizon, run.tree_lags, run.min_fit_days,
                                categorical=name == "gbt_categorical")
         return out.select(*fc.OUTPUT_COLUMNS)
     return fc.forecast(training, name, run.forecast_start, run.horizon, run.input_size, run.min_fit_days)
@@ -53,8 +59,14 @@ def drift_forecast(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_
 
 def forecast_per_series(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN,
                         model: str = "nlinear") -> DataFrame:
-    """A fresh model of the chosen kind per series; cumulative forecast and fit status."""
-    return model_forecast(spark, data_dir, model, run).select("dt", "stor_cd", "item_cd", "pred", "status")
+    """A fresh model of the chosen kind per series; cumulative forecast and fit status.
+
+    Linear and multi-rate models read the series' varying channels (week,
+    week of the month, holiday) beside its running total.
+    """
+    pooled = fc.canonical_model(model) in ("drift", *TREE_MODELS)
+    training = None if pooled else series_channels(spark, data_dir, run)
+    return model_forecast(spark, data_dir, model, run, training).select("dt", "stor_cd", "item_cd", "pred", "status")
 
 
 def forecast_nlinear(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN) -> DataFrame:
@@ -97,17 +109,13 @@ def forecast_models(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT
     names = list(dict.fromkeys(fc.canonical_model(m) for m in models))
     training = training_days(spark, data_dir, run)
     parts = []
-    per_series = [m for m in names if m not in ("drift", "gbt", "gbt_categorical")]
+    per_series = [m for m in names if m not in ("drift", *TREE_MODELS)]
     if per_series:
         fits = fc.per_series_fits(training, per_series, run.input_size, run.horizon, run.min_fit_days)
         fits = fits.withColumn("dt", F.date_add(lit_date(run.forecast_start), F.col("step") - 1))
-        fallback = F.col("status") == "fallback"
-        plain = fc.with_units(fits).withColumnRenamed("round_pred", "_plain")
-        rows = fc.with_units(plain, fc.DRIFT_DECIMALS)
-        rows = rows.withColumn("round_pred", F.when(fallback, F.col("round_pred")).otherwise(F.col("_plain")))
-        parts.append(rows.select("model", "dt", "stor_cd", "item_cd", "pred", "round_pred"))
+        parts.append(fc.with_model_units(fits).select("model", "dt", "stor_cd", "item_cd", "pred", "round_pred"))
     for m in names:
-        if m in ("drift", "gbt", "gbt_categorical"):
+        if m in ("drift", *TREE_MODELS):
             one = model_forecast(spark, data_dir, m, run).withColumn("model", F.lit(m))
             parts.append(one.select("model", "dt", "stor_cd", "item_cd", "pred", "round_pred"))
     out = parts[0]
@@ -117,15 +125,16 @@ def forecast_models(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT
 
 
 def forecast_weekly(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN,
-                    model: str = "nlinear") -> DataFrame:
-    """The weekly forecast: prepares the panel, fits one model per series and writes the raw forecast.
+                    model: str = "nlinear", panel: DataFrame | None = None) -> DataFrame:
+    """The weekly forecast: prepares the panel, fits one model per series on it and writes the raw forecast.
 
     The panel is written under the as-of run date and the forecast under the
     forecast start (``<output>/forecasts/run_date=...``), each replacing only
-    its own run.
+    its own run. ``panel`` is the panel, where it is prepared already.
     """
-    prepare_weekly_panel(spark, data_dir, run)
-    out = model_forecast(spark, data_dir, model, run)
+    panel = prepare_weekly_panel(spark, data_dir, run) if panel is None else panel
+    training = training_range(panel, run.train_start, run.forecast_start)
+    out = model_forecast(spark, data_dir, model, run, training)
     root = output_path(spark, data_dir, "forecasts")
     write_run(out.withColumn("model", F.lit(fc.canonical_model(model))), root, run.forecast_start)
     return read_run(spark, root, run.forecast_start).select(*fc.OUTPUT_COLUMNS)
@@ -153,16 +162,44 @@ def resolve_horizon(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT
     )
 
 
+def forecast_requested(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN, start: _dt.date = LATE_START,
+                       days: int = 14, model: str = "nlinear") -> DataFrame:
+    """Forecast ``days`` days from ``start`` with any model.
+
+    If the data end before ``start``, the forecast begins on the day after
+    them and covers the days between as well (see :func:`resolve_horizon`). All
+    models forecast the whole length at once; a series too short to learn it
+    gets the drift forecast.
+    """
+    found = resolve_horizon(spark, data_dir, run, [(start, days)]).first()
+    if found["start"] is not None:
+        run = run.with_(forecast_start=found["start"], horizon=found["days"])
+    return model_forecast(spark, data_dir, model, run)
+
+
+def _write_plan(spark: SparkSession, data_dir: str, forecast: DataFrame, run: WeeklyRun, name: str) -> DataFrame:
+    """Roll a forecast up to its stores' delivery days, write the plan under the forecast start and read it back."""
+    dated = forecast.withColumn("run_date", lit_date(run.forecast_start))
+    masked = mask_on_day(dated, schedule_intervals(Tables(spark, data_dir).schedule), dt_col="run_date")
+    plan = cycle_ops.cycle_max(masked, ["stor_cd", "item_cd"]).select("dt", "stor_cd", "item_cd", "pred", "n_days")
+    root = output_path(spark, data_dir, name)
+    write_run(plan, root, run.forecast_start)
+    return read_run(spark, root, run.forecast_start).select("dt", "stor_cd", "item_cd", "pred", "n_days")
+
+
+def plan_next_deliveries(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN,
+                         model: str = "nlinear") -> DataFrame:
+    """Each store's delivery plan from the forecast that :func:`forecast_weekly` makes and writes."""
+    return _write_plan(spark, data_dir, forecast_weekly(spark, data_dir, run, model), run, "next_plans")
+
+
 def minimum_delivery_plan(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN) -> DataFrame:
     """From raw movements straight to each store's two-week delivery plan, on the drift forecast.
 
     Lands the movements first (clean table and quarantine), then writes the
     plan under the forecast start.
     """
-    ingest_movements(spark, data_dir, run)
-    drift = model_forecast(spark, data_dir, "drift", run).withColumn("run_date", lit_date(run.forecast_start))
-    masked = mask_on_day(drift, schedule_intervals(Tables(spark, data_dir).schedule), dt_col="run_date")
-    plan = cycle_ops.cycle_max(masked, ["stor_cd", "item_cd"]).select("dt", "stor_cd", "item_cd", "pred", "n_days")
-    root = output_path(spark, data_dir, "minimum_plans")
-    write_run(plan, root, run.forecast_start)
-    return read_run(spark, root, run.forecast_start).select("dt", "stor_cd", "item_cd", "pred", "n_days")
+    landed = ingest_movements(spark, data_dir, run)
+    daily = demand_ops.daily_demand(landed, Tables(spark, data_dir).item_map, run.company)
+    drift = model_forecast(spark, data_dir, "drift", run, training_days(spark, data_dir, run, daily))
+    return _write_plan(spark, data_dir, drift, run, "minimum_plans")

@@ -22,10 +22,15 @@ from shelfcast.plans.forecast import forecast_weekly
 from shelfcast.plans.panel import prepare_weekly_panel
 from shelfcast.plans.saved_runs import PLAN_RUN, VERIFY_RUN, plan_deliveries, verify_forecast
 from shelfcast.session import output_path, path_exists
+from shelfcast.sources.runs import read_run
 
 LOG = logging.getLogger(__name__)
 
 
+def _forecast(spark: SparkSession, data_dir: str, run: WeeklyRun) -> DataFrame:
+    return forecast_weekly(spark, data_dir, run, panel=read_run(spark, output_path(spark, data_dir, "panel"), run.as_of))
+
+
 def _plan(spark: SparkSession, data_dir: str, run: WeeklyRun) -> DataFrame:
     return plan_deliveries(spark, data_dir, run, PLAN_RUN + (run.as_of - DEFAULT_RUN.as_of))
 
@@ -36,7 +41,7 @@ def _verify(spark: SparkSession, data_dir: str, run: WeeklyRun) -> DataFrame:
 
 STAGES: list[tuple[str, Callable[[SparkSession, str, WeeklyRun], DataFrame]]] = [
     ("prepare", prepare_weekly_panel),
-    ("forecast", forecast_weekly),
+    ("forecast", _forecast),
     ("plan", _plan),
     ("verify", _verify),
 ]

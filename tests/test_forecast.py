@@ -6,7 +6,9 @@ import numpy as np
 import pandas as pd
 
 from shelfcast.models import series as models
+from shelfcast.operators import backtest as bt
 from shelfcast.operators import forecast as fc
+from shelfcast.plans import forecast as plans
 
 D = dt.date
 
@@ -66,3 +68,46 @@ def test_forecast_units_are_whole_and_non_negative(spark):
     assert len(out) == 28
     assert (out.round_pred >= 0).all() and (out.round_pred == np.round(out.round_pred)).all()
     assert pd.Series(out.status).eq("fit").all()
+
+
+def test_a_varying_channel_changes_the_forecast(spark):
+    days = np.arange(120)
+    weekend = (days % 7 >= 5).astype(float)
+    total = np.cumsum(weekend)
+    rows = [(item, D(2024, 1, 1) + dt.timedelta(days=int(k)), [float(total[k]), *extra(k)])
+            for item, extra in (("A", lambda k: []), ("B", lambda k: [weekend[k].item()]),
+                                ("C", lambda k: [weekend[k].item()] if k else []))
+            for k in days]
+    rows = spark.createDataFrame([("S1", *r) for r in rows], "stor_cd string, item_cd string, dt date, channels array<double>")
+    got = fc.per_series_fits(rows, ["nlinear", "dlinear", "nhits"], 7, 14, 21).toPandas()
+    assert set(got.status) == {"fit"} and len(got) == 3 * 3 * 14
+    for _, part in got.groupby("model"):
+        a, b, c = (part[part.item_cd == i].sort_values("step").pred.to_numpy() for i in "ABC")
+        assert not np.allclose(a, b)
+        assert np.allclose(a, c)  # one day lacks the channel
+
+
+def test_backtest_of_one_start_equals_the_direct_forecast(spark):
+    series = {("S1", "A"): list(np.arange(60) // 3), ("S1", "B"): [0] * 20 + [1] * 25 + [2] * 15, ("S2", "A"): [0, 1] * 5}
+    training, start = training_rows(spark, series), D(2024, 2, 10)
+    past = bt.per_series_backtest(training, ["nlinear"], [start], 7, 14, 21)
+    keys = ["stor_cd", "item_cd", "dt"]
+    past = fc.with_model_units(past).select(*fc.OUTPUT_COLUMNS).toPandas().sort_values(keys, ignore_index=True)
+    direct = fc.forecast(training.where(training.dt < start), "nlinear", start, 14, 7, 21)
+    pd.testing.assert_frame_equal(past, direct.toPandas().sort_values(keys, ignore_index=True))
+
+
+def test_a_late_start_is_forecast_from_the_end_of_the_data(spark, small_dir):
+    for model in ("nlinear", "nhits", "drift"):
+        out = plans.forecast_requested(spark, small_dir, start=D(2024, 7, 5), days=14, model=model)
+        per_series = out.groupBy("stor_cd", "item_cd").agg({"dt": "min", "pred": "count"}).toPandas()
+        assert set(per_series["min(dt)"]) == {D(2024, 7, 1)} and set(per_series["count(pred)"]) == {18}
+
+
+def test_next_plan_adds_up_its_own_forecast(spark, small_dir):
+    plan = plans.plan_next_deliveries(spark, small_dir).toPandas()
+    days = plans.model_forecast(spark, small_dir, "nlinear").toPandas()
+    assert len(plan) and not plan.duplicated(["stor_cd", "item_cd", "dt"]).any()
+    most = days.groupby(["stor_cd", "item_cd"]).round_pred.max()
+    planned = plan.groupby(["stor_cd", "item_cd"]).pred.max()
+    assert (planned == most.loc[planned.index]).all()
