@@ -26,6 +26,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 RIDGE = 0.1  # ridge penalty of the linear maps (the intercept is not penalized)
+CHANNEL_RANGE = 0.05  # small, so that the ridge penalty holds back channels that explain little
 DLINEAR_KERNEL = 3  # moving-average width of the DLinear trend
 NHITS_POOLS = (7, 3, 1)  # max-pool widths of the multi-rate levels, coarse to fine
 NHITS_KNOTS = (2, 5, 14)  # forecast knots per level, interpolated to daily values
@@ -61,11 +62,11 @@ def _apply(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
 
 
 def channel_windows(channels: np.ndarray | None, lags: int, horizon: int) -> tuple[np.ndarray | None, np.ndarray | None]:
-    """Channel values, scaled to 0..1, of every training window and of the last one; None without channels."""
+    """Channel values, scaled to 0..``CHANNEL_RANGE``, of every training window and of the last one; None without channels."""
     if channels is None or not channels.shape[1]:
         return None, None
     low, high = channels.min(axis=0), channels.max(axis=0)
-    scaled = (channels - low) / np.where(high > low, high - low, 1)
+    scaled = CHANNEL_RANGE * (channels - low) / np.where(high > low, high - low, 1)
     rows = sliding_window_view(scaled, lags, axis=0).reshape(len(channels) - lags + 1, -1)
     return rows[:-horizon], rows[-1:]
 

@@ -145,16 +145,17 @@ def _series_totals(as_of: _dt.date, threshold: int, cap: int):
     last_day = (as_of - _EPOCH).days
 
     def update(key, batches, state):
-        new = pd.concat(list(batches), ignore_index=True)
-        new_days = (pd.to_datetime(new["dt"]) - pd.Timestamp(_EPOCH)).dt.days.to_numpy()
-        sums = pd.Series(new["go_qty"].to_numpy(dtype=np.int64)).groupby(new_days).sum()
-        if state.exists:
-            days, qty = state.get
-            known = pd.Series(np.asarray(qty, dtype=np.int64), index=np.asarray(days, dtype=np.int64))
-            sums = known.add(sums, fill_value=0).astype(np.int64)
-        sums = sums.sort_index()
+        days, qty = state.get if state.exists else ([], [])
+        sums = pd.Series(np.asarray(qty, dtype=np.int64), index=np.asarray(days, dtype=np.int64))
+        changed = last_day
+        for new in batches:  # a busy series comes in many chunks; only its daily sums are kept
+            new_days = (pd.to_datetime(new["dt"]) - pd.Timestamp(_EPOCH)).dt.days.to_numpy()
+            added = pd.Series(new["go_qty"].to_numpy(dtype=np.int64)).groupby(new_days).sum()
+            sums = sums.add(added, fill_value=0)
+            changed = min(changed, int(new_days.min()))
+        sums = sums.astype(np.int64).sort_index()
         state.update((sums.index.astype(int).tolist(), sums.to_numpy().tolist()))
-        first, changed = int(sums.index[0]), int(new_days.min())
+        first = int(sums.index[0])
         span = np.arange(first, last_day + 1)
         qty = sums.reindex(span, fill_value=0).to_numpy(dtype=np.int64)
         over = np.where(qty >= threshold, cap, qty)
