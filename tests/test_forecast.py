@@ -70,20 +70,21 @@ def test_forecast_units_are_whole_and_non_negative(spark):
     assert pd.Series(out.status).eq("fit").all()
 
 
-def test_a_varying_channel_changes_the_forecast(spark):
-    days = np.arange(120)
-    weekend = (days % 7 >= 5).astype(float)
-    total = np.cumsum(weekend)
+def test_a_channel_that_announces_sales_raises_the_forecast(spark):
+    days = np.arange(200)
+    announced = (np.random.default_rng(1).random(200) < 0.2).astype(float)
+    announced[-1] = 1  # five units sell on the day after each announcement
+    total = np.cumsum(5 * np.concatenate([[0], announced[:-1]]))
     rows = [(item, D(2024, 1, 1) + dt.timedelta(days=int(k)), [float(total[k]), *extra(k)])
-            for item, extra in (("A", lambda k: []), ("B", lambda k: [weekend[k].item()]),
-                                ("C", lambda k: [weekend[k].item()] if k else []))
+            for item, extra in (("A", lambda k: []), ("B", lambda k: [announced[k].item()]),
+                                ("C", lambda k: [announced[k].item()] if k else []))
             for k in days]
     rows = spark.createDataFrame([("S1", *r) for r in rows], "stor_cd string, item_cd string, dt date, channels array<double>")
     got = fc.per_series_fits(rows, ["nlinear", "dlinear", "nhits"], 7, 14, 21).toPandas()
     assert set(got.status) == {"fit"} and len(got) == 3 * 3 * 14
     for _, part in got.groupby("model"):
         a, b, c = (part[part.item_cd == i].sort_values("step").pred.to_numpy() for i in "ABC")
-        assert not np.allclose(a, b)
+        assert b[0] > a[0] + 0.5
         assert np.allclose(a, c)  # one day lacks the channel
 
 
