@@ -85,8 +85,8 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_likeness_to_good(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more every document is like those labelled good than like the whole corpus."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct().hint("merge")
-    return language_models.score_texts(docs, language_models.fit(docs.join(good, "doc_id", "left_semi"), docs))
+    good = read_table(spark, data_dir, "labels").where("quality = 1")
+    return language_models.score_texts(docs, good)
 
 
 def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,130 +1,216 @@
 """Choosing texts like a target set by the cross-entropy difference of two language models.
 
-Both models are interpolated word bigram models of the same form over one
-vocabulary, the most frequent words of the whole corpus; one is counted on the
-target texts, the other on all texts. A text's score is the mean over its
-words of the target model's loss subtracted from the background model's:
-above zero, the text is more like the target than like the corpus.
+Both models are interpolated word bigram models; one is counted on the target
+texts, the other on all texts, which include the target's. What the target
+model loses less on a word is then the share of target texts among the
+occurrences of the word pair, over that among the occurrences of the word
+before (as logarithms). A text's score is the mean over its words: above zero,
+the text is more like the target than like the corpus. Every text is scored by
+the counts of the other texts, so being in the target does not raise its score.
+
+All words and pairs count, however many or rare. They are dealt by word to
+partitions of bounded size, and what a partition finds is summed up by text.
 """
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.words import SpanHashes, slices, words_of
-from shelfcast.session import cut_lineage, ship_package
+from shelfcast.llm.words import SpanHashes, find_words, mixed, slices, text_bytes, words_of
+from shelfcast.session import ship_package
 
-VOCABULARY = 50_000  # words that both models know; any other word is the unknown word
-BIGRAMS = 1_000_000  # most frequent word pairs with counts of their own; others are scored by their second word
-LEAST = 50  # times that a word or pair must occur in the corpus to be known; rarer ones say more about chance than about the target
-STRENGTH = 8.0  # weight, in occurrences, of a word's overall share against its share after the word before
+STRENGTH = 8.0  # weight, in occurrences, of a word's share against a pair's, and of the corpus's share against a word's
+PART_WORDS = 5_000_000  # words of text that one partition counts
+SLICE_BYTES = 4 << 20  # of text whose words are sent together
+IN_MEMORY = 128 << 20  # bytes that a partition keeps in memory for its second reading; more goes to a temporary file
+EDGE = np.uint64(0x5851F42D4C957F2D)  # stands for a text's begin and end, as one more word
 
+# Either words with their pairs and texts, or the ids and sizes of a slice's texts.
+_DEALT = "part int, slice long, words binary, times binary, before binary, text binary, doc_id binary, n binary"
+_GAINS = "slice long, text binary, gain binary, doc_id binary, n binary"
 
-def _hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every word, and the first word of each text."""
-    words = words_of(texts)
-    return SpanHashes(words.data)(words.start[:-1], words.start[1:]).view(np.int64), words.first
 
+def _rows(rows: list[tuple], fields: str) -> pa.RecordBatch:
+    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
+    names, own = zip(*[f.split() for f in fields.split(", ")], strict=True)
+    return pa.RecordBatch.from_arrays([pa.array(c, kinds[k]) for c, k in zip(zip(*rows, strict=True), own, strict=True)], list(names))
 
-def _counted(docs: DataFrame, keys_of) -> DataFrame:
-    """How often each key, of those that ``keys_of`` finds in a column of texts, occurs; counted in part before the shuffle."""
-    ship_package(docs.sparkSession)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.unique(keys_of(part.column("text")), return_counts=True) for part in slices(batch, "text")]
-            if found:
-                keys, place = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
-                n = np.bincount(place, np.concatenate([n for _, n in found]), len(keys)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
-
-    return docs.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def _word_ids(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Vocabulary ids of all words (its size: unknown), and of the word before each (one more: none)."""
-    h, first = _hashes(texts)
-    at = np.minimum(np.searchsorted(vocabulary, h), max(len(vocabulary) - 1, 0))
-    ids = np.where(vocabulary[at] == h, at, len(vocabulary)) if len(vocabulary) else np.zeros(len(h), np.int64)
-    before = np.r_[len(vocabulary) + 1, ids[:-1]][: len(ids)]
-    before[first[:-1][np.diff(first) > 0]] = len(vocabulary) + 1
-    return ids, before
-
-
-@dataclass
-class LossDifference:
-    """What the background model loses more than the target model, per word pair and per word."""
-
-    vocabulary: np.ndarray  # sorted word hashes
-    pairs: np.ndarray  # sorted keys of the pairs with counts of their own
-    pair_difference: np.ndarray
-    word_share: np.ndarray  # target and background, per word id
-    history: np.ndarray  # how often a word id comes before another; target and background
-
-    def score(self, texts: pa.Array) -> np.ndarray:
-        """Mean loss difference of each text's words; 0 without words."""
-        ids, before = _word_ids(texts, self.vocabulary)
-        first = np.r_[0, np.cumsum(np.bincount(np.cumsum(before == len(self.vocabulary) + 1) - 1))] if len(ids) else None
-        out = np.zeros(len(texts))
-        if first is None:
-            return out
-        key = before * (len(self.vocabulary) + 2) + ids
-        at = np.minimum(np.searchsorted(self.pairs, key), max(len(self.pairs) - 1, 0))
-        unseen = STRENGTH * self.word_share[:, ids] / (self.history[:, before] + STRENGTH)
-        difference = np.log(unseen[0]) - np.log(unseen[1])
-        if len(self.pairs):
-            difference = np.where(self.pairs[at] == key, self.pair_difference[at], difference)
-        filled = np.flatnonzero(np.diff(words_of(texts).first))
-        out[filled] = np.add.reduceat(difference, first[:-1]) / np.diff(first)
-        return out
-
-
-def fit(target: DataFrame, corpus: DataFrame) -> LossDifference:
-    """Count both models on whole texts (column ``text``; null: no words).
-
-    The driver gets the vocabulary and the pairs that the models keep; both
-    have fixed most sizes. All counting is done by Spark over all texts.
-    """
-    words = _counted(corpus, lambda texts: _hashes(texts)[0])
-    top = words.where(F.col("n") >= LEAST).orderBy(F.desc("n"), "key").limit(VOCABULARY).toArrow()
-    vocabulary = np.sort(top["key"].to_numpy())
-    size = len(vocabulary) + 2
-
-    def pairs(texts: pa.Array) -> np.ndarray:
-        ids, before = _word_ids(texts, vocabulary)
-        return before * size + ids
-
-    background = _counted(corpus, pairs).withColumnRenamed("n", "background")
-    wanted = _counted(target, pairs).withColumnRenamed("n", "target")
-    counts = background.join(wanted, "key", "full").fillna(0).select("key", "target", "background")
-    counts = cut_lineage(counts)
-    kept = counts.where(F.col("background") >= LEAST).orderBy(F.desc("background"), "key").limit(BIGRAMS).toArrow().sort_by("key")
-    history, word = np.zeros((2, size)), np.ones((2, size))
-    for table, part in ((history, F.floor(F.col("key") / size)), (word, F.col("key") % size)):
-        found = counts.groupBy(part.cast("long").alias("id")).agg(F.sum("target").alias("t"), F.sum("background").alias("b")).toArrow()
-        table[:, found["id"].to_numpy()] += np.stack([found["t"].to_numpy(), found["b"].to_numpy()])
-    share = word / word.sum(axis=1, keepdims=True)
-    key = kept["key"].to_numpy()
-    n = np.stack([kept["target"].to_numpy(), kept["background"].to_numpy()])
-    chance = (n + STRENGTH * share[:, key % size]) / (history[:, key // size] + STRENGTH)
-    return LossDifference(vocabulary, key, np.log(chance[0]) - np.log(chance[1]), share, history)
-
-
-def score_texts(docs: DataFrame, model: LossDifference) -> DataFrame:
-    """``doc_id`` and ``score`` of every row."""
-    ship_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def _pressed(numbers: np.ndarray) -> bytes:
+    return bytes(pa.Codec("zstd").compress(numbers.astype("<u4").tobytes()))
+
+
+def _sizes(docs: DataFrame, target: DataFrame) -> tuple[int, int]:
+    """Number of words, with one edge a text, in all texts and in those of the target."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                found = pa.array(shared.value.score(part.column("text")))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), found], ["doc_id", "score"])
+                n = np.diff(find_words(*text_bytes(part.column("text")))[2]) + 1
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(n)], ["doc_id", "n"])
+
+    counted = docs.mapInArrow(run, "doc_id long, n long").join(target, "doc_id", "left")
+    found = counted.agg(F.sum("n"), F.sum(F.when(F.col("target"), F.col("n")))).first()
+    return found[0] or 0, found[1] or 0
+
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")
+def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of every word and edge, hash of what comes before it, and its text; sorted by the first, then by text."""
+    words = words_of(texts)
+    n = np.diff(words.first)
+    text = np.repeat(np.arange(len(n)), n + 1)
+    last = np.cumsum(n + 1) - 1
+    word = np.full(len(text), EDGE)
+    inner = np.ones(len(text), bool)
+    inner[last] = False
+    word[inner] = SpanHashes(words.data)(words.start[:-1], words.start[1:])
+    before = np.r_[EDGE, word[:-1]][: len(word)]
+    order = np.argsort(word, kind="stable")
+    return word[order], before[order], text[order]
+
+
+def _dealt(docs: DataFrame, parts: int) -> DataFrame:
+    """The words of all texts by partition, many in one row."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for own in slices(batch, "text", SLICE_BYTES):
+                word, before, text = _occurrences(own.column("text"))
+                number = own.column("row")[0].as_py()
+                target = own.column("target").to_numpy(zero_copy_only=False)
+                # Words are sorted by their hashes, so those of a partition stand together.
+                part = ((word >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+                edges = np.r_[np.flatnonzero(np.diff(part, prepend=-1)), len(part)]
+                doc_id = own.column("doc_id").to_numpy(zero_copy_only=False)
+                rows = [(number % parts, number, None, None, None, None, doc_id.tobytes(), _pressed(np.bincount(text)))]
+                for a, b in zip(edges[:-1], edges[1:], strict=True):
+                    first = np.flatnonzero(np.diff(word[a:b], prepend=~word[a : a + 1]))
+                    # 48 bits tell apart what comes before one and the same word.
+                    short = before[a:b].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+                    times, place = _pressed(np.diff(first, append=b - a)), _pressed(2 * text[a:b] + target[text[a:b]])
+                    rows.append((int(part[a]), number, word[a:b][first].tobytes(), times, short, place, None, None))
+                yield _rows(rows, _DEALT)
+
+    return docs.mapInArrow(run, _DEALT).repartitionById(parts, F.col("part"))
+
+
+def _read(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """For each row of words: its slice, and word, pair, text and whether that is in the target for every occurrence."""
+    codec = pa.Codec("zstd")
+    for i in np.flatnonzero(batch.column("words").is_valid().to_numpy(zero_copy_only=False)).tolist():
+        number = batch.column("slice")[i].as_py()
+        words, times, short, place = (batch.column(c)[i].as_buffer() for c in ("words", "times", "before", "text"))
+        word = np.repeat(np.frombuffer(words, np.uint64), np.frombuffer(codec.decompress(times, words.size // 2), "<u4"))
+        before = np.zeros((len(word), 8), np.uint8)
+        before[:, :6] = np.frombuffer(short, np.uint8).reshape(-1, 6)
+        place = np.frombuffer(codec.decompress(place, 4 * len(word)), "<u4")
+        yield number, word, mixed(word + mixed(before.view("<u8")[:, 0])), place >> 1, (place & 1).astype(bool)
+
+
+class Counts:
+    """How often each key occurs, in all texts and in those of the target."""
+
+    def __init__(self):
+        self.key, self.n = np.zeros(0, np.uint64), np.zeros((2, 0), np.int64)
+        self.new, self.waiting = [], 0
+
+    def add(self, key: np.ndarray, target: np.ndarray) -> None:
+        self.new.append((key, target))
+        self.waiting += len(key)
+        if self.waiting > max(len(self.key), 1 << 20):
+            self.merge()
+
+    def merge(self) -> None:
+        key = np.concatenate([self.key, *[k for k, _ in self.new]])
+        n = np.ones((2, len(key)), np.int64)
+        n[:, : len(self.key)] = self.n
+        n[1, len(self.key) :] = np.concatenate([np.zeros(0, bool), *[t for _, t in self.new]])
+        order = np.argsort(key)
+        key = key[order]
+        first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]][: len(key)])
+        self.key = key[first]
+        self.n = np.add.reduceat(n[:, order], first, axis=1) if len(first) else n
+        self.new, self.waiting = [], 0
+
+    def others(self, key: np.ndarray, text: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """The counts for each occurrence without those of its own text."""
+        _, place, own = np.unique(mixed(key + mixed(text.astype(np.uint64))), return_inverse=True, return_counts=True)
+        own = own[place]
+        return self.n[:, np.searchsorted(self.key, key)] - np.stack([own, own * target])
+
+
+def _gains(batches: Iterator[pa.RecordBatch], usual: float) -> Iterator[pa.RecordBatch]:
+    """Count the words of a partition, then sum up by text what the target model loses less on them."""
+    words, pairs = Counts(), Counts()
+    with tempfile.SpooledTemporaryFile(IN_MEMORY) as kept:
+        writer = None
+        for batch in batches:
+            writer = writer or pa.ipc.new_stream(kept, batch.schema)
+            writer.write_batch(batch)
+            for _, word, pair, _, target in _read(batch):
+                words.add(word, target)
+                pairs.add(pair, target)
+        if writer is None:
+            return
+        writer.close()
+        words.merge()
+        pairs.merge()
+        kept.seek(0)
+        for batch in pa.ipc.open_stream(kept):
+            ids = batch.filter(batch.column("doc_id").is_valid()).select(["slice", "doc_id", "n"]).to_pylist()
+            rows = [(r["slice"], None, None, r["doc_id"], r["n"]) for r in ids]
+            for number, word, pair, text, target in _read(batch):
+                n, own = words.others(word, text, target)
+                share = (own + STRENGTH * usual) / (n + STRENGTH)
+                n, own = pairs.others(pair, text, target)
+                # Every word comes before another once, so its own share can be taken off here.
+                gain = np.bincount(text, np.log((own + STRENGTH * share) / (n + STRENGTH)) - np.log(share))
+                texts = np.flatnonzero(np.bincount(text))
+                rows.append((number, _pressed(texts), gain[texts].astype("<f4").tobytes(), None, None))
+            if rows:
+                yield _rows(rows, _GAINS)
+
+
+def _scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the gains of each slice's texts; a slice's rows stand together, its ids first."""
+    codec, doc_id, n, total = pa.Codec("zstd"), None, None, None
+
+    def done() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(doc_id), pa.array(np.where(n > 1, total / n, 0.0))], ["doc_id", "score"])
+
+    for batch in batches:
+        for i in range(batch.num_rows):
+            text, gain, ids, size = (batch.column(c)[i].as_buffer() for c in ("text", "gain", "doc_id", "n"))
+            if ids is not None:
+                if doc_id is not None:
+                    yield done()
+                doc_id = np.frombuffer(ids, np.int64)
+                n, total = np.frombuffer(codec.decompress(size, 4 * len(doc_id)), "<u4"), np.zeros(len(doc_id))
+            else:
+                total[np.frombuffer(codec.decompress(text, gain.size), "<u4")] += np.frombuffer(gain, "<f4")
+    if doc_id is not None:
+        yield done()
+
+
+def score_texts(docs: DataFrame, target: DataFrame) -> DataFrame:
+    """``doc_id`` and ``score`` of every row; ``target`` has the ``doc_id`` of the texts in the target set.
+
+    A text without words scores 0. The driver sees the number of words alone.
+    """
+    ship_package(docs.sparkSession)
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    # Both tables may be large, so neither is sent to all machines.
+    target = target.select(F.col("doc_id").cast("long"), F.lit(True).alias("target")).distinct().hint("merge")
+    size, wanted = _sizes(docs, target)
+    usual = (wanted + 1) / (size + 1)
+    marked = docs.join(target, "doc_id", "left").withColumn("target", F.coalesce("target", F.lit(False)))
+    dealt = _dealt(marked.withColumn("row", F.monotonically_increasing_id()), max(1, -(-size // PART_WORDS)))
+    gains = dealt.mapInArrow(lambda batches: _gains(batches, usual), _GAINS)
+    gains = gains.repartition("slice").sortWithinPartitions("slice", F.col("doc_id").isNull())
+    return gains.mapInArrow(_scores, "doc_id long, score double")

@@ -208,9 +208,21 @@ def test_language_models_prefer_the_target(spark, none):
 
     good, bad = ["the cat sat on the mat"] * 100, ["mat the on sat cat the"] * 100
     corpus = table([*good, *bad, None, ""])
-    scores = [r.score for r in language_models.score_texts(corpus, language_models.fit(table(good), corpus)).orderBy("doc_id").collect()]
+    scores = [r.score for r in language_models.score_texts(corpus, table(good)).orderBy("doc_id").collect()]
     assert min(scores[:100]) > 0 > max(scores[100:200]) and scores[200:] == [0, 0]
-    assert language_models.score_texts(corpus, language_models.fit(none, none)).count() == 202
+    assert language_models.score_texts(corpus, none).count() == 202
+    assert language_models.score_texts(none, corpus).count() == 0
+
+
+def test_language_models_know_rare_pairs(spark, monkeypatch):
+    # Made-up texts: each pair of words occurs 3 times, in one order in the target and in the other outside it.
+    texts = [f"a{i} b{i}" if j < 3 else f"b{i} a{i}" for i in range(300) for j in range(6)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    target = docs.where("doc_id % 6 < 3")
+    whole = [r.score for r in language_models.score_texts(docs, target).orderBy("doc_id").collect()]
+    assert all((score > 0) == (i % 6 < 3) for i, score in enumerate(whole))
+    monkeypatch.setattr(language_models, "PART_WORDS", 500)
+    assert np.allclose([r.score for r in language_models.score_texts(docs, target).orderBy("doc_id").collect()], whole)
 
 
 def test_licence_notices(spark, none):
