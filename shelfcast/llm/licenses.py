@@ -25,19 +25,54 @@ RUN_WORDS, WINNOW = 3, 3
 BAND = 6  # words that text and template may be shifted against each other
 COVERAGE = 0.8  # share of a template's words that a match must have
 
-# Common notices by which texts state a licence, under the licences' usual short names.
+# Words that make another licence of one with otherwise the same words.
+VARIANTS = "lesser library affero noncommercial nc sharealike sa noderivatives noderivs nd"
+
+_GNU = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License"
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+    "in the documentation and/or other materials provided with the distribution. "
+)
+
+# Common notices by which texts state a licence, and how full texts begin, under the licences' usual short names.
 NOTICES = [
+    ("All-rights-reserved", "All rights reserved."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
     ("MIT", "Released under the MIT License."),
+    ("MIT", "Licensed under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
+    ("ISC", "Licensed under the ISC License."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("BSD-2-Clause", _BSD + "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS AS IS"),
+    ("BSD-3-Clause", _BSD + "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products"),
+    *[(f"BSD-{n}-Clause", f"Licensed under the BSD {n}-Clause License.") for n in (2, 3)],
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-2.0", "Licensed under the Mozilla Public License, version 2.0."),
+    ("CC0-1.0", "This work is licensed under CC0 1.0 Universal."),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
 ]
+for _short, _long, _versions in (
+    ("GPL", "General Public License", ("2", "3")),
+    ("LGPL", "Lesser General Public License", ("2.1", "3")),
+    ("LGPL", "Library General Public License", ("2",)),
+    ("AGPL", "Affero General Public License", ("3",)),
+):
+    for _version in _versions:
+        _name = f"{_short}-{_version if '.' in _version else _version + '.0'}"
+        NOTICES += [(_name, f"This work is licensed under the GNU {_long}, version {_version}."), (_name, _GNU.format(_long, _version))]
+        NOTICES += [(_name, f"GNU {_long} Version {_version}")]
+for _short, _long in (
+    ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"), ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+):
+    for _version, _scope in (("4.0", "International"), ("3.0", "Unported")):
+        NOTICES += [(f"CC-{_short}-{_version}", f"This work is licensed under a Creative Commons {_long} {_version} {_scope} License.")]
+        NOTICES += [(f"CC-{_short}-{_version}", f"Licensed under CC {_short} {_version}.")]
 
 # Letters in lower case; digits and bytes beyond ASCII as they are; anything else separates words.
 _PLAIN = np.full(256, 32, np.uint8)
@@ -61,6 +96,22 @@ def _runs(words: np.ndarray) -> np.ndarray:
     return found
 
 
+_VARIANTS = {int(h): w for h, w in zip(_words(pa.array([VARIANTS]))[0], VARIANTS.split(), strict=True)}
+_NUMBERS = {int(h): str(i // 2 + 1) for i, h in enumerate(_words(pa.array([" ".join(f"{i} v{i}" for i in range(1, 10))]))[0])}
+
+
+def _edition(words: np.ndarray) -> tuple[list[str], list[str]]:
+    """The words that tell a licence's variant, and the numbers (without zeros) that tell its version."""
+    words = words.tolist()
+    return [_VARIANTS[w] for w in words if w in _VARIANTS], [_NUMBERS[w] for w in words if w in _NUMBERS]
+
+
+def _same_edition(template: np.ndarray, text: np.ndarray) -> bool:
+    """Whether a text names the template's variant and version; a template without a version fits any."""
+    (variant, version), (own_variant, own_version) = _edition(template), _edition(text)
+    return variant == own_variant and (not version or version == own_version)
+
+
 @dataclass
 class TemplateIndex:
     names: list[str]
@@ -107,7 +158,7 @@ def align(template: np.ndarray, text: np.ndarray, shift: int) -> tuple[int, int,
 
 def find_notices(texts: pa.Array, index: TemplateIndex) -> list[tuple[int, str, float, int, int]]:
     """Text, licence, coverage and span (bytes of the text) of every notice found."""
-    hashes, start, end, first = _words(texts)
+    hashes, start, end_of, first = _words(texts)
     _, offsets = text_bytes(texts)
     keys = np.array(sorted(index.places), np.uint64)
     runs = _runs(hashes)
@@ -125,11 +176,17 @@ def find_notices(texts: pa.Array, index: TemplateIndex) -> list[tuple[int, str,
                 continue
             words = index.words[template]
             n, a, b = align(words, hashes[first[own] : first[own + 1]], hit - int(first[own]) - word)
-            if n >= COVERAGE * len(words):
-                a, b = int(first[own]) + a, int(first[own]) + b
+            a, b = int(first[own]) + a, int(first[own]) + b
+            if n >= COVERAGE * len(words) and _same_edition(words, hashes[a : b + 1]):
                 done[own, template] = b + 1
-                found.append((own, index.names[template], n / len(words), int(start[a] - offsets[own]), int(end[b] - offsets[own])))
-    return found
+                found.append((-n, -n / len(words), own, a, b, index.names[template]))
+    # Of overlapping matches the one with the most equal words counts.
+    best, taken = [], defaultdict(list)
+    for n, coverage, own, a, b, name in sorted(found):
+        if all(b < begin or end < a for begin, end in taken[own]):
+            taken[own].append((a, b))
+            best.append((own, a, name, -coverage, int(start[a] - offsets[own]), int(end_of[b] - offsets[own])))
+    return [(own, *rest) for own, _, *rest in sorted(best)]
 
 
 def scan(docs: DataFrame, templates: list[tuple[str, str]] | None = None) -> DataFrame:

@@ -235,6 +235,21 @@ def test_licence_notices(spark, none):
     assert found[0].span == notice[:-1] and licenses.scan(none).count() == 0
 
 
+def test_licence_versions_and_variants(spark):
+    # Made-up texts of real notices.
+    expected = {
+        "All rights reserved.": ["All-rights-reserved"],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.": ["LGPL-2.1"],
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": ["CC-BY-NC-4.0"],
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": ["CC-BY-4.0"],
+        "This work is licensed under the GNU General Public License, version 7.": [],
+        "Licensed under CC BY-SA 4.0.": ["CC-BY-SA-4.0"],
+    }
+    found = licenses.scan(spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")).collect()
+    assert [[r.license for r in found if r.doc_id == i] for i in range(len(expected))] == list(expected.values())
+
+
 def test_url_rules(spark):
     rules = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("a.example.org", "/es/x", "allow"), ("com", "/", "block")]
     urls = {
