@@ -5,8 +5,8 @@ has one row per length up to the capacity, however many pieces there are. A
 configuration is a set of lengths that fits one sequence. Multiplicative
 weights put a price on each length, a knapsack recursion finds the
 configuration worth most at these prices, and the prices of lengths that it
-covers fall. Each configuration is used for as many whole sequences as the
-pieces left allow, and the last pieces are placed by best fit.
+covers fall. The average over all rounds is a fractional solution; it is
+rounded down to whole sequences, and best fit places the pieces left by that.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ from shelfcast.session import cut_lineage, ship_package
 CAPACITY = 1024  # tokens
 END_OF_TEXT = 2  # id put behind every document
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LEFT_OVER = 1000  # sequences' worth of pieces that are placed by best fit
-ETA = 0.05  # how fast prices fall
+ROUNDS = 1000  # of pricing
+ETA = 0.5  # how fast prices fall
 
 
 def read_tokenizer(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
@@ -101,38 +101,60 @@ def _best_configuration(price: np.ndarray) -> Counter:
     return found
 
 
-def _best_fit(left: np.ndarray) -> Iterator[Counter]:
-    """Place the longest piece first, then always the longest that still fits."""
-    left = left.copy()
+def _best_fit(left: np.ndarray) -> list[tuple[Counter, int]]:
+    """Place the longest piece first, then always the longest that still fits; equal sequences are planned at once."""
+    left, plan = left.copy(), []
     while left.any():
         room, found = len(left) - 1, Counter()
-        while room > 0 and (fitting := np.flatnonzero(left[: room + 1])).size:
-            found[int(fitting[-1])] += 1
-            left[fitting[-1]] -= 1
-            room -= int(fitting[-1])
-        yield found
+        below = len(left)
+        while (fitting := np.flatnonzero(left[: min(room + 1, below)])).size:
+            longest = int(fitting[-1])
+            n = min(room // longest, int(left[longest]))
+            found[longest] = n
+            room, below = room - n * longest, longest
+        times = min(int(left[k]) // n for k, n in found.items())
+        for k, n in found.items():
+            left[k] -= n * times
+        plan.append((found, times))
+    return plan
+
+
+def _fractional(pieces: np.ndarray) -> dict[tuple[tuple[int, int], ...], float]:
+    """How many sequences use each configuration, as the average over the rounds of multiplicative weights."""
+    length = np.arange(len(pieces))
+    price, used, covered = length / (len(pieces) - 1), Counter(), np.zeros(len(pieces))
+    for _ in range(ROUNDS):
+        found = _best_configuration(np.where(pieces > 0, price, -np.inf))
+        found = {k: min(n, int(pieces[k])) for k, n in found.items()}
+        own, n = np.array(list(found)), np.array(list(found.values()))
+        times = (pieces[own] / n).min()
+        used[tuple(found.items())] += times
+        covered[own] += n * times
+        price[own] *= np.exp(-ETA * n * times / pieces[own])
+        price /= price.max()
+    # What is covered more often than needed does not count.
+    scale = (pieces * length).sum() / (covered * length).sum()
+    return {found: times * scale for found, times in used.items()}
 
 
 def plan_sequences(pieces: np.ndarray) -> list[tuple[Counter, int]]:
     """Configurations and how many sequences use each, for ``pieces[l]`` pieces of length l."""
     capacity = len(pieces) - 1
-    length = np.arange(capacity + 1)
     left = pieces.astype(np.int64).copy()
-    plan = [(Counter({capacity: 1}), int(left[capacity]))] if left[capacity] else []
+    full = [(Counter({capacity: 1}), int(left[capacity]))] if left[capacity] else []
     left[capacity] = 0
-    weight = length / capacity
-    while (left * length).sum() > LEFT_OVER * capacity:
-        found = _best_configuration(np.where(left > 0, weight, -np.inf))
-        own = np.array(list(found)), np.array(list(found.values()))
-        times = int((left[own[0]] // own[1]).min())
-        if not times:  # a length is needed more often than it is left
-            found = Counter({k: min(n, int(left[k])) for k, n in found.items()})
-            own, times = (np.array(list(found)), np.array(list(found.values()))), 1
-        plan.append((found, times))
-        covered = own[1] * times / left[own[0]]
-        left[own[0]] -= own[1] * times
-        weight[own[0]] *= np.exp(-ETA * covered)
-    return plan + [(found, 1) for found in _best_fit(left)]
+    if not left.any():
+        return full
+    simple, plan = _best_fit(left), []
+    for found, times in sorted(_fractional(left).items(), key=lambda x: -x[1]):
+        times = min(int(times), *(int(left[k]) // n for k, n in found))
+        if times:
+            plan.append((Counter(dict(found)), times))
+            for k, n in found:
+                left[k] -= n * times
+    plan += _best_fit(left)
+    # Rounding can cost more than the program gains.
+    return full + min(plan, simple, key=lambda p: sum(times for _, times in p))
 
 
 def _slots(plan: list[tuple[Counter, int]]) -> pd.DataFrame:

@@ -168,6 +168,15 @@ def test_plan_is_close_to_the_least_number_of_sequences():
     assert sum(t for _, t in plan) <= 1.02 * (pieces * np.arange(1025)).sum() / 1024
 
 
+def test_plan_keeps_room_for_long_pieces():
+    for share in (1, 100):
+        pieces = np.zeros(1025, np.int64)
+        pieces[[681, 341, 342]] = np.array([9000, 6000, 3000]) // share
+        plan = packing.plan_sequences(pieces)
+        assert sum(times for _, times in plan) == 9000 // share
+        assert all(sum(times * lengths[k] for lengths, times in plan) == pieces[k] for k in (681, 341, 342))
+
+
 def test_mixing(spark, none):
     random = np.random.default_rng(5)
     rows = [(i, [None, "a", "b", "c"][min(3, i % 7)], int(random.integers(0, 400))) for i in range(3000)]
