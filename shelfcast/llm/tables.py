@@ -57,3 +57,17 @@ def carry_forward(df: DataFrame, order: list[Column], column: str) -> DataFrame:
     ends = ends.select("part", F.last("end", ignorenulls=True).over(before).alias("carried"))
     joined = filled.join(F.broadcast(ends), "part", "left")
     return joined.withColumn(column, F.coalesce(column, "carried")).select(*df.columns)
+
+
+def numbered(df: DataFrame, order: list[Column], name: str = "place") -> DataFrame:
+    """Number all rows from 0 in a global order, in column ``name``.
+
+    Rows are numbered within ranges of the order; only the sizes of the ranges
+    are added up in one place.
+    """
+    ranged = in_ranges(df, *order)
+    sizes = ranged.groupBy("part").agg(F.count("*").alias("n"))
+    before = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    place = F.row_number().over(Window.partitionBy("part").orderBy(*order)) - 1 + F.col("before")
+    joined = ranged.join(F.broadcast(sizes.select("part", before.alias("before"))), "part")
+    return joined.withColumn(name, place.cast("long")).select(*df.columns, name)
