@@ -25,12 +25,12 @@ from pyspark.sql import functions as F
 
 from shelfcast.session import cut_lineage, ship_package
 
-CODES = 5  # one-bit codes for each vector; each leaves about 0.6 of what remained
+CODES = 6  # one-bit codes for each vector; each leaves about 0.6 of what remained
 PLANES = 7  # bits for each component of an anchor
 CHUNK = 65536  # vectors in a cell, about
 BLOCK = 16384  # anchors in a cell, about
 SEED = 11
-AT_ONCE = 1 << 19  # pairs of an anchor and a vector estimated together
+AT_ONCE = 1 << 16  # pairs of an anchor and a vector estimated together
 SLACK = 1e-4  # of the lengths' product, for rounding in floating point
 
 POSITIVES = 5
@@ -50,17 +50,21 @@ def _bits(signs: np.ndarray) -> np.ndarray:
     return np.packbits(signs, axis=1).view(np.uint64)
 
 
-def _turned(vectors: np.ndarray) -> np.ndarray:
-    """Vectors after the rotation, filled up to whole 64-bit words."""
+def _filled(vectors: np.ndarray) -> np.ndarray:
+    """Vectors as floats, filled up with zeros to whole 64-bit words."""
     size = -(-max(1, vectors.shape[1]) // 64) * 64
-    return np.pad(vectors.astype(float), ((0, 0), (0, size - vectors.shape[1]))) @ rotation(size)
+    return np.pad(vectors.astype(float), ((0, 0), (0, size - vectors.shape[1])))
 
 
 def encode(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One-bit codes (vector, code, word), alignments (vector, code) and the length of what remains."""
-    left, codes, aligned = _turned(vectors), [], []
+    """One-bit codes (vector, code, word), alignments (vector, code) and the length of what remains.
+
+    What remains is turned again before each code, which makes its components alike in size.
+    """
+    left, codes, aligned = _filled(vectors), [], []
     unit = 1 / np.sqrt(left.shape[1])
     for _ in range(CODES):
+        left = left @ rotation(left.shape[1])
         positive = left > 0
         along = np.abs(left).sum(axis=1) * unit
         left = left - along[:, None] * np.where(positive, unit, -unit)
@@ -70,33 +74,37 @@ def encode(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 class Anchors:
-    """Anchors as bit planes: a component is about ``low + step * sum(2**b * plane_b)``."""
+    """Anchors, turned for each code, as bit planes: a component is about ``low + step * sum(2**b * plane_b)``."""
 
     def __init__(self, vectors: np.ndarray):
-        turned = _turned(vectors)
-        self.size = turned.shape[1]
-        self.low = turned.min(axis=1)
-        self.step = np.maximum((turned.max(axis=1) - self.low) / (2**PLANES - 1), 1e-9)
-        level = np.rint((turned - self.low[:, None]) / self.step[:, None]).astype(np.int64)
-        self.planes = [_bits((level >> b & 1).astype(bool)) for b in range(PLANES)]
-        near = self.low[:, None] + self.step[:, None] * level
-        self.sum, self.norm = near.sum(axis=1), np.linalg.norm(near, axis=1)
-        self.error = np.linalg.norm(turned - near, axis=1)
+        turned = _filled(vectors)
+        self.norm = np.linalg.norm(turned, axis=1)
+        self.codes = []
+        for _ in range(CODES):
+            turned = turned @ rotation(turned.shape[1])
+            low = turned.min(axis=1)
+            step = np.maximum((turned.max(axis=1) - low) / (2**PLANES - 1), 1e-9)
+            level = np.rint((turned - low[:, None]) / step[:, None]).astype(np.int64)
+            near = low[:, None] + step[:, None] * level
+            planes = [_bits((level >> b & 1).astype(bool)) for b in reversed(range(PLANES))]
+            self.codes.append((planes, low, step, near.sum(axis=1), np.linalg.norm(turned - near, axis=1)))
 
     def intervals(self, at: slice, codes: np.ndarray, aligned: np.ndarray, rest: np.ndarray, norm: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Lowest and highest score that each vector can have with each anchor of ``at``."""
-        estimate = np.zeros((len(self.low[at]), len(rest)))
-        for i in range(codes.shape[1]):
-            code = codes[:, i]
-            ones = np.bitwise_count(code).sum(axis=1, dtype=np.int64)
-            total = np.zeros(estimate.shape, np.int32)
-            for b, plane in enumerate(self.planes):
-                for word in range(code.shape[1]):
-                    total += np.bitwise_count(plane[at, None, word] & code[None, :, word]).astype(np.int32) << b
+        width = self.norm[at, None] * (rest + SLACK * norm)
+        estimate = np.zeros(width.shape)
+        for i, (planes, low, step, total, error) in enumerate(self.codes):
+            words = np.ascontiguousarray(codes[:, i].T)
+            inside = np.zeros(width.shape, np.uint32)  # levels added up over positive signs
+            for plane in planes:
+                inside <<= 1
+                for word, bits in enumerate(words):
+                    inside += np.bitwise_count(plane[at, word, None] & bits)
+            ones = np.bitwise_count(words).sum(axis=0, dtype=np.int64)
             # The sum over positive signs less the sum over negative ones.
-            along = 2 * (self.low[at, None] * ones + self.step[at, None] * total) - self.sum[at, None]
-            estimate += aligned[:, i] * along / np.sqrt(self.size)
-        width = self.norm[at, None] * (rest + SLACK * norm) + self.error[at, None] * norm
+            along = 2 * (low[at, None] * ones + step[at, None] * inside) - total[at, None]
+            estimate += aligned[:, i] * along / np.sqrt(64 * len(words))
+            width += error[at, None] * aligned[:, i]
         return estimate - width, estimate + width
 
 

@@ -14,6 +14,7 @@ from shelfcast.llm import (
     packing,
     quality,
     repeated_passages,
+    shingle_join,
     simhash,
     url_rules,
 )
@@ -92,3 +93,8 @@ def score_likeness_to_good(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every licence notice in every document, with its place."""
     return licenses.scan(read_table(spark, data_dir, "documents"))
+
+
+def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of documents with mostly the same word shingles that each document belongs to."""
+    return shingle_join.similar_documents(read_table(spark, data_dir, "documents"))
