@@ -6,7 +6,11 @@ step ``s`` it predicts the increase from ``t`` to ``t + s`` (Friedman,
 "Greedy Function Approximation", 2001). The categorical variant adds the
 store's and the item's mean daily capped demand over the days strictly before
 ``t`` (target statistics from earlier dates only, as in Prokhorenkova et al.,
-"CatBoost", 2018).
+"CatBoost", 2018). Trees tell at most ``maxBins`` values of a feature apart, so
+each mean is replaced by its quantile bin before examples are merged.
+
+Steps beyond ``CHUNK`` days are forecast in rounds: the forecast of one round
+gives the daily increases that the next one starts from.
 
 Several forecast start dates share one pass over the data: an example is
 usable for a start date when its target day ``t + s`` lies before it, so
@@ -24,22 +28,32 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import lit_date
+from shelfcast.models.series import CHUNK
+from shelfcast.session import cut_lineage
 
 SERIES = ["stor_cd", "item_cd"]
 GBT_PARAMS = {"maxDepth": 5, "stepSize": 0.1, "maxBins": 32, "seed": 7}
 TREES = 20
-STAT_DECIMALS = 2  # demand statistics are kept to 0.01 units a day, so that equal examples merge
 FIT_THREADS = 4
+STATS = ("store_mean", "item_mean")
+
 
+def _bin_edges(framed: DataFrame, before: _dt.date) -> dict[str, list[float]]:
+    """Quantiles of each demand statistic over the days before ``before``, from a sketch."""
+    shares = F.array(*[F.lit(k / GBT_PARAMS["maxBins"]) for k in range(1, GBT_PARAMS["maxBins"])])
+    seen = framed.where(F.col("dt") < lit_date(before))
+    found = seen.agg(*[F.percentile_approx(f"{s}_before", shares).alias(s) for s in STATS]).first()
+    return {s: sorted(set(found[s] or [])) for s in STATS}
 
-def _stat(col):
-    """A demand statistic as a feature: 0 before any history, rounded to ``STAT_DECIMALS``."""
-    return F.round(F.coalesce(col, F.lit(0.0)), STAT_DECIMALS)
+
+def _binned(stat: Column, edges: list[float]) -> Column:
+    """The bin of a demand statistic, from 0 (also before any history)."""
+    return sum((F.when(stat > edge, 1.0).otherwise(0.0) for edge in edges), F.lit(0.0))
 
 
 def _stat_columns(training: DataFrame, key: str, prefix: str) -> DataFrame:
@@ -74,7 +88,7 @@ def _framed(training: DataFrame, lags: int, horizon: int, target: str, categoric
 
 
 def feature_names(lags: int, categorical: bool) -> list[str]:
-    return [f"inc_{k}" for k in range(lags)] + ["step"] + (["store_mean", "item_mean"] if categorical else [])
+    return [f"inc_{k}" for k in range(lags)] + ["step"] + (list(STATS) if categorical else [])
 
 
 def _complete(lags: int):
@@ -84,7 +98,7 @@ def _complete(lags: int):
     return cond
 
 
-def _merged_by_cutoff(framed: DataFrame, starts: list[_dt.date], lags: int, categorical: bool) -> DataFrame:
+def _merged_by_cutoff(framed: DataFrame, starts: list[_dt.date], lags: int, edges: dict[str, list[float]]) -> DataFrame:
     """Examples merged per feature vector and first usable start index ``k``."""
     steps = F.posexplode(F.col("ahead")).alias("pos", "future")
     ex = framed.where(_complete(lags)).select("*", steps).where(F.col("future").isNotNull())
@@ -96,12 +110,11 @@ def _merged_by_cutoff(framed: DataFrame, starts: list[_dt.date], lags: int, cate
     ex = ex.select(
         *[F.col(f"inc_{j}") for j in range(lags)],
         (F.col("pos") + 1).cast("double").alias("step"),
-        *([_stat(F.col("store_mean_before")).alias("store_mean"),
-           _stat(F.col("item_mean_before")).alias("item_mean")] if categorical else []),
+        *[_binned(F.col(f"{s}_before"), e).alias(s) for s, e in edges.items()],
         (F.col("future") - F.col("y")).alias("label"),
         k.alias("k"),
     ).where(F.col("k").isNotNull())
-    feats = feature_names(lags, categorical)
+    feats = feature_names(lags, bool(edges))
     return ex.groupBy(*feats, "k").agg(F.sum("label").alias("label_sum"), F.count(F.lit(1)).alias("n"))
 
 
@@ -135,8 +148,10 @@ def pooled_gbt(training: DataFrame, starts: list[_dt.date] | _dt.date, horizon:
     """
     starts = sorted([starts] if isinstance(starts, _dt.date) else starts)
     feats = feature_names(lags, categorical)
-    framed = _framed(training, lags, horizon, target, categorical)
-    merged = _merged_by_cutoff(framed, starts, lags, categorical).persist(StorageLevel.MEMORY_AND_DISK)
+    chunk = min(horizon, CHUNK)
+    framed = _framed(training, lags, chunk, target, categorical)
+    edges = _bin_edges(framed, starts[0]) if categorical else {}
+    merged = _merged_by_cutoff(framed, starts, lags, edges).persist(StorageLevel.MEMORY_AND_DISK)
 
     def train_for(i: int) -> DataFrame:
         upto = merged.where(F.col("k") <= i).groupBy(*feats).agg(
@@ -152,29 +167,39 @@ def pooled_gbt(training: DataFrame, starts: list[_dt.date] | _dt.date, horizon:
 
     assembler = VectorAssembler(inputCols=feats, outputCol="features")
     outputs = []
-    for start, model in zip(starts, models):
+    for start, model in zip(starts, models, strict=True):
         last_day = lit_date(start - _dt.timedelta(days=1))
         eligible = (F.datediff(last_day, F.col("first_dt")) + 1) >= min_days
         last = framed.where((F.col("dt") == last_day) & _complete(lags) & eligible)
-        queries = last.select(
-            *SERIES, "y", *[f"inc_{j}" for j in range(lags)],
-            F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step_i"),
-            *([_stat(F.col("store_mean_upto")).alias("store_mean"),
-               _stat(F.col("item_mean_upto")).alias("item_mean")] if categorical else []),
-        ).withColumn("step", F.col("step_i").cast("double"))
-        scored = model.transform(assembler.transform(queries)).withColumnRenamed("prediction", "increase")
-        outputs.append(scored.select(*SERIES, "y", "step_i", "increase").withColumn("start_date", lit_date(start)))
-    scored_all = outputs[0]
+        last = last.select(*SERIES, "y", *[f"inc_{j}" for j in range(lags)], *[_binned(F.col(f"{s}_upto"), e).alias(s) for s, e in edges.items()])
+        for done in range(0, horizon, chunk):
+            ahead = _one_round(last, model, assembler, chunk)
+            outputs.append(ahead.select(lit_date(start).alias("start_date"), *SERIES, F.posexplode("path").alias("at", "pred"), F.col("path"), "y")
+                           .where(F.col("at") < horizon - done)
+                           .select("start_date", *SERIES, (F.col("at") + done + 1).alias("step"), "pred",
+                                   F.when(F.col("at") == 0, F.col("y")).otherwise(F.get("path", F.col("at") - 1)).alias("prev")))
+            if done + chunk < horizon:
+                last = cut_lineage(_after_round(ahead, lags))
+    rows = outputs[0]
     for o in outputs[1:]:
-        scored_all = scored_all.unionByName(o)
-    w = Window.partitionBy("start_date", *SERIES).orderBy("step_i")
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    smoothed = scored_all.withColumn("increase", F.greatest(F.max("increase").over(running), F.lit(0.0)))
-    with_pred = smoothed.withColumn("pred", F.col("y") + F.col("increase"))
-    return with_pred.select(
-        "start_date", *SERIES,
-        F.col("step_i").cast("int").alias("step"),
-        F.date_add(F.col("start_date"), F.col("step_i") - 1).alias("dt"),
-        "pred",
-        F.coalesce(F.lag("pred").over(w), F.col("y")).alias("prev"),
+        rows = rows.unionByName(o)
+    return rows.select("start_date", *SERIES, "step", F.date_add(F.col("start_date"), F.col("step") - 1).alias("dt"), "pred", "prev")
+
+
+def _one_round(last: DataFrame, model: GBTRegressionModel, assembler: VectorAssembler, days: int) -> DataFrame:
+    """Add ``path``, the forecast totals of the next ``days`` days, which never fall, to one row a series."""
+    queries = last.select(F.struct(*last.columns).alias("last"), *last.columns, F.explode(F.sequence(F.lit(1), F.lit(days))).alias("step"))
+    queries = queries.withColumn("step", F.col("step").cast("double"))
+    scored = model.transform(assembler.transform(queries))
+    ahead = scored.groupBy(*SERIES).agg(
+        F.any_value("last").alias("last"), F.sort_array(F.collect_list(F.struct("step", "prediction"))).alias("ahead"),
     )
+    highest = F.transform(F.col("ahead"), lambda x, i: F.greatest(F.lit(0.0), F.array_max(F.slice(F.col("ahead.prediction"), F.lit(1), i + 1))))
+    return ahead.select("last.*", F.transform(highest, lambda x: F.col("last.y") + x).alias("path"))
+
+
+def _after_round(ahead: DataFrame, lags: int) -> DataFrame:
+    """The series as they stand after a round: the last total and the last daily increases come from the forecast."""
+    path = F.concat(F.array("y"), "path")
+    moved = {f"inc_{j}": F.element_at(path, -1 - j) - F.element_at(path, -2 - j) for j in range(lags)}
+    return ahead.withColumns(moved | {"y": F.element_at("path", -1)}).drop("path")

@@ -1,8 +1,10 @@
 """Per-series models on a cumulative daily series.
 
-Each function takes one series' training values ``y`` (consecutive days,
+:func:`forecast` takes one series' training values ``y`` (consecutive days,
 oldest first) and returns the cumulative forecast for the next ``horizon``
-days. They run inside Spark tasks, one call per series, on arrays of a few
+days. A model is fitted once for ``CHUNK`` days ahead and gives a function from
+the last values to the next ones; longer horizons take the forecast of one
+chunk as input for the next. They run inside Spark tasks, one call per series, on arrays of a few
 hundred values; Spark partitions and schedules the series.
 
 * ``nlinear``: subtract the window's last value, map the 7 inputs linearly
@@ -13,7 +15,7 @@ hundred values; Spark partitions and schedules the series.
 * ``nhits``: multi-rate: the 14-day window is max-pooled at several rates;
   each level predicts a few knots of the residual left by the coarser levels,
   interpolated back to days (Challu et al., "N-HiTS", 2023), fitted by ridge.
-* ``drift``: the average daily increase over the training days, extended.
+* ``drift`` (needs no fit): the average daily increase over the training days, extended.
 
 The first three also take ``channels``, one row per training day and one
 column per channel (such as the week or the holiday), and read their last
@@ -22,9 +24,12 @@ column per channel (such as the week or the holiday), and read their last
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+CHUNK = 14  # days that a model forecasts at once
 RIDGE = 0.1  # ridge penalty of the linear maps (the intercept is not penalized)
 CHANNEL_RANGE = 0.05  # small, so that the ridge penalty holds back channels that explain little
 DLINEAR_KERNEL = 3  # moving-average width of the DLinear trend
@@ -75,32 +80,14 @@ def _beside(features: np.ndarray, channels: np.ndarray | None) -> np.ndarray:
     return features if channels is None else np.hstack([features, channels])
 
 
-def nlinear_fit(y: np.ndarray, lags: int, horizon: int, seen: np.ndarray | None = None) -> np.ndarray:
-    x, t = windows(y, lags, horizon)
-    last = x[:, -1:]
-    return ridge(_beside(x - last, seen), t - last)
-
-
-def nlinear_apply(weights: np.ndarray, window: np.ndarray, now: np.ndarray | None = None) -> np.ndarray:
-    last = window[-1]
-    return _apply(weights, _beside((window - last)[None, :], now))[0] + last
+Predict = Callable[[np.ndarray], np.ndarray]  # the next values from the last ones
 
 
-def nlinear(y: np.ndarray, lags: int, horizon: int, channels: np.ndarray | None = None) -> np.ndarray:
+def nlinear(y: np.ndarray, lags: int, horizon: int, channels: np.ndarray | None = None) -> Predict:
+    x, t = windows(y, lags, horizon)
     seen, now = channel_windows(channels, lags, horizon)
-    return nlinear_apply(nlinear_fit(y, lags, horizon, seen), y[-lags:], now)
-
-
-def recursive(y: np.ndarray, lags: int, chunk: int, horizon: int) -> np.ndarray:
-    """Horizons beyond one chunk: feed each chunk's forecast back as input for the next."""
-    weights = nlinear_fit(y, lags, chunk)
-    history = list(map(float, y))
-    out: list[float] = []
-    while len(out) < horizon:
-        step = nlinear_apply(weights, np.asarray(history[-lags:]))
-        out.extend(step.tolist())
-        history.extend(step.tolist())
-    return np.asarray(out[:horizon])
+    weights = ridge(_beside(x - x[:, -1:], seen), t - x[:, -1:])
+    return lambda window: _apply(weights, _beside((window - window[-1])[None, :], now))[0] + window[-1]
 
 
 def _trend(x: np.ndarray, kernel: int) -> np.ndarray:
@@ -109,14 +96,16 @@ def _trend(x: np.ndarray, kernel: int) -> np.ndarray:
     return sliding_window_view(padded, kernel, axis=1).mean(axis=2)
 
 
-def dlinear(y: np.ndarray, lags: int, horizon: int, channels: np.ndarray | None = None) -> np.ndarray:
+def dlinear(y: np.ndarray, lags: int, horizon: int, channels: np.ndarray | None = None) -> Predict:
     x, t = windows(y, lags, horizon)
     seen, now = channel_windows(channels, lags, horizon)
-    trend = _trend(x, DLINEAR_KERNEL)
-    weights = ridge(_beside(np.hstack([trend, x - trend]), seen), t)
-    w = y[-lags:][None, :]
-    wt = _trend(w, DLINEAR_KERNEL)
-    return _apply(weights, _beside(np.hstack([wt, w - wt]), now))[0]
+
+    def parts(x: np.ndarray) -> np.ndarray:
+        trend = _trend(x, DLINEAR_KERNEL)
+        return np.hstack([trend, x - trend])
+
+    weights = ridge(_beside(parts(x), seen), t)
+    return lambda window: _apply(weights, _beside(parts(window[None, :]), now))[0]
 
 
 def _pool(x: np.ndarray, width: int) -> np.ndarray:
@@ -138,21 +127,23 @@ def _interpolate(values: np.ndarray, horizon: int) -> np.ndarray:
     return np.stack([np.interp(grid, xs, row) for row in values])
 
 
-def nhits(y: np.ndarray, lags: int, horizon: int, channels: np.ndarray | None = None) -> np.ndarray:
+def nhits(y: np.ndarray, lags: int, horizon: int, channels: np.ndarray | None = None) -> Predict:
     x, t = windows(y, lags, horizon)
     seen, now = channel_windows(channels, lags, horizon)
-    last = x[:, -1:]
-    xn, residual = x - last, t - last
-    w = y[-lags:][None, :]
-    wn = w - w[:, -1:]
-    total = np.zeros(horizon)
-    for pool, knots in zip(NHITS_POOLS, NHITS_KNOTS):
+    inputs, residual, levels = x - x[:, -1:], t - x[:, -1:], []
+    for pool, knots in zip(NHITS_POOLS, NHITS_KNOTS, strict=True):
         idx = np.round(_knot_index(horizon, knots)).astype(int)
-        inputs = _beside(_pool(xn, pool), seen)
-        weights = ridge(inputs, residual[:, idx])
-        residual = residual - _interpolate(_apply(weights, inputs), horizon)
-        total += _interpolate(_apply(weights, _beside(_pool(wn, pool), now)), horizon)[0]
-    return total + float(w[0, -1])
+        pooled = _beside(_pool(inputs, pool), seen)
+        weights = ridge(pooled, residual[:, idx])
+        residual = residual - _interpolate(_apply(weights, pooled), horizon)
+        levels.append((pool, weights))
+
+    def predict(window: np.ndarray) -> np.ndarray:
+        own = (window - window[-1])[None, :]
+        found = [_interpolate(_apply(weights, _beside(_pool(own, pool), now)), horizon)[0] for pool, weights in levels]
+        return np.sum(found, axis=0) + window[-1]
+
+    return predict
 
 
 MODELS = {
@@ -160,3 +151,19 @@ MODELS = {
     "dlinear": (dlinear, None),
     "nhits": (nhits, 14),  # the multi-rate model reads 14 days whatever the input setting
 }
+
+
+def needed_days(model: str, lags: int, horizon: int) -> int:
+    """Training days that a model needs for one example."""
+    return (MODELS[model][1] or lags) + min(horizon, CHUNK)
+
+
+def forecast(model: str, y: np.ndarray, lags: int, horizon: int, channels: np.ndarray | None = None) -> np.ndarray:
+    """Fit a model and forecast ``horizon`` days, chunk by chunk."""
+    fit, fixed_lags = MODELS[model]
+    lags = fixed_lags or lags
+    predict = fit(y, lags, min(horizon, CHUNK), channels)
+    known = np.asarray(y[-lags:], dtype=float)
+    while len(known) < lags + horizon:
+        known = np.concatenate([known, predict(known[-lags:])])
+    return known[lags : lags + horizon]

@@ -10,9 +10,13 @@ one row per day, so a group never exceeds the days in the training span.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
+import sys
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +26,7 @@ from shelfcast.models import series as series_models
 from shelfcast.models.pooled import pooled_gbt
 from shelfcast.session import ship_package
 
+LOG = logging.getLogger(__name__)
 SERIES = ["stor_cd", "item_cd"]
 FIT_SCHEMA = "stor_cd string, item_cd string, model string, step int, pred double, prev double, status string"
 OUTPUT_COLUMNS = ["dt", "stor_cd", "item_cd", "pred", "fillna_pred", "zero_pred", "round_pred", "status"]
@@ -77,12 +82,9 @@ def with_model_units(rows: DataFrame) -> DataFrame:
 
 def fit_one(y: np.ndarray, model: str, lags: int, horizon: int, min_days: int,
             channels: np.ndarray | None = None) -> tuple[np.ndarray, str]:
-    fn, fixed_lags = series_models.MODELS[model]
-    use_lags = fixed_lags or lags
-    need = max(min_days, use_lags + horizon)
-    if len(y) >= need:
+    if len(y) >= max(min_days, series_models.needed_days(model, lags, horizon)):
         try:
-            pred = fn(y, use_lags, horizon, channels)
+            pred = series_models.forecast(model, y, lags, horizon, channels)
             if np.all(np.isfinite(pred)):
                 return pred, "fit"
         except (np.linalg.LinAlgError, ValueError, FloatingPointError):
@@ -90,6 +92,14 @@ def fit_one(y: np.ndarray, model: str, lags: int, horizon: int, min_days: int,
     return series_models.drift(y, horizon), "fallback"
 
 
+def _fitted_rows(pdf: pd.DataFrame, model: str, last: float, pred: np.ndarray, status: str) -> pd.DataFrame:
+    """One series' forecast as rows of ``FIT_SCHEMA``."""
+    return pd.DataFrame({
+        "stor_cd": pdf["stor_cd"].iloc[0], "item_cd": pdf["item_cd"].iloc[0], "model": model,
+        "step": np.arange(1, len(pred) + 1, dtype=np.int32), "pred": pred, "prev": np.concatenate([[last], pred[:-1]]), "status": status,
+    })
+
+
 def per_series_fits(training: DataFrame, models: list[str], lags: int, horizon: int, min_days: int,
                     target: str = "go_qty_cs_over") -> DataFrame:
     """Fit every model in ``models`` on each series; rows ``FIT_SCHEMA`` (step 1..horizon).
@@ -113,21 +123,46 @@ def per_series_fits(training: DataFrame, models: list[str], lags: int, horizon:
                 channels = np.stack(pdf["target"])[:, 1:]
         else:
             y = pdf["target"].to_numpy(dtype=float)
-        frames = []
-        for name in names:
-            pred, status = fit_one(y, name, lags, horizon, min_days, channels)
-            prev = np.concatenate([[y[-1]], pred[:-1]])
-            frames.append(pd.DataFrame({
-                "stor_cd": pdf["stor_cd"].iloc[0], "item_cd": pdf["item_cd"].iloc[0], "model": name,
-                "step": np.arange(1, horizon + 1, dtype=np.int32), "pred": pred, "prev": prev, "status": status,
-            }))
-        return pd.concat(frames, ignore_index=True)
+        return pd.concat([_fitted_rows(pdf, m, y[-1], *fit_one(y, m, lags, horizon, min_days, channels)) for m in names], ignore_index=True)
 
     ship_package(training.sparkSession)
     values = F.col("channels") if wide else F.col(target).cast("double")
     return training.select(*SERIES, "dt", values.alias("target")).groupBy(*SERIES).applyInPandas(fit, FIT_SCHEMA)
 
 
+OwnModel = Callable[[pd.DataFrame, list[_dt.date]], np.ndarray]
+
+
+def own_model_fits(training: DataFrame, model: OwnModel, start: _dt.date, horizon: int, target: str = "go_qty_cs_over") -> DataFrame:
+    """Fit the caller's own model on each series; rows ``FIT_SCHEMA``.
+
+    ``model(history, days)`` gets a series' training days (``dt``, ``target``;
+    oldest first) and the days to forecast, and returns the cumulative target
+    on each of them. Where it raises an error or returns anything else than one
+    finite number a day, the series gets the drift forecast and status
+    'fallback'. The model's module need not be installed on the workers.
+    """
+    days = [start + _dt.timedelta(days=k) for k in range(horizon)]
+    module = sys.modules.get(getattr(model, "__module__", ""))
+    if module is not None and module.__name__.split(".")[0] not in (__package__.split(".")[0], "__main__"):
+        cloudpickle.register_pickle_by_value(module)
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("dt", ignore_index=True)
+        y = pdf["target"].to_numpy(dtype=float)
+        try:
+            pred, status = np.asarray(model(pdf[["dt", "target"]].copy(), days), dtype=float), "fit"
+            if pred.shape != (horizon,) or not np.isfinite(pred).all():
+                raise ValueError("a model returns one finite number for each day")
+        except Exception:  # whatever a model raises concerns its series alone
+            LOG.info("no fit for %s %s", *pdf.loc[0, SERIES], exc_info=True)
+            pred, status = series_models.drift(y, horizon), "fallback"
+        return _fitted_rows(pdf, getattr(model, "__name__", "own"), y[-1], pred, status)
+
+    ship_package(training.sparkSession)
+    return training.select(*SERIES, "dt", F.col(target).cast("double").alias("target")).groupBy(*SERIES).applyInPandas(fit, FIT_SCHEMA)
+
+
 def forecast(training: DataFrame, model: str, start: _dt.date, horizon: int, lags: int, min_days: int) -> DataFrame:
     """One model's forecast for every series: ``OUTPUT_COLUMNS``."""
     name = canonical_model(model)
@@ -139,35 +174,6 @@ def forecast(training: DataFrame, model: str, start: _dt.date, horizon: int, lag
     return with_model_units(rows).select(*OUTPUT_COLUMNS)
 
 
-def recursive_forecast(training: DataFrame, start: _dt.date, horizon: int, lags: int, chunk: int,
-                       min_days: int, target: str = "go_qty_cs_over") -> DataFrame:
-    """The NLinear map applied chunk by chunk until ``horizon`` days are covered."""
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("dt")
-        y = pdf["target"].to_numpy(dtype=float)
-        status = "fallback"
-        pred = series_models.drift(y, horizon)
-        if len(y) >= max(min_days, lags + chunk):
-            try:
-                fitted = series_models.recursive(y, lags, chunk, horizon)
-                if np.all(np.isfinite(fitted)):
-                    pred, status = fitted, "fit"
-            except (np.linalg.LinAlgError, ValueError):
-                pass
-        prev = np.concatenate([[y[-1]], pred[:-1]])
-        return pd.DataFrame({
-            "stor_cd": pdf["stor_cd"].iloc[0], "item_cd": pdf["item_cd"].iloc[0], "model": "nlinear",
-            "step": np.arange(1, horizon + 1, dtype=np.int32), "pred": pred, "prev": prev, "status": status,
-        })
-
-    ship_package(training.sparkSession)
-    rows = training.select(*SERIES, "dt", F.col(target).cast("double").alias("target"))
-    fits = rows.groupBy(*SERIES).applyInPandas(fit, FIT_SCHEMA)
-    out = with_units(fits.withColumn("dt", F.date_add(lit_date(start), F.col("step") - 1)))
-    return out.select(*OUTPUT_COLUMNS)
-
-
 def tree_forecast(training: DataFrame, starts: list[_dt.date] | _dt.date, horizon: int, lags: int,
                   min_days: int, categorical: bool = False) -> DataFrame:
     """Pooled tree forecasts per start date; series under ``min_days`` training days get the drift forecast.

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as _dt
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from shelfcast.sources.tables import Tables
 
 RECURSIVE_HORIZON = 30
 TREE_MODELS = ("gbt", "gbt_categorical")
+PLANNED_MODELS = ("nlinear", "dlinear", "nhits", "gbt", "gbt_categorical")
 LATE_START = _dt.date(2024, 7, 5)  # a requested start some days after the data end
 
 
@@ -97,10 +100,7 @@ def forecast_gbt_categorical(spark: SparkSession, data_dir: str, run: WeeklyRun
 def forecast_recursive(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN,
                        horizon: int = RECURSIVE_HORIZON) -> DataFrame:
     """NLinear horizons beyond fourteen days, each chunk fed back as input for the next."""
-    training = training_days(spark, data_dir, run)
-    out = fc.recursive_forecast(training, run.forecast_start, horizon, run.input_size, run.horizon,
-                                run.min_fit_days)
-    return out.select("dt", "stor_cd", "item_cd", "pred", "round_pred")
+    return model_forecast(spark, data_dir, "nlinear", run.with_(horizon=horizon)).select("dt", "stor_cd", "item_cd", "pred", "round_pred")
 
 
 def forecast_models(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN,
@@ -108,6 +108,8 @@ def forecast_models(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT
     """Several models over all series in one job, each model's rows kept apart."""
     names = list(dict.fromkeys(fc.canonical_model(m) for m in models))
     training = training_days(spark, data_dir, run)
+    if any(m in TREE_MODELS for m in names):
+        training = cut_lineage(training)
     parts = []
     per_series = [m for m in names if m not in ("drift", *TREE_MODELS)]
     if per_series:
@@ -116,7 +118,7 @@ def forecast_models(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT
         parts.append(fc.with_model_units(fits).select("model", "dt", "stor_cd", "item_cd", "pred", "round_pred"))
     for m in names:
         if m in ("drift", *TREE_MODELS):
-            one = model_forecast(spark, data_dir, m, run).withColumn("model", F.lit(m))
+            one = model_forecast(spark, data_dir, m, run, training).withColumn("model", F.lit(m))
             parts.append(one.select("model", "dt", "stor_cd", "item_cd", "pred", "round_pred"))
     out = parts[0]
     for p in parts[1:]:
@@ -162,19 +164,54 @@ def resolve_horizon(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT
     )
 
 
+def requested_run(spark: SparkSession, data_dir: str, run: WeeklyRun, start: _dt.date, days: int) -> WeeklyRun:
+    """The run that covers a request: if the data end before ``start``, it begins on the day after them."""
+    found = resolve_horizon(spark, data_dir, run, [(start, days)]).first()
+    return run if found["start"] is None else run.with_(forecast_start=found["start"], horizon=found["days"])
+
+
 def forecast_requested(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN, start: _dt.date = LATE_START,
                        days: int = 14, model: str = "nlinear") -> DataFrame:
     """Forecast ``days`` days from ``start`` with any model.
 
-    If the data end before ``start``, the forecast begins on the day after
-    them and covers the days between as well (see :func:`resolve_horizon`). All
-    models forecast the whole length at once; a series too short to learn it
-    gets the drift forecast.
+    If the data end before ``start``, the forecast covers the days between as
+    well (see :func:`resolve_horizon`). A series too short to learn from gets
+    the drift forecast.
     """
-    found = resolve_horizon(spark, data_dir, run, [(start, days)]).first()
-    if found["start"] is not None:
-        run = run.with_(forecast_start=found["start"], horizon=found["days"])
-    return model_forecast(spark, data_dir, model, run)
+    return model_forecast(spark, data_dir, model, requested_run(spark, data_dir, run, start, days))
+
+
+def plan_requested_start(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN, start: _dt.date = LATE_START,
+                         days: int = 14, models: tuple[str, ...] = PLANNED_MODELS) -> DataFrame:
+    """Delivery plans of several models for a requested start that the data may not reach.
+
+    All models' daily forecasts are written under the requested start (with the
+    days between the data's end and it), and the plans are made from what was
+    written. Masks are those in force when the forecast begins.
+    """
+    covering = requested_run(spark, data_dir, run, start, days)
+    root = output_path(spark, data_dir, "requested_forecasts")
+    write_run(forecast_models(spark, data_dir, covering, models), root, start)
+    daily = read_run(spark, root, start).withColumn("run_date", lit_date(covering.forecast_start))
+    masked = mask_on_day(daily, schedule_intervals(Tables(spark, data_dir).schedule), dt_col="run_date")
+    return cycle_ops.cycle_max(masked, ["model", "stor_cd", "item_cd"]).select("model", "dt", "stor_cd", "item_cd", "pred", "n_days")
+
+
+def weekday_average(history: pd.DataFrame, days: list[_dt.date], weeks: int = 8) -> np.ndarray:
+    """An example of a model of one's own: each day repeats the average increase of its last eight weekdays."""
+    if len(history) <= 7 * weeks:
+        raise ValueError("too few days")
+    increase, weekday = history["target"].diff(), pd.to_datetime(history["dt"]).dt.weekday
+    usual = [increase[weekday == k].tail(weeks).mean() for k in range(7)]
+    return history["target"].iloc[-1] + np.cumsum([usual[d.weekday()] for d in days])
+
+
+def forecast_own_model(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN,
+                       model: fc.OwnModel = weekday_average) -> DataFrame:
+    """Forecast every series with the caller's own model (see :func:`shelfcast.operators.forecast.own_model_fits`)."""
+    fits = fc.own_model_fits(training_days(spark, data_dir, run), model, run.forecast_start, run.horizon)
+    fits = fits.withColumn("dt", F.date_add(lit_date(run.forecast_start), F.col("step") - 1))
+    return fc.with_model_units(fits).select("dt", "stor_cd", "item_cd", "pred", "round_pred", "status")
 
 
 def _write_plan(spark: SparkSession, data_dir: str, forecast: DataFrame, run: WeeklyRun, name: str) -> DataFrame:

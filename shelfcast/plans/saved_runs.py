@@ -17,6 +17,7 @@ from shelfcast.operators import scores as score_ops
 from shelfcast.operators.calendar import join_calendar as join_calendar_op
 from shelfcast.operators.ingest import norm_code
 from shelfcast.operators.panel import demand_runs
+from shelfcast.operators.replay import replay
 from shelfcast.operators.schedule import attach_schedule as attach_schedule_op
 from shelfcast.operators.schedule import mask_on_day, schedule_intervals, store_schedule
 from shelfcast.plans.common import daily_demand
@@ -165,6 +166,20 @@ def plan_rejects(spark: SparkSession, data_dir: str, run_date: _dt.date = PLAN_R
     return judged.where("reason IS NOT NULL").select("stor_cd", "deliverdow", "reason", "n_series")
 
 
+def stock_replay(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN, model: str = DEFAULT_MODEL) -> DataFrame:
+    """What would have happened if stores had lived on the saved delivery plans: units sold, lost and left.
+
+    Each run delivers for a week, until the next one takes over; if several
+    deliver to a series on one day, the latest run counts.
+    """
+    planned = cycle_max(spark, data_dir, run).where((F.col("model") == model) & (F.col("dt") <= lit_date(run.as_of)))
+    planned = planned.where(F.col("dt").between(F.col("run_date"), F.date_add("run_date", 6)))
+    units = F.coalesce(F.col("pred"), F.lit(0.0))
+    deliveries = planned.groupBy(*SERIES, "dt").agg(F.max_by(units, "run_date").alias("qty"))
+    sales = daily_demand(spark, data_dir, run).where(F.col("dt") <= lit_date(run.as_of))
+    return replay(deliveries, sales.withColumnRenamed("go_qty", "qty"))
+
+
 def production_plan(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN,
                     run_date: _dt.date = PLAN_RUN) -> DataFrame:
     """Units of each item that all stores' plans need per delivery day; written under the run date."""
@@ -193,7 +208,7 @@ def forecast_accuracy_trend(spark: SparkSession, data_dir: str, run: WeeklyRun =
 
 
 def verify_rows(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN, run_date: _dt.date = VERIFY_RUN,
-                model: str = DEFAULT_MODEL, reducer: str = "sum") -> DataFrame:
+                model: str = DEFAULT_MODEL) -> DataFrame:
     """Cycle rows of a past run scored against actual sales.
 
     Returns ``dt, stor_cd, item_cd, actual, pred, gap, pred_max,

@@ -4,8 +4,13 @@ Each stage writes its own output (see the stage jobs) and is then recorded
 in ``<output>/batch_log/run_date=<date>/stage=<stage>`` with its status and
 the rows it wrote. A failed stage is recorded as ``error`` and the later
 stages still run on whatever outputs exist. A run stopped halfway resumes at
-the first stage not done; a rerun of a finished date does all stages again
-and replaces their outputs.
+the first stage not done; a rerun of a finished date first marks all its
+stages as waiting, then does them again and replaces their outputs.
+
+:func:`weekly_batch_run` plans and verifies the saved forecast runs.
+:func:`weekly_batch_backfill` catches up on missed run dates: it knows only
+movements from before the run date, plans from the forecast that it has just
+written, and verifies the one it wrote a week before.
 """
 
 from __future__ import annotations
@@ -18,11 +23,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULT_RUN, WeeklyRun
-from shelfcast.plans.forecast import forecast_weekly
+from shelfcast.functions.dates import lit_date
+from shelfcast.operators.cycles import cycle_max, cycle_sum
+from shelfcast.operators.features import training_range
+from shelfcast.operators.schedule import mask_on_day, schedule_intervals
+from shelfcast.operators.scores import with_gap
+from shelfcast.plans.common import daily_demand, weekly_panel
+from shelfcast.plans.forecast import forecast_weekly, model_forecast
 from shelfcast.plans.panel import prepare_weekly_panel
-from shelfcast.plans.saved_runs import PLAN_RUN, VERIFY_RUN, plan_deliveries, verify_forecast
+from shelfcast.plans.saved_runs import DEFAULT_MODEL, PLAN_RUN, VERIFY_RUN, plan_deliveries, verify_forecast
 from shelfcast.session import output_path, path_exists
-from shelfcast.sources.runs import read_run
+from shelfcast.sources.runs import read_run, write_run
+from shelfcast.sources.tables import Tables
 
 LOG = logging.getLogger(__name__)
 
@@ -39,17 +51,14 @@ def _verify(spark: SparkSession, data_dir: str, run: WeeklyRun) -> DataFrame:
     return verify_forecast(spark, data_dir, run, VERIFY_RUN + (run.as_of - DEFAULT_RUN.as_of))
 
 
-STAGES: list[tuple[str, Callable[[SparkSession, str, WeeklyRun], DataFrame]]] = [
+Stage = Callable[[SparkSession, str, WeeklyRun], DataFrame]
+STAGES: list[tuple[str, Stage]] = [
     ("prepare", prepare_weekly_panel),
     ("forecast", _forecast),
     ("plan", _plan),
     ("verify", _verify),
 ]
-LOG_SCHEMA = "run_date date, stage string, status string, rows_written bigint"
-
-
-def _stage_path(spark: SparkSession, data_dir: str, run_date: _dt.date, stage: str) -> str:
-    return output_path(spark, data_dir, "batch_log", f"run_date={run_date.isoformat()}", f"stage={stage}")
+MISSED_RUNS = tuple(PLAN_RUN - _dt.timedelta(days=7 * k) for k in (3, 2, 1, 0))
 
 
 def _done(spark: SparkSession, path: str) -> bool:
@@ -58,42 +67,100 @@ def _done(spark: SparkSession, path: str) -> bool:
     return spark.read.parquet(path).where(F.col("status") == "done").limit(1).count() > 0
 
 
-def run_weekly_batch(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN,
-                     run_date: _dt.date = PLAN_RUN,
-                     stages: list[tuple[str, Callable[[SparkSession, str, WeeklyRun], DataFrame]]] = STAGES) -> DataFrame:
-    """Run the stages not yet done for ``run_date``, or all if all are; returns the stage log in stage order.
+def _record(spark: SparkSession, path: str, status: str, rows: int) -> None:
+    spark.createDataFrame([(status, rows)], "status string, rows_written bigint").coalesce(1).write.mode("overwrite").parquet(path)
 
-    All dates of ``run`` move with ``run_date``.
-    """
-    moved = run_date - PLAN_RUN
-    run = run.with_(as_of=run.as_of + moved, forecast_start=run.forecast_start + moved)
-    paths = [(stage, _stage_path(spark, data_dir, run_date, stage)) for stage, _ in stages]
-    done = {stage for stage, path in paths if _done(spark, path)}
-    if len(done) == len(stages):
-        done = set()
-    for (stage, job), (_, path) in zip(stages, paths, strict=True):
-        if stage in done:
+
+def run_stages(spark: SparkSession, data_dir: str, run: WeeklyRun, run_date: _dt.date, stages: list[tuple[str, Stage]],
+               log: str = "batch_log") -> DataFrame:
+    """Run the stages not yet done for ``run_date``, or all if all are; returns the stage log in stage order."""
+    paths = [output_path(spark, data_dir, log, f"run_date={run_date.isoformat()}", f"stage={stage}") for stage, _ in stages]
+    done = [_done(spark, path) for path in paths]
+    if all(done):
+        for path in reversed(paths):
+            _record(spark, path, "waiting", 0)
+        done = [False] * len(done)
+    for (stage, job), path, skip in zip(stages, paths, done, strict=True):
+        if skip:
             continue
         try:
             rows, status = job(spark, data_dir, run).count(), "done"
         except Exception:  # a failed stage is recorded and the batch goes on
             LOG.exception("stage %s of %s failed", stage, run_date)
             rows, status = 0, "error"
-        entry = spark.createDataFrame([(run_date, stage, status, rows)], LOG_SCHEMA)
-        entry.drop("run_date", "stage").write.mode("overwrite").parquet(path)
-    logs = [
-        spark.read.parquet(path).select(
-            F.lit(run_date).alias("run_date"), F.lit(stage).alias("stage"), "status", "rows_written",
-            F.lit(k).alias("_order"),
+        _record(spark, path, status, rows)
+    out = None
+    for k, ((stage, _), path) in enumerate(zip(stages, paths, strict=True)):
+        entry = spark.read.parquet(path).select(
+            lit_date(run_date).alias("run_date"), F.lit(stage).alias("stage"), "status", "rows_written", F.lit(k).alias("_order"),
         )
-        for k, (stage, path) in enumerate(paths)
-    ]
-    out = logs[0]
-    for log in logs[1:]:
-        out = out.unionByName(log)
+        out = entry if out is None else out.unionByName(entry)
     return out.orderBy("_order").drop("_order")
 
 
+def run_weekly_batch(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN, run_date: _dt.date = PLAN_RUN,
+                     stages: list[tuple[str, Stage]] = STAGES) -> DataFrame:
+    """The weekly batch for ``run_date`` (see :func:`run_stages`); all dates of ``run`` move with it."""
+    moved = run_date - PLAN_RUN
+    run = run.with_(as_of=run.as_of + moved, forecast_start=run.forecast_start + moved)
+    return run_stages(spark, data_dir, run, run_date, stages)
+
+
 def weekly_batch_run(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN) -> DataFrame:
     """The weekly batch for the plan run date, resuming at the first stage not done."""
     return run_weekly_batch(spark, data_dir, run)
+
+
+def _written(spark: SparkSession, data_dir: str, rows: DataFrame, name: str, run_date: _dt.date) -> DataFrame:
+    root = output_path(spark, data_dir, "backfill", name)
+    write_run(rows, root, run_date)
+    return read_run(spark, root, run_date)
+
+
+def _stored(spark: SparkSession, data_dir: str, name: str, run_date: _dt.date) -> DataFrame:
+    return read_run(spark, output_path(spark, data_dir, "backfill", name), run_date)
+
+
+def _masked(spark: SparkSession, data_dir: str, units: DataFrame) -> DataFrame:
+    return mask_on_day(units, schedule_intervals(Tables(spark, data_dir).schedule), dt_col="run_date")
+
+
+def _prepare_missed(spark: SparkSession, data_dir: str, run: WeeklyRun) -> DataFrame:
+    return _written(spark, data_dir, weekly_panel(spark, data_dir, run), "panel", run.forecast_start)
+
+
+def _forecast_missed(spark: SparkSession, data_dir: str, run: WeeklyRun) -> DataFrame:
+    training = training_range(_stored(spark, data_dir, "panel", run.forecast_start), run.train_start, run.forecast_start)
+    return _written(spark, data_dir, model_forecast(spark, data_dir, DEFAULT_MODEL, run, training), "forecast", run.forecast_start)
+
+
+def _plan_missed(spark: SparkSession, data_dir: str, run: WeeklyRun) -> DataFrame:
+    units = _masked(spark, data_dir, _stored(spark, data_dir, "forecast", run.forecast_start))
+    return _written(spark, data_dir, cycle_max(units, ["stor_cd", "item_cd"]), "plan", run.forecast_start)
+
+
+def _verify_missed(spark: SparkSession, data_dir: str, run: WeeklyRun) -> DataFrame:
+    """Score the forecast of the week before on the days that have passed since."""
+    units = _stored(spark, data_dir, "forecast", run.forecast_start - _dt.timedelta(days=7)).where(F.col("dt") < lit_date(run.forecast_start))
+    sales = daily_demand(spark, data_dir, run).withColumnRenamed("go_qty", "actual")
+    known = units.join(sales, ["stor_cd", "item_cd", "dt"], "left").fillna(0, ["actual"])
+    scored = with_gap(cycle_sum(_masked(spark, data_dir, known), ["stor_cd", "item_cd"]))
+    return _written(spark, data_dir, scored, "gaps", run.forecast_start)
+
+
+BACKFILL_STAGES = [("prepare", _prepare_missed), ("forecast", _forecast_missed), ("plan", _plan_missed), ("verify", _verify_missed)]
+
+
+def weekly_batch_backfill(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN,
+                          run_dates: tuple[_dt.date, ...] = MISSED_RUNS) -> DataFrame:
+    """Catch up on missed run dates, in order; returns one row per run date and stage.
+
+    Every stage writes its output under its run date. The first date has no
+    earlier forecast to verify, which is logged as an error.
+    """
+    logs = None
+    for day in sorted(run_dates):
+        own = run.with_(as_of=day - _dt.timedelta(days=1), forecast_start=day)
+        log = run_stages(spark, data_dir, own, day, BACKFILL_STAGES, "backfill_log")
+        logs = log if logs is None else logs.unionByName(log)
+    return logs

@@ -1,7 +1,7 @@
 """Run folders: every output of a run lives under ``<table>/run_date=<yyyy-MM-dd>``.
 
-Writing a run replaces only that run's folder (dynamic partition overwrite),
-so reruns are idempotent and other runs are left alone.
+Writing a run replaces only that run's folder, also if it has no rows, so
+reruns are idempotent and other runs are left alone.
 """
 
 from __future__ import annotations
@@ -9,7 +9,6 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import lit_date
 
@@ -21,14 +20,7 @@ def _in_order(df: DataFrame) -> DataFrame:
 
 def write_run(df: DataFrame, root: str, run_date: _dt.date, fmt: str = "parquet") -> None:
     """Write ``df`` as the run ``run_date`` of the table at ``root``, replacing only that run."""
-    out = df.drop("run_date").withColumn("run_date", lit_date(run_date))
-    (
-        _in_order(out).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date")
-        .format(fmt)
-        .save(root)
-    )
+    _in_order(df.drop("run_date")).write.mode("overwrite").format(fmt).save(f"{root}/run_date={run_date.isoformat()}")
 
 
 def write_runs(df: DataFrame, root: str, fmt: str = "parquet") -> None:
@@ -43,8 +35,7 @@ def write_runs(df: DataFrame, root: str, fmt: str = "parquet") -> None:
 
 
 def read_run(spark: SparkSession, root: str, run_date: _dt.date | None = None) -> DataFrame:
-    """Read a run table back; with ``run_date``, only that run (partition pruning)."""
-    df = spark.read.parquet(root)
-    if run_date is not None:
-        df = df.where(F.col("run_date") == lit_date(run_date))
-    return df
+    """Read a run table back; with ``run_date``, only that run, which must have been written."""
+    if run_date is None:
+        return spark.read.parquet(root)
+    return spark.read.parquet(f"{root}/run_date={run_date.isoformat()}").withColumn("run_date", lit_date(run_date))

@@ -23,13 +23,13 @@ def test_linear_models_continue_a_steady_trend():
     want = y[-1] + 0.5 * np.arange(1, 15)
     for name in ("nlinear", "dlinear", "nhits"):
         fn, fixed = models.MODELS[name]
-        got = fn(y, fixed or 7, 14)
+        got = fn(y, fixed or 7, 14)(y[-(fixed or 7):])
         assert np.allclose(got, want, atol=0.05), name
 
 
 def test_recursive_covers_the_whole_horizon():
     y = np.arange(40, dtype=float)
-    got = models.recursive(y, 7, 14, 30)
+    got = models.forecast("nlinear", y, 7, 30)
     assert got.shape == (30,)
     assert np.allclose(got, y[-1] + np.arange(1, 31), atol=0.2)
 

@@ -3,7 +3,11 @@
 import datetime as dt
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from shelfcast.plans import weekly
+from shelfcast.sources.runs import read_run, write_run
 
 
 def test_failed_stage_is_recorded_and_done_stages_are_skipped(spark, data_root):
@@ -51,3 +55,54 @@ def test_two_run_dates_give_two_plans(spark, data_root):
         moved = run.with_(as_of=run.as_of + (day - weekly.PLAN_RUN))
         plans.append({tuple(r) for r in weekly._plan(spark, data_dir, moved).collect()})
     assert plans[0] and plans[1] and plans[0] != plans[1]
+
+
+def test_stopped_rerun_resumes_where_it_stopped(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    calls, stop = [], []
+
+    def stage(name):
+        def run(spark, data_dir, run):
+            calls.append(name)
+            if name in stop:
+                raise KeyboardInterrupt  # as if the batch was stopped
+            return spark.range(2)
+
+        return name, run
+
+    day, stages = dt.date(2031, 1, 10), [stage("first"), stage("second")]
+    weekly.run_weekly_batch(spark, data_dir, run_date=day, stages=stages)
+    stop.append("second")
+    with pytest.raises(KeyboardInterrupt):
+        weekly.run_weekly_batch(spark, data_dir, run_date=day, stages=stages)
+    stop.clear()
+    log = weekly.run_weekly_batch(spark, data_dir, run_date=day, stages=stages).collect()
+    assert calls == ["first", "second"] * 2 + ["second"]
+    assert [r.status for r in log] == ["done", "done"]
+
+
+def test_backfill_knows_only_the_past(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    dates = (dt.date(2024, 6, 7), dt.date(2024, 6, 14))
+    log = [tuple(r) for r in weekly.weekly_batch_backfill(spark, data_dir, run_dates=dates).collect()]
+    assert [r[:3] for r in log] == [(d, s, "error" if (d, s) == (dates[0], "verify") else "done")
+                                    for d in dates for s in ("prepare", "forecast", "plan", "verify")]
+    stored = {name: weekly._stored(spark, data_dir, name, dates[1]) for name in ("panel", "forecast", "plan", "gaps")}
+    assert [r[3] for r in log[4:]] == [df.count() for df in stored.values()]
+    assert stored["panel"].agg({"dt": "max"}).first()[0] == dt.date(2024, 6, 13)
+    assert stored["forecast"].agg({"dt": "min"}).first()[0] == dates[1]
+    scored = stored["gaps"].agg({"dt": "min", "n_days": "max"}).first()
+    assert scored[0] >= dates[0]
+    demand = weekly.daily_demand(spark, data_dir).where((F.col("dt") >= dates[0]) & (F.col("dt") < dates[1]))
+    assert stored["gaps"].agg({"actual": "sum"}).first()[0] <= demand.agg({"go_qty": "sum"}).first()[0]
+
+
+def test_empty_run_replaces_the_old_one(spark, tmp_path):
+    root, day = str(tmp_path / "runs"), dt.date(2024, 1, 5)
+    rows = spark.createDataFrame([("S", 1)], "stor_cd string, qty long")
+    write_run(rows.limit(0), root, day)
+    assert read_run(spark, root, day).count() == 0
+    write_run(rows, root, day)
+    write_run(rows, root, dt.date(2024, 1, 12))
+    write_run(rows.limit(0), root, day)
+    assert (read_run(spark, root, day).count(), read_run(spark, root).count()) == (0, 1)
