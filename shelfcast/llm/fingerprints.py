@@ -44,9 +44,9 @@ def text_blocks(text: Column) -> Column:
 
 
 def likeness(root: Column, blocks: Column, other_root: Column, other_blocks: Column) -> Column:
-    """1 for equal texts, else the share of distinct blocks that both texts have (0 to 1)."""
+    """1 for equal texts, else the share of distinct blocks that both texts have (0 to 1; 0 if neither has any)."""
     both = F.size(F.array_intersect(blocks, other_blocks))
-    shared = 2.0 * both / (F.size(blocks) + F.size(other_blocks))
+    shared = F.try_divide(2.0 * both, F.size(blocks) + F.size(other_blocks))
     return F.when(root == other_root, 1.0).otherwise(F.coalesce(shared, F.lit(0.0)))
 
 
