@@ -5,8 +5,9 @@ has one row per length up to the capacity, however many pieces there are. A
 configuration is a set of lengths that fits one sequence. Multiplicative
 weights put a price on each length, a knapsack recursion finds the
 configuration worth most at these prices, and the prices of lengths that it
-covers fall. The average over all rounds is a fractional solution; it is
-rounded down to whole sequences, and best fit places the pieces left by that.
+covers fall. The average over all rounds is a fractional solution, which is
+rounded down to whole sequences. The program is then solved again for what
+rounding has left, and best fit places the last few pieces.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +33,8 @@ END_OF_TEXT = 2  # id put behind every document
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ROUNDS = 1000  # of pricing
 ETA = 0.5  # how fast prices fall
+LEAST_PRICE = 0.01  # of the highest; what is cheaper has been covered more than enough and waits
+SOLVED = 2  # times that the program is solved, the last time for what rounding has left
 
 
 def read_tokenizer(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
@@ -59,17 +63,25 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end
     """
     sc = docs.sparkSession.sparkContext
     ship_package(docs.sparkSession)
-    tokens = sc.broadcast(read_tokenizer(tokenizer))
+    with open(tokenizer, encoding="utf-8") as file:
+        tokens = sc.broadcast((*read_tokenizer(tokenizer), file.read()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pressed = pa.Codec("zstd").compress if compress else memoryview
-        ranks, added = tokens.value
+        ranks, added, definition = tokens.value
         encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+
+        def encode(text: str) -> list[int]:
+            try:
+                return encoding.encode(text, allowed_special="all")
+            except ValueError:  # the pattern can't step back over very long white space; this way takes longer
+                return tokenizers.Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+
         for batch in batches:
             for part in slices(batch, "text"):
                 rows = []
                 for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), strict=True):
-                    ids = np.array([*encoding.encode(text or "", allowed_special="all"), end_id], "<u4")
+                    ids = np.array([*encode(text or ""), end_id], "<u4")
                     first = (len(ids) - 1) % capacity + 1
                     edges = [0, *range(first, len(ids) + 1, capacity)]
                     rows += [(doc_id, i, a, b - a, bytes(pressed(ids[a:b].tobytes()))) for i, (a, b) in enumerate(zip(edges, edges[1:], strict=False))]
@@ -122,16 +134,16 @@ def _best_fit(left: np.ndarray) -> list[tuple[Counter, int]]:
 def _fractional(pieces: np.ndarray) -> dict[tuple[tuple[int, int], ...], float]:
     """How many sequences use each configuration, as the average over the rounds of multiplicative weights."""
     length = np.arange(len(pieces))
-    price, used, covered = length / (len(pieces) - 1), Counter(), np.zeros(len(pieces))
+    price, used, covered = np.where(pieces > 0, length / (len(pieces) - 1), 0.0), Counter(), np.zeros(len(pieces))
     for _ in range(ROUNDS):
-        found = _best_configuration(np.where(pieces > 0, price, -np.inf))
+        price /= price.max()
+        found = _best_configuration(np.where(price >= LEAST_PRICE, price, -np.inf))
         found = {k: min(n, int(pieces[k])) for k, n in found.items()}
         own, n = np.array(list(found)), np.array(list(found.values()))
         times = (pieces[own] / n).min()
         used[tuple(found.items())] += times
         covered[own] += n * times
         price[own] *= np.exp(-ETA * n * times / pieces[own])
-        price /= price.max()
     # What is covered more often than needed does not count.
     scale = (pieces * length).sum() / (covered * length).sum()
     return {found: times * scale for found, times in used.items()}
@@ -143,18 +155,17 @@ def plan_sequences(pieces: np.ndarray) -> list[tuple[Counter, int]]:
     left = pieces.astype(np.int64).copy()
     full = [(Counter({capacity: 1}), int(left[capacity]))] if left[capacity] else []
     left[capacity] = 0
-    if not left.any():
-        return full
-    simple, plan = _best_fit(left), []
-    for found, times in sorted(_fractional(left).items(), key=lambda x: -x[1]):
-        times = min(int(times), *(int(left[k]) // n for k, n in found))
-        if times:
-            plan.append((Counter(dict(found)), times))
-            for k, n in found:
-                left[k] -= n * times
-    plan += _best_fit(left)
-    # Rounding can cost more than the program gains.
-    return full + min(plan, simple, key=lambda p: sum(times for _, times in p))
+    plan = full
+    for _ in range(SOLVED):
+        if not left.any():
+            break
+        for found, times in sorted(_fractional(left).items(), key=lambda x: -x[1]):
+            times = min(int(times), *(int(left[k]) // n for k, n in found))
+            if times:
+                plan.append((Counter(dict(found)), times))
+                for k, n in found:
+                    left[k] -= n * times
+    return plan + _best_fit(left)
 
 
 def _slots(plan: list[tuple[Counter, int]]) -> pd.DataFrame:
