@@ -23,6 +23,7 @@ from shelfcast.session import cut_lineage, ship_package
 
 WEIGHTS = (3, 1, 2)  # of the sources in the order of their names, repeating
 SHARE = 1.5  # size of the mix as a share of all sizes
+CLOSE = 0.001  # share of its target that a source may lack while it has documents left to try
 MOST = 2  # times that a document may be taken
 BLOCK_ROWS = 256
 SHARD_BLOCKS = 64
@@ -61,14 +62,39 @@ def _split(quotas: np.ndarray, shards: int, shard: int) -> tuple[np.ndarray, np.
 
 
 def _fill(rows: str, need: str) -> str:
-    """SQL that picks from ``rows`` (of nth and size), in turn, what still fits into ``need``."""
+    """SQL that picks from ``rows`` (of nth and size), in turn, what still fits into ``need``: what it took, and the need left."""
     return (
         f"aggregate({rows}, named_struct('need', cast({need} as double), 'taken', cast(array() as array<int>)), "
-        "(s, r) -> if(r.size <= s.need, named_struct('need', s.need - r.size, 'taken', array_append(s.taken, r.nth)), s), "
-        "s -> s.taken)"
+        "(s, r) -> if(r.size <= s.need, named_struct('need', s.need - r.size, 'taken', array_append(s.taken, r.nth)), s))"
     )
 
 
+def _filled_blocks(blocks: DataFrame, placed: DataFrame) -> DataFrame:
+    """What the last round through each source takes: ``number``, ``rank``, ``whole`` and, of blocks not taken whole, ``taken``.
+
+    Whole blocks are taken as long as they fit. Of the next block, documents
+    are taken in turn if they fit. If a long one did not, the blocks behind it
+    fill what is missing in the same way.
+    """
+    need = F.col("target") - F.col("rounds") * F.col("source_size")
+    goals, found = blocks.groupBy("number").agg(F.max(need).alias("need"), F.lit(0).alias("first"), F.max("target").alias("target")), None
+    while True:
+        behind = F.sum("size").over(Window.partitionBy("number").orderBy("rank")) - F.col("size")
+        ahead = blocks.drop("target").join(goals, "number").where(F.col("rank") >= F.col("first"))
+        ahead = ahead.withColumn("need", F.col("need") - behind).where("need > 0").withColumn("whole", F.col("need") >= F.col("size"))
+        broken = ahead.where("NOT whole").select("number", "block", "need")
+        rows = placed.join(broken, ["number", "block"]).groupBy("number", "block", "need")
+        rows = rows.agg(F.sort_array(F.collect_list(F.struct("nth", "size"))).alias("rows"))
+        rows = rows.select("number", "block", F.expr(_fill("rows", "need")).alias("fill"))
+        ahead = cut_lineage(ahead.join(rows, ["number", "block"], "left").select("number", "rank", "whole", "target", "fill"))
+        part = ahead.select("number", "rank", "whole", "fill.taken")
+        found = part if found is None else found.unionByName(part)
+        goals = ahead.where((~F.col("whole")) & (F.col("fill.need") > CLOSE * F.col("target")))
+        goals = goals.select("number", F.col("fill.need").alias("need"), (F.col("rank") + 1).alias("first"), "target")
+        if goals.isEmpty():
+            return found
+
+
 def mix(docs: DataFrame) -> DataFrame:
     """Decide how often each document is taken, and into which shards it goes.
 
@@ -99,20 +125,14 @@ def mix(docs: DataFrame) -> DataFrame:
     turn = Window.partitionBy("number", "block").orderBy(F.xxhash64("doc_id"), "doc_id", "size")
     placed = placed.withColumn("nth", F.row_number().over(turn))
 
-    # Whole rounds through a source, then whole blocks, then what fits of one more block.
-    blocks = cut_lineage(placed.groupBy("number", "block", "source_size", "target").agg(F.sum("size").alias("size")))
-    behind = F.sum("size").over(Window.partitionBy("number").orderBy("block"))
+    # Whole rounds through a source, then blocks in turn.
+    blocks = placed.groupBy("number", "block", "source_size", "target").agg(F.sum("size").alias("size"))
     rounds = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
-    need = F.col("target") - F.col("rounds") * F.col("source_size")
-    blocks = blocks.withColumns({"behind": behind, "rounds": rounds, "rank": F.row_number().over(Window.partitionBy("number").orderBy("block")) - 1})
-    blocks = blocks.withColumn("need", need - (F.col("behind") - F.col("size")))
-    blocks = blocks.withColumn("times", (F.col("rounds") + F.when(F.col("need") >= F.col("size"), 1).otherwise(0)).cast("int"))
-    last = (F.col("need") > 0) & (F.col("need") < F.col("size"))
-    blocks = blocks.withColumn("partly", last)
-    fitting = placed.join(F.broadcast(blocks.where("partly").select("number", "block", "need")), ["number", "block"])
-    fitting = fitting.groupBy("number", "block", "need").agg(F.sort_array(F.collect_list(F.struct("nth", "size"))).alias("rows"))
-    fitting = fitting.select("number", "block", F.expr(_fill("rows", "need")).alias("taken"))
-    blocks = cut_lineage(blocks.join(fitting, ["number", "block"], "left"))
+    rank = F.row_number().over(Window.partitionBy("number").orderBy("block")) - 1
+    blocks = cut_lineage(blocks.withColumns({"rounds": rounds, "rank": rank}))
+    blocks = blocks.join(_filled_blocks(blocks, placed), ["number", "rank"], "left")
+    blocks = cut_lineage(blocks.withColumn("times", (F.col("rounds") + F.coalesce(F.col("whole").cast("int"), F.lit(0))).cast("int"))
+                         .withColumn("partly", F.coalesce(~F.col("whole"), F.lit(False))))
 
     draws = blocks.groupBy("number").agg(F.sum(F.col("times") + F.col("partly").cast("int")).alias("quota"), F.count("*").alias("n"))
     quotas, held = np.zeros(len(sources), np.int64), np.ones(len(sources), np.int64)

@@ -276,3 +276,29 @@ def test_words_do_not_cross_texts():
 
     words = words_of(pa.array(["a b", "c", None, " d"]))
     assert words.data.tobytes() == b"a b c d " and words.first.tolist() == [0, 2, 3, 3, 4]
+
+
+def test_texts_without_blocks_have_a_likeness(spark):
+    rows = fingerprints.compare_with_edits(spark.createDataFrame([(1, ""), (2, "\n\n")], "doc_id long, text string")).collect()
+    assert all(0 <= r.near_next <= 1 and 0 <= r.near_edited <= 1 for r in rows)
+
+
+def test_packing_survives_very_long_white_space(spark):
+    import tokenizers
+
+    text = "a" + " " * 2_000_000 + "b"
+    path = packing.tokenizer_path()
+    pieces = packing.cut_documents(spark.createDataFrame([(1, text)], "doc_id long, text string"), path).orderBy("piece").collect()
+    ids = np.frombuffer(b"".join(bytes(p.ids) for p in pieces), "<u4").tolist()
+    assert ids == [*tokenizers.Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 2]
+
+
+def test_mix_goes_on_behind_a_very_long_document(spark):
+    """One document holds half of its source, and does not fit; the others still fill the target."""
+    for long_id in range(5):
+        rows = [(i, "a", 100) for i in range(10, 5010)] + [(long_id, "a", 500_000)] + [(i, "b", 100) for i in range(6000, 8000)]
+        mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, source string, size long").repartition(3)).toPandas()
+        mixed["taken"] = mixed["size"] * mixed["shards"].map(len)
+        for _, source in mixed.groupby("source"):
+            assert abs(source["taken"].sum() - source["target"].iloc[0]) <= 0.01 * source["target"].iloc[0]
+        assert (mixed["taken"] <= 2 * mixed["size"]).all()
