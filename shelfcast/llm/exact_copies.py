@@ -39,7 +39,8 @@ def repeated_bits(digests: DataFrame, blocks: int) -> DataFrame:
     return hits.where("count > 1").groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bitmap"))
 
 
-def _is_set(bitmap: Column, bit: Column) -> Column:
+def is_set(bitmap: Column, bit: Column) -> Column:
+    """Whether a bit of a bitmap made by bitmap_construct_agg() is set; false without a bitmap."""
     byte = F.conv(F.hex(F.substring(bitmap, F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     return F.coalesce(F.getbit(byte, F.pmod(bit, F.lit(8)).cast("int")) == 1, F.lit(False))
 
@@ -51,7 +52,7 @@ def flag_repeats(docs: DataFrame) -> DataFrame:
     bitmaps = F.broadcast(repeated_bits(digests, blocks))  # MAX_BLOCKS bounds its size
     block, bits = _bits(F.col("digest"), blocks)
     looked_up = docs.withColumns({"block": block, "bits": bits}).join(bitmaps, "block", "left")
-    both = _is_set(F.col("bitmap"), F.get("bits", F.lit(0))) & _is_set(F.col("bitmap"), F.get("bits", F.lit(1)))
+    both = is_set(F.col("bitmap"), F.get("bits", F.lit(0))) & is_set(F.col("bitmap"), F.get("bits", F.lit(1)))
     return looked_up.withColumn("may_repeat", both).drop("block", "bits", "bitmap")
 
 

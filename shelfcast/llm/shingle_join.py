@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import components
+from shelfcast.llm.exact_copies import is_set
 from shelfcast.llm.words import SpanHashes, mixed, slices, text_bytes, words_of
 from shelfcast.session import cut_lineage, ship_package
 
@@ -34,6 +35,7 @@ LEAST = 80  # percent of the union that two sets must share
 BUCKETS = 1 << 20  # in which shingles are counted; 1 MB in all goes to every executor
 PIECES = 64  # in which the counts are added up
 PIVOTS = 6
+ID_BITS = 1 << 25  # 4 MB, in which the documents whose whole sets are needed leave a mark
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -131,8 +133,28 @@ def _enough(shared: Column, size: Column, other: Column, least: int) -> Column:
     return (100 + least) * shared >= least * (size + other)
 
 
+def _marked(rows: DataFrame, column: str, needed: DataFrame) -> DataFrame:
+    """Rows whose id in ``column`` is a ``node`` of ``needed``, and few others: a bitmap of fixed size tells, without a shuffle."""
+
+    def place(column: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(ID_BITS))
+
+    marks = needed.select(place("node").alias("at"))
+    marks = marks.groupBy(F.bitmap_bucket_number("at").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("marks"))
+    seen = rows.withColumn("at", place(column)).withColumn("bucket", F.bitmap_bucket_number("at")).join(F.broadcast(marks), "bucket")
+    return seen.where(is_set(F.col("marks"), F.bitmap_bit_position("at"))).select(*rows.columns)
+
+
+def _apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` that have different labels; ``labels`` has nodes and labels, and a node without one has its own."""
+    pairs = pairs.join(labels.toDF("a", "of_a"), "a", "left").join(labels.toDF("b", "of_b"), "b", "left")
+    return pairs.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, least: int) -> DataFrame:
     """Of pairs ``a``, ``b`` those whose whole sets are alike enough."""
+    pairs = cut_lineage(pairs)
+    sets = _marked(sets, "node", pairs.select(F.explode(F.array("a", "b")).alias("node")))
     pairs = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
     pairs = pairs.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
     shared = F.size(F.array_intersect("x", "y"))
@@ -166,20 +188,18 @@ def similar_documents(docs: DataFrame, least: int = LEAST, width: int = WIDTH) -
     key = ["prefix_id", "n_shingles"]
     groups = filled.groupBy(*key).agg(F.min("doc_id").alias("group"), F.any_value("prefix").alias("prefix"))
     lists = groups.select("group", F.col("n_shingles").alias("size"), F.posexplode("prefix").alias("pos", "shingle"))
-    several = lists.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
-    lists = cut_lineage(lists.join(several, "shingle"))
+    # Most shingles are in one group alone, or in groups of too different sizes; they go here, within one shuffle.
+    in_order = Window.partitionBy("shingle").orderBy("size", "group")
+    before, behind = F.lag("size").over(in_order), F.lead("size").over(in_order)
+    fits = (100 * F.coalesce(before, F.lit(0)) >= least * F.col("size")) | (100 * F.col("size") >= least * F.coalesce(behind, F.lit(2**40)))
+    lists = lists.withColumns({"fits": fits, "n": F.count("*").over(Window.partitionBy("shingle"))})
+    lists = cut_lineage(lists.where("fits").drop("fits"))
     nodes = filled.groupBy(*key, "content").agg(F.min("doc_id").alias("node"))
     names = filled.groupBy(*key).agg(F.min("doc_id").alias("group"), F.count_distinct("content").alias("members"))
     wanted = lists.select("group").distinct().withColumn("listed", F.lit(True))
     names = names.join(wanted, "group", "left").where("listed OR members > 1")
     nodes = cut_lineage(nodes.join(names, key).select("node", "group"))
 
-    def whole(shingles: np.ndarray, start: np.ndarray) -> list[pa.Array]:
-        return [_lists(shingles, start[:-1], start[1:])]
-
-    texts = docs.select("doc_id", "text").join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-    sets = cut_lineage(_each_slice(texts, width, heat, "node long, shingles array<long>", whole).dropDuplicates(["node"]))
-
     def near(a: str, b: str) -> Column:
         """What two sets can still share from their first common shingle on must be enough."""
         rest = F.least(F.col(f"{a}.size") - F.col(f"{a}.pos"), F.col(f"{b}.size") - F.col(f"{b}.pos"))
@@ -200,14 +220,31 @@ def similar_documents(docs: DataFrame, least: int = LEAST, width: int = WIDTH) -
     within = first(nodes, "group", "node").alias("p").join(nodes.alias("q"), "group").where("p.node <> q.node")
     pairs = pairs.unionByName(within.select(F.col("p.node").alias("a"), F.col("q.node").alias("b")))
     pairs = cut_lineage(pairs.select(*ordered).distinct())
-    links = cut_lineage(_verified(pairs, sets, least))
+    long = lists.where(F.col("n") > PIVOTS + 1)
+    many = nodes.groupBy("group").agg(F.count("*").alias("n")).where(F.col("n") > PIVOTS + 1).select("group")
+    needed = nodes.join(long.select("group").union(many).distinct(), "group").select("node")
+    needed = needed.union(pairs.select("a")).union(pairs.select("b")).distinct()
+
+    def whole(shingles: np.ndarray, start: np.ndarray) -> list[pa.Array]:
+        return [_lists(shingles, start[:-1], start[1:])]
+
+    needed = cut_lineage(needed)
+    texts = _marked(docs.select("doc_id", "text"), "doc_id", needed)
+    sets = cut_lineage(_each_slice(texts, width, heat, "node long, shingles array<long>", whole))
+
+    # A pair takes a whole set along. Each node is first compared with one other, then what is still apart.
+    ways = pairs.union(pairs.select("b", "a"))
+    nearest = ways.groupBy("b").agg(F.min_by("a", F.xxhash64("a")).alias("a"))
+    links = cut_lineage(_verified(nearest.select(*ordered).distinct(), sets, least))
+    apart = _apart(pairs, components(links))
+    links = cut_lineage(links.unionByName(_verified(apart, sets, least)))
     found = components(links)
 
     # What the pivots left apart: members of one list that are in different components.
     label = F.coalesce("component_id", "node").alias("label")
     labels = cut_lineage(nodes.join(found, F.col("node") == F.col("id"), "left").select("node", "group", label))
     apart = labels.groupBy("group").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-    long = lists.where(F.col("n") > PIVOTS + 1).join(apart, "group")
+    long = long.join(apart, "group")
     mixed_lists = long.groupBy("shingle").agg(F.min("low").alias("x"), F.max("high").alias("y")).where("x < y").select("shingle")
     long = cut_lineage(long.join(mixed_lists, "shingle"))
     differ = F.expr("p.group < q.group AND NOT (p.low = p.high AND q.low = q.high AND p.low = q.low)")
@@ -215,9 +252,7 @@ def similar_documents(docs: DataFrame, least: int = LEAST, width: int = WIDTH) -
     rest = expanded(rest.select(F.col("p.group").alias("of_a"), F.col("q.group").alias("of_b")).distinct())
     within = labels.alias("p").join(labels.alias("q"), "group").where("p.node < q.node AND p.label <> q.label")
     rest = rest.unionByName(within.select(F.col("p.node").alias("a"), F.col("q.node").alias("b")))
-    of = labels.select("node", "label")
-    rest = rest.join(of.toDF("a", "of_a"), "a").join(of.toDF("b", "of_b"), "b").where("of_a <> of_b")
-    rest = rest.select(*ordered).distinct().join(pairs, ["a", "b"], "left_anti")
+    rest = _apart(rest, labels.select("node", "label")).select(*ordered).distinct().join(pairs, ["a", "b"], "left_anti")
     more = cut_lineage(_verified(rest, sets, least))
     if not more.isEmpty():
         found = components(links.unionByName(more))
