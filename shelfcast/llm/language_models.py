@@ -1,10 +1,16 @@
 """Choosing texts like a target set by the cross-entropy difference of two language models.
 
-Both models are interpolated word bigram models; one is counted on the target
-texts, the other on all texts, which include the target's. What the target
-model loses less on a word is then the share of target texts among the
-occurrences of the word pair, over that among the occurrences of the word
-before (as logarithms). A text's score is the mean over its words: above zero,
+One model is counted on the target texts, the other on all texts, which
+include the target's. Both are word bigram models over one vocabulary, that of
+all texts, and smoothed alike:
+
+* a word's own probability is ``(its count + a) / (all words + a * vocabulary)``;
+* after another word it is ``(the pair's count + b * own probability) / (the other word's count + b)``.
+
+``a`` and ``b`` are WORD_PRIOR and PAIR_PRIOR for all texts. For the target they
+are smaller by its share of all words, so that a smaller model isn't taken for
+a more surprised one. A text's score is the mean over its words, its end
+included, of the background model's loss less the target model's: above zero,
 the text is more like the target than like the corpus. Every text is scored by
 the counts of the other texts, so being in the target does not raise its score.
 
@@ -16,6 +22,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +32,8 @@ from pyspark.sql import functions as F
 from shelfcast.llm.words import SpanHashes, find_words, mixed, slices, text_bytes, words_of
 from shelfcast.session import ship_package
 
-STRENGTH = 8.0  # weight, in occurrences, of a word's share against a pair's, and of the corpus's share against a word's
+WORD_PRIOR = 1.0  # occurrences that every word of the vocabulary is taken to have beforehand
+PAIR_PRIOR = 2000.0  # occurrences of a word from which on pairs with it weigh more than the next word's own probability
 PART_WORDS = 5_000_000  # words of text that one partition counts
 SLICE_BYTES = 4 << 20  # of text whose words are sent together
 IN_MEMORY = 128 << 20  # bytes that a partition keeps in memory for its second reading; more goes to a temporary file
@@ -46,9 +54,32 @@ def _pressed(numbers: np.ndarray) -> bytes:
     return bytes(pa.Codec("zstd").compress(numbers.astype("<u4").tobytes()))
 
 
-def _sizes(docs: DataFrame, target: DataFrame) -> tuple[int, int]:
-    """Number of words, with one edge a text, in all texts and in those of the target."""
+@dataclass(frozen=True)
+class Sizes:
+    """Words, with one edge a text, in all texts and in those of the target, distinct ones in all texts, and ``a`` and ``b``."""
+
+    words: int
+    target: int
+    vocabulary: int
+    word_prior: float
+    pair_prior: float
+
+    def loss_less(self, words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        """What the target model loses less, by the counts of a word and its pair in all texts and in the target.
+
+        Divided by is the count of the word itself, not of the one before: as every
+        word comes before another once, a text's sum is the same.
+        """
+        share = (self.target + 1) / (self.words + 1)
+        scale = np.array([[1.0], [share]])
+        total = np.array([[self.words], [self.target]])
+        a, b = self.word_prior * scale, self.pair_prior * scale
+        alone = (words + a) / (total + a * self.vocabulary)
+        background, target = np.log((pairs + b * alone) / (words + b))
+        return target - background
+
 
+def _sizes(docs: DataFrame, target: DataFrame) -> tuple[int, int, int]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
@@ -57,7 +88,9 @@ def _sizes(docs: DataFrame, target: DataFrame) -> tuple[int, int]:
 
     counted = docs.mapInArrow(run, "doc_id long, n long").join(target, "doc_id", "left")
     found = counted.agg(F.sum("n"), F.sum(F.when(F.col("target"), F.col("n")))).first()
-    return found[0] or 0, found[1] or 0
+    # Splitting leaves an empty word at white space on a text's edge; it stands for the edge.
+    words = docs.select(F.explode(F.split(F.concat(F.lit(" "), "text"), r"[\x20\x09-\x0D]+")).alias("word"))
+    return found[0] or 0, found[1] or 0, words.agg(F.approx_count_distinct("word", 0.01)).first()[0]
 
 
 def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -145,7 +178,7 @@ class Counts:
         return self.n[:, np.searchsorted(self.key, key)] - np.stack([own, own * target])
 
 
-def _gains(batches: Iterator[pa.RecordBatch], usual: float) -> Iterator[pa.RecordBatch]:
+def _gains(batches: Iterator[pa.RecordBatch], sizes: Sizes) -> Iterator[pa.RecordBatch]:
     """Count the words of a partition, then sum up by text what the target model loses less on them."""
     words, pairs = Counts(), Counts()
     with tempfile.SpooledTemporaryFile(IN_MEMORY) as kept:
@@ -166,11 +199,7 @@ def _gains(batches: Iterator[pa.RecordBatch], usual: float) -> Iterator[pa.Recor
             ids = batch.filter(batch.column("doc_id").is_valid()).select(["slice", "doc_id", "n"]).to_pylist()
             rows = [(r["slice"], None, None, r["doc_id"], r["n"]) for r in ids]
             for number, word, pair, text, target in _read(batch):
-                n, own = words.others(word, text, target)
-                share = (own + STRENGTH * usual) / (n + STRENGTH)
-                n, own = pairs.others(pair, text, target)
-                # Every word comes before another once, so its own share can be taken off here.
-                gain = np.bincount(text, np.log((own + STRENGTH * share) / (n + STRENGTH)) - np.log(share))
+                gain = np.bincount(text, sizes.loss_less(words.others(word, text, target), pairs.others(pair, text, target)))
                 texts = np.flatnonzero(np.bincount(text))
                 rows.append((number, _pressed(texts), gain[texts].astype("<f4").tobytes(), None, None))
             if rows:
@@ -198,7 +227,9 @@ def _scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield done()
 
 
-def score_texts(docs: DataFrame, target: DataFrame) -> DataFrame:
+def score_texts(
+    docs: DataFrame, target: DataFrame, word_prior: float = WORD_PRIOR, pair_prior: float = PAIR_PRIOR
+) -> DataFrame:
     """``doc_id`` and ``score`` of every row; ``target`` has the ``doc_id`` of the texts in the target set.
 
     A text without words scores 0. The driver sees the number of words alone.
@@ -207,10 +238,9 @@ def score_texts(docs: DataFrame, target: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     # Both tables may be large, so neither is sent to all machines.
     target = target.select(F.col("doc_id").cast("long"), F.lit(True).alias("target")).distinct().hint("merge")
-    size, wanted = _sizes(docs, target)
-    usual = (wanted + 1) / (size + 1)
+    sizes = Sizes(*_sizes(docs, target), word_prior, pair_prior)
     marked = docs.join(target, "doc_id", "left").withColumn("target", F.coalesce("target", F.lit(False)))
-    dealt = _dealt(marked.withColumn("row", F.monotonically_increasing_id()), max(1, -(-size // PART_WORDS)))
-    gains = dealt.mapInArrow(lambda batches: _gains(batches, usual), _GAINS)
+    dealt = _dealt(marked.withColumn("row", F.monotonically_increasing_id()), max(1, -(-sizes.words // PART_WORDS)))
+    gains = dealt.mapInArrow(lambda batches: _gains(batches, sizes), _GAINS)
     gains = gains.repartition("slice").sortWithinPartitions("slice", F.col("doc_id").isNull())
     return gains.mapInArrow(_scores, "doc_id long, score double")

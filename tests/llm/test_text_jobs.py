@@ -3,6 +3,9 @@
 import hashlib
 import os
 import re
+from collections import Counter
+from itertools import pairwise
+from math import log
 
 import numpy as np
 import pandas as pd
@@ -223,6 +226,39 @@ def test_language_models_prefer_the_target(spark, none):
     assert language_models.score_texts(none, corpus).count() == 0
 
 
+def test_language_models_equal_plain_ones(spark):
+    # Made-up texts: words of a good and of a bad kind, of both kinds, and odd ones.
+    draw = np.random.default_rng(1)
+    texts = [" ".join(f"{'gb'[i % 2]}{x}" for x in draw.integers(0, 30, 20)) for i in range(60)]
+    texts += [texts[0], texts[1], texts[0] + "\n" + texts[1], None, "", " \t ", "new words", "new"]
+    good = {i for i in range(0, 60, 2)} | {60, 63, 66}
+    words = [["", *WORD.findall(t or ""), ""] for t in texts]
+
+    def count(ids):
+        return Counter(w for i in ids for w in words[i][1:]), Counter(p for i in ids for p in pairwise(words[i]))
+
+    whole, size, vocabulary = [count(ids) for ids in (range(len(texts)), good)], [], len({w for t in words for w in t})
+    size = [single.total() for single, _ in whole]
+    share = (size[1] + 1) / (size[0] + 1)
+
+    def loss(i, k):
+        own = count([i] if k == 0 or i in good else [])
+        single, double = whole[k][0] - own[0], whole[k][1] - own[1]
+        a, b, total = 8 * share**k, 50 * share**k, 0
+        for v, w in pairwise(words[i]):
+            alone = (single[w] + a) / (size[k] + a * vocabulary)
+            total -= log((double[v, w] + b * alone) / (single[v] + b))
+        return total / (len(words[i]) - 1)
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    target = spark.createDataFrame([(i,) for i in sorted(good)], "doc_id long")
+    scores = [r.score for r in language_models.score_texts(docs, target, 8, 50).orderBy("doc_id").collect()]
+    expected = [loss(i, 0) - loss(i, 1) if len(words[i]) > 2 else 0 for i in range(len(texts))]
+    assert np.allclose(scores, expected, atol=1e-4)
+    # Half of the texts have words of their own: the target model finds them about twice as likely.
+    assert np.mean(scores[:60:2]) - np.mean(scores[1:60:2]) > log(2)
+
+
 def test_language_models_know_rare_pairs(spark, monkeypatch):
     # Made-up texts: each pair of words occurs 3 times, in one order in the target and in the other outside it.
     texts = [f"a{i} b{i}" if j < 3 else f"b{i} a{i}" for i in range(300) for j in range(6)]
