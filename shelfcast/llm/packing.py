@@ -25,7 +25,7 @@ import tokenizers
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.words import slices
+from shelfcast.llm.words import mixed, slices
 from shelfcast.session import cut_lineage, ship_package
 
 CAPACITY = 1024  # tokens
@@ -184,8 +184,9 @@ def _slots(plan: list[tuple[Counter, int]]) -> pd.DataFrame:
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` from 1 to ``capacity``; all rows and columns stay.
 
-    The histogram of lengths, at most ``capacity`` rows, and the plan made from
-    it are all that the driver sees.
+    Ids of sequences are unique but not consecutive; reading the sequences in
+    the order of their ids gives a random order. The histogram of lengths, at
+    most ``capacity`` rows, and the plan made from it are all that the driver sees.
     """
     ship_package(pieces.sparkSession)
     whole = F.struct(*[F.col(f"`{c}`") for c in pieces.columns]).alias("piece")
@@ -207,7 +208,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         key, _, start, times, sequence, offset = table.value
         at = np.searchsorted(key, length.to_numpy(np.int64) << 40 | nth.to_numpy(np.int64), "right") - 1
         copy, row = np.divmod(nth.to_numpy(np.int64) - start[at], times[at])
-        return pd.DataFrame({"sequence_id": sequence[at] + row, "offset": offset[at] + copy * length.to_numpy(np.int64)})
+        # Like sequences are planned together; scattered ids keep their order from undoing the order of the mix.
+        ids = mixed((sequence[at] + row).astype(np.uint64)).view(np.int64)
+        return pd.DataFrame({"sequence_id": ids, "offset": offset[at] + copy * length.to_numpy(np.int64)})
 
     own = Window.partitionBy("part", "length").orderBy("id")
     numbered = lengths.withColumn("nth", F.row_number().over(own) - 1).join(counts.drop("n"), ["part", "length"])
