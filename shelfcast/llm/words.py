@@ -55,6 +55,7 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) ->
     """Cut a batch into runs of rows with about ``max_bytes`` of text each; a longer text stays whole."""
     if not batch.num_rows:
         return
+    pa.default_memory_pool().release_unused()  # what the batch before took would else stay with the worker
     _, offsets = text_bytes(batch.column(column))
     begin = 0
     while begin < batch.num_rows:
