@@ -14,8 +14,9 @@ from shelfcast.functions.dates import lit_date
 
 
 def _in_order(df: DataFrame) -> DataFrame:
-    """Rows of each file sorted by run, store, item and day, so that readers can skip parts of it."""
-    return df.sortWithinPartitions(*[c for c in ("run_date", "stor_cd", "item_cd", "dt") if c in df.columns])
+    """Rows of each file sorted by run, store, item and day, as far as it has them, so that readers can skip parts of it."""
+    order = [c for c in ("run_date", "stor_cd", "item_cd", "dt") if c in df.columns]
+    return df.sortWithinPartitions(*order) if order else df
 
 
 def write_run(df: DataFrame, root: str, run_date: _dt.date, fmt: str = "parquet") -> None:

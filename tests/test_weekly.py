@@ -106,3 +106,9 @@ def test_empty_run_replaces_the_old_one(spark, tmp_path):
     write_run(rows, root, dt.date(2024, 1, 12))
     write_run(rows.limit(0), root, day)
     assert (read_run(spark, root, day).count(), read_run(spark, root).count()) == (0, 1)
+
+
+def test_run_without_store_item_or_day_is_written(spark, tmp_path):
+    scores = spark.createDataFrame([("total", "all", 3), ("store", "S1", 2)], "level string, key string, n long")
+    write_run(scores, str(tmp_path), dt.date(2024, 1, 5))
+    assert read_run(spark, str(tmp_path)).drop("run_date").orderBy("n").collect() == scores.orderBy("n").collect()
