@@ -5,6 +5,10 @@ import datetime as dt
 from shelfcast.operators import cycles as cycle_ops
 from shelfcast.operators import saved_runs as run_ops
 from shelfcast.operators.panel import demand_runs
+from shelfcast.plans import saved_runs
+from shelfcast.schemas import INPUTS
+from shelfcast.session import output_path
+from shelfcast.sources.runs import read_run
 
 D = dt.date
 T = dt.datetime
@@ -60,3 +64,21 @@ def test_cycle_max_and_sum_follow_the_mask(spark):
     pairs = sorted(tuple(r) for r in cycle_ops.cycle_pairs(
         cycle_ops.cycle_sum(rows, ["stor_cd", "item_cd"]), ["stor_cd", "item_cd"]).collect())
     assert pairs == [(D(2024, 7, 1), "S1", "A", 7, 11, -4), (D(2024, 7, 8), "S1", "A", 1, 0, 1)]
+
+
+def test_verification_writes_gaps_and_scores(spark, tmp_path):
+    start, at = saved_runs.VERIFY_RUN, T(2024, 6, 14, 8)
+    tables = {
+        "forecast_runs": [(start, "NLinear", "S1", "A", start + dt.timedelta(days=k), 1.0 + k, at) for k in range(3)],
+        "movements": [(1, "KRA", "S1", "A", "20240613", 1, 0, None, at), (2, "KRA", "S1", "A", "20240615", 4, 0, None, at)],
+        "schedule": [("S1", "1111111", D(2022, 1, 1), at)],
+        "item_map": [],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, INPUTS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = saved_runs.verify_forecast(spark, str(tmp_path)).orderBy("dt").collect()
+    assert [(r.dt.day, r.actual, r.pred, r.gap) for r in found] == [(14, 0, 0, 0), (15, 4, 1, 3), (16, 0, 1, -1)]
+    scores = read_run(spark, output_path(spark, str(tmp_path), "scores"), start).collect()
+    assert {(r.level, r.key, r.n, r.pct_exact, r.pct_within_1) for r in scores} == {
+        (level, key, 3, 33.33, 66.67) for level, key in (("total", "all"), ("store", "S1"), ("item", "A"))
+    }
