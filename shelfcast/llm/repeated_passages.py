@@ -7,6 +7,11 @@ stored once, to the bucket of their minimiser. Equal windows always meet
 there; sorting the bucket's windows finds the smallest ``doc_id`` of each, and
 the others are repeats.
 
+Some word pairs are so frequent that the windows they lead would fill many
+buckets, the more the larger the input. A sample of the texts tells which.
+Their windows go by their smallest hash of a longer span instead, and where
+that is as frequent, by the hash of the whole window.
+
 Copies of a string within one slice of the input are settled before anything
 is sent: only the one with the smallest ``doc_id`` travels. A passage that
 very many documents share therefore reaches its bucket about once a slice.
@@ -21,23 +26,36 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.words import SpanHashes, Words, mixed, same_spans, slices, spans, words_of
+from shelfcast.llm.words import SpanHashes, Words, same_spans, slices, spans, words_of
 from shelfcast.session import ship_package
 
 WINDOW = 13  # words
 SLICE_BYTES = 4 << 20  # of text that is packed at once; the more, the fewer copies travel
 BUCKET_BYTES = 4 << 20  # packed strings per bucket, about
+SAMPLE_BYTES = 16 << 20  # of text in which frequent minimisers are looked for; it only decides how windows are dealt
 RUN = np.dtype([("doc", "<i8"), ("text_key", "<i2"), ("word", "<i4"), ("words", "<i4")])
 REPEATS = "doc_id long, text_key short, begin int, end int"
 ZSTD = pa.Codec("zstd", compression_level=6)
 
 
+def _span_sizes(window: int) -> tuple[int, ...]:
+    """Words of the spans whose smallest hash leads a window: at first, and where that one is too frequent."""
+    return min(2, window), window // 2 + 1, window
+
+
+def _lowest(words: Words, hashes: SpanHashes, begin: np.ndarray, size: int, window: int) -> np.ndarray:
+    """The smallest hash of a span of ``size`` words in each window that starts at ``begin``."""
+    low = hashes(words.start[begin], words.start[begin + size])
+    for step in range(1, window - size + 1):
+        low = np.minimum(low, hashes(words.start[begin + step], words.start[begin + step + size]))
+    return low
+
+
 def _minimisers(words: Words, hashes: SpanHashes, window: int) -> tuple[np.ndarray, np.ndarray]:
     """First word and minimiser of every window."""
-    h = hashes(words.start[:-1], words.start[1:])
-    pairs = mixed(h[:-1] * np.uint64(3) + h[1:])
-    left, reach = window - 1, 1  # the minimum over `reach` pairs grows to one over `left` pairs
-    low = pairs
+    size = _span_sizes(window)[0]
+    low = hashes(words.start[:-size], words.start[size:])
+    left, reach = window - size + 1, 1  # the minimum over `reach` spans grows to one over `left` spans
     while reach < left:
         step = min(reach, left - reach)
         low = np.minimum(low[:-step], low[step:])
@@ -47,7 +65,39 @@ def _minimisers(words: Words, hashes: SpanHashes, window: int) -> tuple[np.ndarr
     return begin[whole], low[whole]
 
 
-def _pack(part: pa.RecordBatch, window: int, buckets: int) -> pa.RecordBatch | None:
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Whether each value is in ``known``, which is sorted."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+def frequent_minimisers(docs: DataFrame, total: int, window: int, buckets: int) -> np.ndarray:
+    """Minimisers, in order, whose windows alone would fill a bucket; estimated from a sample of the ``total`` bytes of text."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                words = words_of(part.column("text"))
+                if len(words.start) <= window:
+                    continue
+                hashes = SpanHashes(words.data)
+                begin, low = _minimisers(words, hashes, window)
+                keys, counts = [None], [len(low)]
+                for found in (low, _lowest(words, hashes, begin, _span_sizes(window)[1], window)):
+                    key, n = np.unique(found, return_counts=True)
+                    often = 4 * buckets * n > len(low)  # the others are hardly frequent in the whole sample
+                    keys += key[often].view(np.int64).tolist()
+                    counts += n[often].tolist()
+                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(counts, pa.int64())], ["key", "n"])
+
+    sample = docs.where("text IS NOT NULL").select("text").sample(min(1.0, SAMPLE_BYTES / max(1, total)), seed=1)
+    seen = dict(sample.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n")).collect())
+    windows = seen.pop(None, 0)
+    return np.sort(np.array([key for key, n in seen.items() if n * buckets > windows], np.int64).view(np.uint64))
+
+
+def _pack(part: pa.RecordBatch, window: int, buckets: int, frequent: np.ndarray) -> pa.RecordBatch | None:
     """One row per bucket with the super-k-mers of a slice of documents; bucket -1 has repeats found already."""
     words = words_of(part.column("text"))
     if len(words.start) <= window:
@@ -56,6 +106,9 @@ def _pack(part: pa.RecordBatch, window: int, buckets: int) -> pa.RecordBatch | N
     begin, low = _minimisers(words, hashes, window)
     if not len(begin):
         return None
+    for size in _span_sizes(window)[1:]:
+        again = np.flatnonzero(_among(low, frequent))
+        low[again] = _lowest(words, hashes, begin[again], size, window)
     head = np.flatnonzero(np.r_[True, (low[1:] != low[:-1]) | (begin[1:] != begin[:-1] + 1)])
     runs = np.zeros(len(head), RUN)
     first = begin[head]
@@ -154,25 +207,30 @@ def _ranges(runs: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.Table:
     return pa.table([pa.array(np.ascontiguousarray(c)) for c in columns], ["doc_id", "text_key", "begin", "end"])
 
 
-def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Word ranges (``begin`` to before ``end``) covered by windows that also start in a document with a smaller id.
-
-    Takes ``doc_id``, ``text`` and ``text_key``, a short hash of the text that tells
-    rows with the same ``doc_id`` apart.
-    """
+def packed_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The windows of all texts as packed strings, dealt over as many buckets as their size needs."""
     ship_package(docs.sparkSession)
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + 3 * total // BUCKET_BYTES
+    frequent = frequent_minimisers(docs, total, window, buckets)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
-                if (rows := _pack(part, window, buckets)) is not None:
+                if (rows := _pack(part, window, buckets, frequent)) is not None:
                     yield rows
 
     packed = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text_key", "text")
-    packed = packed.mapInArrow(pack, "bucket long, runs binary, runs_size long, text binary, text_size long")
-    return packed.groupBy("bucket").applyInArrow(lambda table: _repeats(table, window), REPEATS)
+    return packed.mapInArrow(pack, "bucket long, runs binary, runs_size long, text binary, text_size long")
+
+
+def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Word ranges (``begin`` to before ``end``) covered by windows that also start in a document with a smaller id.
+
+    Takes ``doc_id``, ``text`` and ``text_key``, a short hash of the text that tells
+    rows with the same ``doc_id`` apart.
+    """
+    return packed_windows(docs, window).groupBy("bucket").applyInArrow(lambda table: _repeats(table, window), REPEATS)
 
 
 def _without(texts: pa.Array, begins: list, ends: list) -> tuple[np.ndarray, np.ndarray, pa.Array]:

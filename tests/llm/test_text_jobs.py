@@ -98,6 +98,25 @@ def test_repeated_passages(docs, texts, none):
     assert repeated_passages.remove_repeats(none).count() == 0
 
 
+def test_windows_of_a_frequent_word_pair_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "BUCKET_BYTES", 20_000)
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"of the w{n}" for n in rng.integers(0, 5000, 150)) for _ in range(300)]
+    texts += [texts[7][40:900], texts[8][:700] + " of the end"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    sizes = repeated_passages.packed_windows(docs.selectExpr("*", "0S text_key")).groupBy("bucket").sum("text_size").collect()
+    assert max(size for _, size in sizes) < 100_000
+
+    seen, removed = set(), {}
+    for k, text in enumerate(texts):
+        words = text.split(" ")
+        windows = [tuple(words[i : i + 13]) for i in range(len(words) - 12)]
+        removed[k] = len({i + j for i, w in enumerate(windows) if w in seen for j in range(13)})
+        seen.update(windows)
+    assert removed[300] > 100 and removed[301] > 100
+    assert {r.doc_id: r.n_removed for r in repeated_passages.remove_repeats(docs).collect()} == removed
+
+
 def test_exact_copies(docs, texts, none):
     groups = {}
     for i, t in texts.items():
