@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import parse_day
 from shelfcast.functions.masks import cycle_length, cycle_start, is_valid_mask, pad_mask
 from shelfcast.functions.numbers import daily_units, percent
 
@@ -55,3 +56,12 @@ def test_percent_rounds_from_exact_ratio(spark):
     df = spark.createDataFrame([(2, 3), (1, 8), (0, 0), (5, 5)], "a long, b long")
     got = [r[0] for r in df.select(percent(F.col("a"), F.col("b"))).collect()]
     assert got == [66.67, 12.5, None, 100.0]
+
+
+def test_days_are_read_in_both_forms_without_failed_attempts(spark):
+    # Made-up day texts, some of them no real days.
+    texts = {"20240229": "2024-02-29", " 2024-03-01 ": "2024-03-01", "20230229": None, "2024-2-1": None, "2024-13-01": None,
+             "20240101\n": None, "202401011": None, "00000101": None, "": None, None: None, "2024-01-01T00": None, "2024": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_day(F.col("t")).alias("dt"))
+    assert {r.t: r.dt and r.dt.isoformat() for r in rows.collect()} == texts
+    assert "gettimestamp" not in rows._jdf.queryExecution().toString().lower()
