@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import parse_day
 from shelfcast.functions.masks import cycle_length, cycle_start, is_valid_mask, pad_mask
 from shelfcast.functions.numbers import daily_units, percent
+from shelfcast.operators import ingest
+from shelfcast.sources.tables import Tables
 
 
 def brute_cycle_start(mask, day):
@@ -65,3 +67,8 @@ def test_days_are_read_in_both_forms_without_failed_attempts(spark):
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_day(F.col("t")).alias("dt"))
     assert {r.t: r.dt and r.dt.isoformat() for r in rows.collect()} == texts
     assert "gettimestamp" not in rows._jdf.queryExecution().toString().lower()
+
+
+def test_cleaning_parses_each_day_once(spark, small_dir, capsys):
+    ingest.clean_rows(Tables(spark, small_dir).movements, dt.date(2022, 1, 1), dt.date(2024, 6, 30)).explain()
+    assert capsys.readouterr().out.count("try_cast(") == 1
