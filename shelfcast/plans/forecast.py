@@ -15,7 +15,7 @@ from shelfcast.operators import cycles as cycle_ops
 from shelfcast.operators import demand as demand_ops
 from shelfcast.operators import forecast as fc
 from shelfcast.operators.features import training_range
-from shelfcast.operators.panel import days_between, demand_runs
+from shelfcast.operators.panel import days_between, demand_runs, panel_spans, spans_between
 from shelfcast.operators.schedule import mask_on_day, schedule_intervals
 from shelfcast.plans.common import daily_demand
 from shelfcast.plans.ingest import ingest_movements
@@ -30,6 +30,11 @@ PLANNED_MODELS = ("nlinear", "dlinear", "nhits", "gbt", "gbt_categorical")
 LATE_START = _dt.date(2024, 7, 5)  # a requested start some days after the data end
 
 
+def _demand_runs(spark: SparkSession, data_dir: str, run: WeeklyRun, daily: DataFrame | None = None) -> DataFrame:
+    daily = daily_demand(spark, data_dir, run) if daily is None else daily
+    return demand_runs(daily, run.as_of, run.cap_threshold, run.cap_value)
+
+
 def training_days(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN,
                   daily: DataFrame | None = None) -> DataFrame:
     """The forecast's training rows: panel days from the training start to the day before its start.
@@ -38,20 +43,38 @@ def training_days(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_R
     item_cd, dt, go_qty, go_qty_over, go_qty_cs, go_qty_cs_over``. ``daily`` is
     the daily demand, where the caller has it already.
     """
-    daily = daily_demand(spark, data_dir, run) if daily is None else daily
-    runs = demand_runs(daily, run.as_of, run.cap_threshold, run.cap_value)
-    return days_between(runs, run.train_start, run.forecast_start - _dt.timedelta(days=1))
+    return days_between(_demand_runs(spark, data_dir, run, daily), run.train_start, run.forecast_start - _dt.timedelta(days=1))
+
+
+def training_spans(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN,
+                   daily: DataFrame | None = None) -> DataFrame:
+    """:func:`training_days` with one row for each span of days with equal totals (``n_days``)."""
+    return spans_between(_demand_runs(spark, data_dir, run, daily), run.train_start, run.forecast_start - _dt.timedelta(days=1))
+
+
+def panel_training(panel: DataFrame, run: WeeklyRun, model: str) -> DataFrame:
+    """The training rows of a model from the panel: days for the trees, else spans of days with equal totals."""
+    if fc.canonical_model(model) in TREE_MODELS:
+        return training_range(panel, run.train_start, run.forecast_start)
+    return panel_spans(panel, run.train_start, min(run.as_of, run.forecast_start - _dt.timedelta(days=1)))
 
 
 def model_forecast(spark: SparkSession, data_dir: str, model: str, run: WeeklyRun = DEFAULT_RUN,
                    training: DataFrame | None = None) -> DataFrame:
-    """One model's forecast over the run's horizon for every series with training rows."""
-    training = training_days(spark, data_dir, run) if training is None else training
+    """One model's forecast over the run's horizon for every series with training rows.
+
+    ``training`` are those rows, where the caller has them. Trees read them
+    several times, so for these they should be written or checkpointed.
+    """
     name = fc.canonical_model(model)
     if name in TREE_MODELS:
-        out = fc.tree_forecast(cut_lineage(training), run.forecast_start, run.horizon, run.tree_lags, run.min_fit_days,
+        if training is None:
+            runs = cut_lineage(_demand_runs(spark, data_dir, run))
+            training = days_between(runs, run.train_start, run.forecast_start - _dt.timedelta(days=1))
+        out = fc.tree_forecast(training, run.forecast_start, run.horizon, run.tree_lags, run.min_fit_days,
                                categorical=name == "gbt_categorical")
         return out.select(*fc.OUTPUT_COLUMNS)
+    training = training_spans(spark, data_dir, run) if training is None else training
     return fc.forecast(training, name, run.forecast_start, run.horizon, run.input_size, run.min_fit_days)
 
 
@@ -107,18 +130,19 @@ def forecast_models(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT
                     models: tuple[str, ...] = ("NLinear", "dlinear", "drift")) -> DataFrame:
     """Several models over all series in one job, each model's rows kept apart."""
     names = list(dict.fromkeys(fc.canonical_model(m) for m in models))
-    training = training_days(spark, data_dir, run)
+    runs, last_day = _demand_runs(spark, data_dir, run), run.forecast_start - _dt.timedelta(days=1)
     if any(m in TREE_MODELS for m in names):
-        training = cut_lineage(training)
+        runs = cut_lineage(runs)
+    spans, days = (cut(runs, run.train_start, last_day) for cut in (spans_between, days_between))
     parts = []
     per_series = [m for m in names if m not in ("drift", *TREE_MODELS)]
     if per_series:
-        fits = fc.per_series_fits(training, per_series, run.input_size, run.horizon, run.min_fit_days)
+        fits = fc.per_series_fits(spans, per_series, run.input_size, run.horizon, run.min_fit_days)
         fits = fits.withColumn("dt", F.date_add(lit_date(run.forecast_start), F.col("step") - 1))
         parts.append(fc.with_model_units(fits).select("model", "dt", "stor_cd", "item_cd", "pred", "round_pred"))
     for m in names:
         if m in ("drift", *TREE_MODELS):
-            one = model_forecast(spark, data_dir, m, run, training).withColumn("model", F.lit(m))
+            one = model_forecast(spark, data_dir, m, run, days if m in TREE_MODELS else spans).withColumn("model", F.lit(m))
             parts.append(one.select("model", "dt", "stor_cd", "item_cd", "pred", "round_pred"))
     out = parts[0]
     for p in parts[1:]:
@@ -135,8 +159,7 @@ def forecast_weekly(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT
     its own run. ``panel`` is the panel, where it is prepared already.
     """
     panel = prepare_weekly_panel(spark, data_dir, run) if panel is None else panel
-    training = training_range(panel, run.train_start, run.forecast_start)
-    out = model_forecast(spark, data_dir, model, run, training)
+    out = model_forecast(spark, data_dir, model, run, panel_training(panel, run, model))
     root = output_path(spark, data_dir, "forecasts")
     write_run(out.withColumn("model", F.lit(fc.canonical_model(model))), root, run.forecast_start)
     return read_run(spark, root, run.forecast_start).select(*fc.OUTPUT_COLUMNS)
@@ -238,5 +261,5 @@ def minimum_delivery_plan(spark: SparkSession, data_dir: str, run: WeeklyRun = D
     """
     landed = ingest_movements(spark, data_dir, run)
     daily = demand_ops.daily_demand(landed, Tables(spark, data_dir).item_map, run.company)
-    drift = model_forecast(spark, data_dir, "drift", run, training_days(spark, data_dir, run, daily))
+    drift = model_forecast(spark, data_dir, "drift", run, training_spans(spark, data_dir, run, daily))
     return _write_plan(spark, data_dir, drift, run, "minimum_plans")

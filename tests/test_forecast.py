@@ -8,6 +8,7 @@ import pandas as pd
 from shelfcast.models import series as models
 from shelfcast.operators import backtest as bt
 from shelfcast.operators import forecast as fc
+from shelfcast.operators import panel as panel_ops
 from shelfcast.plans import forecast as plans
 
 D = dt.date
@@ -112,3 +113,21 @@ def test_next_plan_adds_up_its_own_forecast(spark, small_dir):
     most = days.groupby(["stor_cd", "item_cd"]).round_pred.max()
     planned = plan.groupby(["stor_cd", "item_cd"]).pred.max()
     assert (planned == most.loc[planned.index]).all()
+
+
+def test_spans_of_equal_totals_give_the_forecast_of_their_days(spark):
+    first = D(2024, 1, 1)
+    sold = [("S1", "A", k, 1 + k % 4) for k in range(0, 60, 3)] + [("S1", "B", 50, 2), ("S2", "A", 5, 1), ("S2", "A", 41, 7)]
+    daily = spark.createDataFrame([(s, i, first + dt.timedelta(days=k), q) for s, i, k, q in sold], "stor_cd string, item_cd string, dt date, go_qty long")
+    lo, hi = first + dt.timedelta(days=7), first + dt.timedelta(days=64)
+    runs = panel_ops.demand_runs(daily, hi, 3, 2)
+    days = panel_ops.days_between(runs, lo, hi)
+    start, keys = hi + dt.timedelta(days=1), ["stor_cd", "item_cd", "dt"]
+    for spans in (panel_ops.spans_between(runs, lo, hi), panel_ops.panel_spans(panel_ops.expand_runs(runs), lo, hi)):
+        assert spans.count() < days.count() / 2
+        for model in ("nlinear", "drift"):
+            want, got = (fc.forecast(rows, model, start, 14, 7, 21).toPandas().sort_values(keys, ignore_index=True) for rows in (days, spans))
+            pd.testing.assert_frame_equal(got, want)
+        past = [bt.per_series_backtest(rows, ["nlinear"], [D(2024, 2, 10), start], 7, 14, 21).toPandas() for rows in (days, spans)]
+        want, got = (rows.sort_values(["start_date", *keys], ignore_index=True) for rows in past)
+        pd.testing.assert_frame_equal(got, want)
