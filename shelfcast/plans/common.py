@@ -23,11 +23,11 @@ def holiday_days(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RU
     return holidays.load_holidays(Tables(spark, data_dir).holiday_payloads, run.span_start, run.as_of)
 
 
-def weekly_panel(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN) -> DataFrame:
-    """The panel the forecast stage reads (not persisted)."""
+def weekly_panel(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN, daily: DataFrame | None = None) -> DataFrame:
+    """The panel the forecast stage reads (not persisted). ``daily`` is the daily demand, where the caller has it already."""
     t = Tables(spark, data_dir)
     return panel.assemble_panel(
-        daily_demand(spark, data_dir, run),
+        daily_demand(spark, data_dir, run) if daily is None else daily,
         t.calendar,
         holiday_days(spark, data_dir, run),
         t.schedule,

@@ -112,3 +112,13 @@ def test_run_without_store_item_or_day_is_written(spark, tmp_path):
     scores = spark.createDataFrame([("total", "all", 3), ("store", "S1", 2)], "level string, key string, n long")
     write_run(scores, str(tmp_path), dt.date(2024, 1, 5))
     assert read_run(spark, str(tmp_path)).drop("run_date").orderBy("n").collect() == scores.orderBy("n").collect()
+
+
+def test_backfill_reads_the_movements_once(spark, data_root, monkeypatch):
+    calls, read = [], weekly.daily_demand
+    monkeypatch.setattr(weekly, "daily_demand", lambda *args: calls.append(args) or read(*args))
+    monkeypatch.setattr("shelfcast.plans.common.daily_demand", weekly.daily_demand)
+    dates = (dt.date(2024, 5, 3), dt.date(2024, 5, 10))
+    log = weekly.weekly_batch_backfill(spark, os.path.join(data_root, "sf0.001"), run_dates=dates).collect()
+    assert [r.status for r in log] == ["done"] * 3 + ["error"] + ["done"] * 4
+    assert len(calls) == 1
