@@ -19,13 +19,21 @@ date's training set is a cumulative sum of those merges. Squared-loss trees
 only see per-feature-vector label sums and counts, so merging identical
 examples (mean label, weight = count) yields the same trees from far fewer
 rows. The per-start models are fitted concurrently from driver threads.
+
+Days without demand repeat the day before, so a series is shuffled as one row
+with the days that changed its total. Its examples are made and merged in the
+task that holds it.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -34,21 +42,24 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import lit_date
 from shelfcast.models.series import CHUNK
-from shelfcast.session import cut_lineage
+from shelfcast.session import cut_lineage, ship_package
 
 SERIES = ["stor_cd", "item_cd"]
 GBT_PARAMS = {"maxDepth": 5, "stepSize": 0.1, "maxBins": 32, "seed": 7}
 TREES = 20
 FIT_THREADS = 4
-STATS = ("store_mean", "item_mean")
+STATS = {"store_mean": "stor_cd", "item_mean": "item_cd"}
+_EPOCH = _dt.date(1970, 1, 1)
 
 
-def _bin_edges(framed: DataFrame, before: _dt.date) -> dict[str, list[float]]:
-    """Quantiles of each demand statistic over the days before ``before``, from a sketch."""
+def _bin_edges(stats: dict[str, DataFrame], before: _dt.date) -> dict[str, list[float]]:
+    """Quantiles of each demand statistic over the series' days before ``before``, from a sketch."""
     shares = F.array(*[F.lit(k / GBT_PARAMS["maxBins"]) for k in range(1, GBT_PARAMS["maxBins"])])
-    seen = framed.where(F.col("dt") < lit_date(before))
-    found = seen.agg(*[F.percentile_approx(f"{s}_before", shares).alias(s) for s in STATS]).first()
-    return {s: sorted(set(found[s] or [])) for s in STATS}
+    edges = {}
+    for name, per_day in stats.items():
+        seen = per_day.where(F.col("dt") < lit_date(before)).select(F.explode(F.array_repeat("before", F.col("series"))).alias("mean"))
+        edges[name] = sorted(set(seen.agg(F.percentile_approx("mean", shares)).first()[0] or []))
+    return edges
 
 
 def _binned(stat: Column, edges: list[float]) -> Column:
@@ -56,66 +67,119 @@ def _binned(stat: Column, edges: list[float]) -> Column:
     return sum((F.when(stat > edge, 1.0).otherwise(0.0) for edge in edges), F.lit(0.0))
 
 
-def _stat_columns(training: DataFrame, key: str, prefix: str) -> DataFrame:
-    """Per key and day: mean daily capped demand over earlier days (``before``) and up to the day (``upto``)."""
+def _demand_means(training: DataFrame, key: str) -> DataFrame:
+    """Per key and day: ``series`` with that day and mean daily capped demand over earlier days (``before``) and up to the day (``upto``)."""
     per_day = training.groupBy(key, "dt").agg(
-        F.sum("go_qty_over").cast("double").alias("_s"), F.count(F.lit(1)).cast("double").alias("_n")
+        F.sum("go_qty_over").cast("double").alias("_s"), F.count(F.lit(1)).alias("series")
     )
     w = Window.partitionBy(key).orderBy("dt")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return per_day.select(
-        key, "dt",
-        (F.sum("_s").over(before) / F.sum("_n").over(before)).alias(f"{prefix}_before"),
-        (F.sum("_s").over(upto) / F.sum("_n").over(upto)).alias(f"{prefix}_upto"),
+        key, "dt", F.col("series").cast("int").alias("series"),
+        (F.sum("_s").over(before) / F.sum("series").over(before)).alias("before"),
+        (F.sum("_s").over(upto) / F.sum("series").over(upto)).alias("upto"),
     )
 
 
-def _framed(training: DataFrame, lags: int, horizon: int, target: str, categorical: bool) -> DataFrame:
-    """Training rows with lagged increases, future totals and the series' first training day."""
-    w = Window.partitionBy(*SERIES).orderBy("dt")
-    base = training.select(*SERIES, "dt", F.col(target).cast("double").alias("y"), "go_qty_over").withColumn(
-        "inc_0", F.col("y") - F.lag("y").over(w)
-    )
-    cols = [F.lag("inc_0", k).over(w).alias(f"inc_{k}") for k in range(1, lags)]
-    ahead = F.array(*[F.lead("y", s).over(w) for s in range(1, horizon + 1)]).alias("ahead")
-    first = F.min("dt").over(Window.partitionBy(*SERIES)).alias("first_dt")
-    framed = base.select("*", *cols, ahead, first)
-    if categorical:
-        for key, prefix in (("stor_cd", "store_mean"), ("item_cd", "item_mean")):
-            framed = framed.join(_stat_columns(training, key, prefix), [key, "dt"], "left")
-    return framed
+def _histories(training: DataFrame, first: _dt.date | None, target: str) -> DataFrame:
+    """One row a series: the ``days`` on which its total changed, or its first one, and the ``totals`` from each of them on."""
+    changes = training.where((F.col("go_qty_over") > 0) | (F.col("dt") == F.lit(first)))
+    rows = F.sort_array(F.collect_list(F.struct("dt", F.col(target).cast("double").alias("total")))).alias("rows")
+    return changes.groupBy(*SERIES).agg(rows).select(*SERIES, F.col("rows.dt").alias("days"), F.col("rows.total").alias("totals"))
+
+
+def _each_day(rows: pa.RecordBatch, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Days since 1970 and totals of some series with one entry a day up to ``end``, and where each series begins."""
+    day = rows.column("days").flatten().cast(pa.int32()).to_numpy().astype(np.int64)
+    upto = np.cumsum(pc.list_value_length(rows.column("days")).to_numpy())
+    following = np.append(day[1:], end + 1)
+    following[upto - 1] = end + 1
+    n_days = following - day
+    first = np.cumsum(n_days) - n_days
+    each = np.repeat(np.arange(len(day)), n_days)
+    days = day[each] + np.arange(len(each)) - first[each]
+    return days, rows.column("totals").flatten().to_numpy()[each], first[np.append(0, upto[:-1])]
 
 
 def feature_names(lags: int, categorical: bool) -> list[str]:
     return [f"inc_{k}" for k in range(lags)] + ["step"] + (list(STATS) if categorical else [])
 
 
-def _complete(lags: int):
-    cond = F.lit(True)
-    for k in range(lags):
-        cond = cond & F.col(f"inc_{k}").isNotNull()
-    return cond
-
-
-def _merged_by_cutoff(framed: DataFrame, starts: list[_dt.date], lags: int, edges: dict[str, list[float]]) -> DataFrame:
-    """Examples merged per feature vector and first usable start index ``k``."""
-    steps = F.posexplode(F.col("ahead")).alias("pos", "future")
-    ex = framed.where(_complete(lags)).select("*", steps).where(F.col("future").isNotNull())
-    target_day = F.date_add(F.col("dt"), F.col("pos") + 1)
-    k = None
-    for i, start in enumerate(sorted(starts)):
-        k = (F.when(target_day < lit_date(start), F.lit(i)) if k is None
-             else k.when(target_day < lit_date(start), F.lit(i)))
-    ex = ex.select(
-        *[F.col(f"inc_{j}") for j in range(lags)],
-        (F.col("pos") + 1).cast("double").alias("step"),
-        *[_binned(F.col(f"{s}_before"), e).alias(s) for s, e in edges.items()],
-        (F.col("future") - F.col("y")).alias("label"),
-        k.alias("k"),
-    ).where(F.col("k").isNotNull())
-    feats = feature_names(lags, bool(edges))
-    return ex.groupBy(*feats, "k").agg(F.sum("label").alias("label_sum"), F.count(F.lit(1)).alias("n"))
+SERIES_AT_ONCE = 500  # whose examples are merged together
+
+
+def _merged_by_cutoff(series: DataFrame, end: _dt.date, starts: list[_dt.date], lags: int, horizon: int, stats: list[str]) -> DataFrame:
+    """Examples merged per feature vector and first usable start index ``k``.
+
+    ``series`` are histories, with the bins of each statistic in ``stats`` for
+    the last days up to ``end``. A day's examples for all steps stay in one
+    row until they are merged. Days whose examples are all usable for the same
+    start are merged with each other, the others (``day`` not null) by day.
+    """
+    last, cutoffs = (end - _EPOCH).days, np.array([(s - _EPOCH).days for s in starts])
+    increases, sums = [f"inc_{k}" for k in range(lags)], [f"sum_{s}" for s in range(1, horizon + 1)]
+    keys = [*increases, *stats, "start", "day"]
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, SERIES_AT_ONCE):
+                rows = batch.slice(at, SERIES_AT_ONCE)
+                days, total, begin = _each_day(rows, last)
+                length = np.diff(np.append(begin, len(days)))
+                usable = (np.arange(len(days)) - np.repeat(begin, length) >= lags) & (days < min(last, cutoffs[-1] - 1))
+                here = np.flatnonzero(usable)
+                day, now = days[here], total[here]
+                start = np.searchsorted(cutoffs, day + 1, "right")
+                whole = np.minimum(cutoffs[start] - 1, last) - day >= horizon
+                columns = {name: total[here - k] - total[here - k - 1] for k, name in enumerate(increases)}
+                for name in stats:
+                    bins = rows.column(name)
+                    size = pc.fill_null(pc.list_value_length(bins), 0).to_numpy()
+                    from_end = np.repeat(np.cumsum(size), length)[here] - 1 - (last - day)
+                    known = np.repeat(size > 0, length)[here]
+                    values = np.append(bins.flatten().to_numpy(), 0)
+                    columns[name] = values[np.where(known, from_end, -1)].astype(float)
+                columns |= {"start": start, "day": pa.array(day, pa.int64(), mask=whole)}
+                for s, name in enumerate(sums, 1):
+                    columns[name] = np.where(day + s <= last, total[np.minimum(here + s, len(total) - 1)] - now, 0.0)
+                columns["n"] = np.ones(len(here), np.int64)
+                merged = pa.table(columns).group_by(keys, use_threads=False).aggregate([(c, "sum") for c in (*sums, "n")])
+                merged = merged.select([*keys, *[f"{c}_sum" for c in (*sums, "n")]]).rename_columns([*keys, *sums, "n"])
+                yield from merged.combine_chunks().to_batches()
+
+    schema = ", ".join([*[f"{c} double" for c in (*increases, *stats)], "start long, day long", *[f"{c} double" for c in sums], "n long"])
+    ship_package(series.sparkSession)
+    merged = series.mapInArrow(merge, schema).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in (*sums, "n")])
+    steps = merged.select(*keys, "n", F.posexplode(F.array(*sums)).alias("pos", "label_sum")).withColumn("target", F.col("day") + F.col("pos") + 1)
+    k = F.when(F.col("day").isNull(), F.col("start"))
+    for i, cutoff in enumerate(cutoffs.tolist()):
+        k = k.when((F.col("target") < cutoff) & (F.col("target") <= last), F.lit(i))
+    feats = feature_names(lags, bool(stats))
+    steps = steps.withColumns({"k": k, "step": (F.col("pos") + 1).cast("double")}).where(F.col("k").isNotNull())
+    return steps.groupBy(*feats, "k").agg(F.sum("label_sum").alias("label_sum"), F.sum("n").alias("n"))
+
+
+def _last_days(series: DataFrame, end: _dt.date, starts: list[_dt.date], lags: int, min_days: int) -> DataFrame:
+    """Per start date, total and last increases of each series with enough days before it: ``dt`` is the day before the start."""
+    last, wanted = (end - _EPOCH).days, [(s - _EPOCH).days - 1 for s in starts]
+    schema = ", ".join(["stor_cd string, item_cd string, dt date, y double", *[f"inc_{k} double" for k in range(lags)]])
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, SERIES_AT_ONCE):
+                rows = batch.slice(at, SERIES_AT_ONCE)
+                days, total, begin = _each_day(rows, last)
+                for day in wanted:
+                    seen = day - days[begin]
+                    own = np.flatnonzero((seen >= max(lags, min_days - 1)) & (day <= last))
+                    here = begin[own] + seen[own]
+                    columns = {c: rows.column(c).take(pa.array(own)) for c in SERIES}
+                    columns |= {"dt": pa.array(np.full(len(own), day, np.int32)).cast(pa.date32()), "y": total[here]}
+                    yield pa.RecordBatch.from_pydict(columns | {f"inc_{k}": total[here - k] - total[here - k - 1] for k in range(lags)})
+
+    ship_package(series.sparkSession)
+    return series.mapInArrow(pick, schema)
 
 
 ROWS_PER_FIT_PARTITION = 200_000  # merged examples per partition while fitting
@@ -149,9 +213,15 @@ def pooled_gbt(training: DataFrame, starts: list[_dt.date] | _dt.date, horizon:
     starts = sorted([starts] if isinstance(starts, _dt.date) else starts)
     feats = feature_names(lags, categorical)
     chunk = min(horizon, CHUNK)
-    framed = _framed(training, lags, chunk, target, categorical)
-    edges = _bin_edges(framed, starts[0]) if categorical else {}
-    merged = _merged_by_cutoff(framed, starts, lags, edges).persist(StorageLevel.MEMORY_AND_DISK)
+    first, end = training.agg(F.min("dt"), F.max("dt")).first()
+    series = cut_lineage(_histories(training, first, target))
+    stats = {name: cut_lineage(_demand_means(training, key)) for name, key in STATS.items()} if categorical else {}
+    edges = _bin_edges(stats, starts[0])
+    examples = series
+    for name, per_day in stats.items():  # each series takes along its store's and its item's bins, one a day
+        bins = F.sort_array(F.collect_list(F.struct("dt", _binned(F.col("before"), edges[name]).cast("tinyint").alias("bin"))))
+        examples = examples.join(per_day.groupBy(STATS[name]).agg(bins.alias(name)).withColumn(name, F.col(f"{name}.bin")), STATS[name], "left")
+    merged = _merged_by_cutoff(examples, end or starts[-1], starts, lags, chunk, list(stats)).persist(StorageLevel.MEMORY_AND_DISK)
 
     def train_for(i: int) -> DataFrame:
         upto = merged.where(F.col("k") <= i).groupBy(*feats).agg(
@@ -166,13 +236,15 @@ def pooled_gbt(training: DataFrame, starts: list[_dt.date] | _dt.date, horizon:
         merged.unpersist()
 
     assembler = VectorAssembler(inputCols=feats, outputCol="features")
-    eligible = (F.datediff("dt", "first_dt") + 1) >= min_days
-    last_days = framed.where(F.col("dt").isin([start - _dt.timedelta(days=1) for start in starts]) & _complete(lags) & eligible)
-    last_days = cut_lineage(last_days.drop("ahead"))  # one pass over the training rows for all start dates
+    last_days = _last_days(series, end or starts[-1], starts, lags, min_days)
+    for name, per_day in stats.items():
+        mean = per_day.select(STATS[name], "dt", _binned(F.col("upto"), edges[name]).alias(name))
+        last_days = last_days.join(mean, [STATS[name], "dt"], "left").fillna(0.0, [name])
+    last_days = cut_lineage(last_days)  # one pass over the series for all start dates
     outputs = []
     for start, model in zip(starts, models, strict=True):
         last = last_days.where(F.col("dt") == lit_date(start - _dt.timedelta(days=1)))
-        last = last.select(*SERIES, "y", *[f"inc_{j}" for j in range(lags)], *[_binned(F.col(f"{s}_upto"), e).alias(s) for s, e in edges.items()])
+        last = last.select(*SERIES, "y", *[f"inc_{j}" for j in range(lags)], *stats)
         for done in range(0, horizon, chunk):
             ahead = _one_round(last, model, assembler, chunk)
             outputs.append(ahead.select(lit_date(start).alias("start_date"), *SERIES, F.posexplode("path").alias("at", "pred"), F.col("path"), "y")

@@ -4,7 +4,9 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
+from shelfcast.models import pooled
 from shelfcast.models import series as models
 from shelfcast.operators import backtest as bt
 from shelfcast.operators import forecast as fc
@@ -131,3 +133,27 @@ def test_spans_of_equal_totals_give_the_forecast_of_their_days(spark):
         past = [bt.per_series_backtest(rows, ["nlinear"], [D(2024, 2, 10), start], 7, 14, 21).toPandas() for rows in (days, spans)]
         want, got = (rows.sort_values(["start_date", *keys], ignore_index=True) for rows in past)
         pd.testing.assert_frame_equal(got, want)
+
+
+def test_tree_examples_are_merged_from_one_row_a_series(spark):
+    day, bins = dt.date(2024, 3, 1), {"S1": list(range(30)), "S2": None}
+    sales = {("S1", "A"): [1, 0, 2, 0, 0, 1] * 5, ("S2", "B"): [2, 0, 1] * 8}  # the second series begins six days later
+    rows, expected = [], {}
+    starts, end = [day + dt.timedelta(days=k) for k in (24, 27, 32)], day + dt.timedelta(days=29)
+    for (store, item), qty in sales.items():
+        total, first = np.cumsum(qty), 30 - len(qty)
+        rows += [(store, item, day + dt.timedelta(days=first + k), q, int(t)) for k, (q, t) in enumerate(zip(qty, total, strict=True))]
+        for k in range(2, len(qty)):
+            for step in range(1, min(4, len(qty) - 1 - k) + 1):
+                cutoff = next(i for i, s in enumerate(starts) if day + dt.timedelta(days=first + k + step) < s)
+                key = (qty[k], qty[k - 1], step, bins[store][first + k] if bins[store] else 0, cutoff)
+                label, n = expected.get(key, (0, 0))
+                expected[key] = label + int(total[k + step] - total[k]), n + 1
+    training = spark.createDataFrame(rows, "stor_cd string, item_cd string, dt date, go_qty_over long, go_qty_cs_over long")
+    series = pooled._histories(training, day, "go_qty_cs_over")
+    assert series.count() == 2
+    known = spark.createDataFrame(list(bins.items()), "stor_cd string, store_mean array<tinyint>")
+    item = F.when(F.col("stor_cd") == "none", F.array(F.lit(0).cast("tinyint"))).alias("item_mean")
+    merged = pooled._merged_by_cutoff(series.join(known, "stor_cd").select("*", item), end, starts, 2, 4, ["store_mean", "item_mean"])
+    found = {(r.inc_0, r.inc_1, r.step, r.store_mean, r.k): (r.label_sum, r.n) for r in merged.collect()}
+    assert found == expected
