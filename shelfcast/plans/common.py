@@ -9,14 +9,19 @@ from shelfcast.operators import demand, holidays, ingest, panel
 from shelfcast.sources.tables import Tables
 
 
+MOVEMENTS_PER_TASK = 500_000  # so that the memory of a task does not grow with the table
+
+
 def clean_movements(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN) -> DataFrame:
     """Valid, normalized movement rows (copies not yet removed)."""
     return ingest.clean_rows(Tables(spark, data_dir).movements, run.span_start, run.as_of)
 
 
 def daily_demand(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN) -> DataFrame:
+    """Daily demand of the run's company, in as many tasks as the movements need."""
     t = Tables(spark, data_dir)
-    return demand.daily_demand(clean_movements(spark, data_dir, run), t.item_map, run.company)
+    tasks = max(spark.sparkContext.defaultParallelism, -(-t.movements.count() // MOVEMENTS_PER_TASK))
+    return demand.daily_demand(clean_movements(spark, data_dir, run), t.item_map, run.company, tasks)
 
 
 def holiday_days(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN) -> DataFrame:

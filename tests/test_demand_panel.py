@@ -31,6 +31,15 @@ def test_daily_demand_counts_copies_once_drops_returns_and_remaps(spark):
     assert got == [("S1", "NEW", D(2024, 6, 1), 3), ("S2", "A", D(2024, 6, 3), 4)]
 
 
+def test_daily_demand_is_dealt_by_series_once(spark):
+    rows = [(f"m{k}", "KRA", f"S{k % 5}", "OLD" if k % 2 else "NEW", D(2024, 6, 1 + k % 3), 1) for k in range(60)]
+    item_map = spark.createDataFrame([("OLD", "NEW", D(2023, 1, 1))], "old_item_cd string, new_item_cd string, valid_from date")
+    daily = demand_ops.daily_demand(movements(spark, rows + rows[:9]), item_map, "KRA", tasks=3)
+    totals = demand_ops.running_total(daily)
+    assert totals.rdd.getNumPartitions() == 3
+    assert sorted(tuple(r) for r in totals.collect()) == [(f"S{s}", "NEW", D(2024, 6, d), 4, 4 * d) for s in range(5) for d in (1, 2, 3)]
+
+
 def test_cap_quantity_caps_bulk_days(spark):
     df = spark.createDataFrame([(q,) for q in [0, 1, 2, 3, 7]], "go_qty long")
     got = [r["go_qty_over"] for r in demand_ops.cap_quantity(df, 3, 2).collect()]
