@@ -130,9 +130,7 @@ def forecast_models(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT
                     models: tuple[str, ...] = ("NLinear", "dlinear", "drift")) -> DataFrame:
     """Several models over all series in one job, each model's rows kept apart."""
     names = list(dict.fromkeys(fc.canonical_model(m) for m in models))
-    runs, last_day = _demand_runs(spark, data_dir, run), run.forecast_start - _dt.timedelta(days=1)
-    if any(m in TREE_MODELS for m in names):
-        runs = cut_lineage(runs)
+    runs, last_day = cut_lineage(_demand_runs(spark, data_dir, run)), run.forecast_start - _dt.timedelta(days=1)
     spans, days = (cut(runs, run.train_start, last_day) for cut in (spans_between, days_between))
     parts = []
     per_series = [m for m in names if m not in ("drift", *TREE_MODELS)]
