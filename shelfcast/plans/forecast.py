@@ -20,7 +20,7 @@ from shelfcast.operators.schedule import mask_on_day, schedule_intervals
 from shelfcast.plans.common import daily_demand
 from shelfcast.plans.ingest import ingest_movements
 from shelfcast.plans.panel import prepare_weekly_panel, series_channels
-from shelfcast.session import cut_lineage, output_path
+from shelfcast.session import cut_lineage, dealt_by, output_path
 from shelfcast.sources.runs import read_run, write_run
 from shelfcast.sources.tables import Tables
 
@@ -127,11 +127,14 @@ def forecast_recursive(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFA
 
 
 def forecast_models(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN,
-                    models: tuple[str, ...] = ("NLinear", "dlinear", "drift")) -> DataFrame:
-    """Several models over all series in one job, each model's rows kept apart."""
+                    models: tuple[str, ...] = ("NLinear", "dlinear", "drift"), runs: DataFrame | None = None) -> DataFrame:
+    """Several models over all series in one job, each model's rows kept apart.
+
+    ``runs`` are the checkpointed demand days with their running totals, where the caller has them.
+    """
     names = list(dict.fromkeys(fc.canonical_model(m) for m in models))
-    runs, last_day = cut_lineage(_demand_runs(spark, data_dir, run)), run.forecast_start - _dt.timedelta(days=1)
-    spans, days = (cut(runs, run.train_start, last_day) for cut in (spans_between, days_between))
+    runs, last_day = cut_lineage(_demand_runs(spark, data_dir, run)) if runs is None else runs, run.forecast_start - _dt.timedelta(days=1)
+    spans, days = spans_between(dealt_by(runs, *fc.SERIES), run.train_start, last_day), days_between(runs, run.train_start, last_day)
     parts = []
     per_series = [m for m in names if m not in ("drift", *TREE_MODELS)]
     if per_series:
@@ -168,10 +171,11 @@ HORIZON_REQUESTS = [(_dt.date(2024, 7, 5), 14), (_dt.date(2024, 7, 1), 14), (_dt
 
 
 def resolve_horizon(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN,
-                    requests: list[tuple[_dt.date, int]] = HORIZON_REQUESTS) -> DataFrame:
+                    requests: list[tuple[_dt.date, int]] = HORIZON_REQUESTS, daily: DataFrame | None = None) -> DataFrame:
     """Forecast start and length per request: a start after the data's last day + 1 moves back to it
-    and the horizon grows by the skipped days; otherwise the request is a backtest, unchanged."""
-    last = daily_demand(spark, data_dir, run).agg(F.max("dt").alias("last_day"))
+    and the horizon grows by the skipped days; otherwise the request is a backtest, unchanged.
+    ``daily`` are the days with demand, where the caller has them."""
+    last = (daily_demand(spark, data_dir, run) if daily is None else daily).agg(F.max("dt").alias("last_day"))
     reqs = F.array(*[F.struct(lit_date(d).alias("requested_start"), F.lit(n).alias("requested_days"))
                      for d, n in requests])
     rows = last.select("last_day", F.inline(reqs))
@@ -185,9 +189,10 @@ def resolve_horizon(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT
     )
 
 
-def requested_run(spark: SparkSession, data_dir: str, run: WeeklyRun, start: _dt.date, days: int) -> WeeklyRun:
+def requested_run(spark: SparkSession, data_dir: str, run: WeeklyRun, start: _dt.date, days: int,
+                  daily: DataFrame | None = None) -> WeeklyRun:
     """The run that covers a request: if the data end before ``start``, it begins on the day after them."""
-    found = resolve_horizon(spark, data_dir, run, [(start, days)]).first()
+    found = resolve_horizon(spark, data_dir, run, [(start, days)], daily).first()
     return run if found["start"] is None else run.with_(forecast_start=found["start"], horizon=found["days"])
 
 
@@ -210,9 +215,10 @@ def plan_requested_start(spark: SparkSession, data_dir: str, run: WeeklyRun = DE
     days between the data's end and it), and the plans are made from what was
     written. Masks are those in force when the forecast begins.
     """
-    covering = requested_run(spark, data_dir, run, start, days)
+    runs = cut_lineage(_demand_runs(spark, data_dir, run))  # tells where the data end, and all models learn from it
+    covering = requested_run(spark, data_dir, run, start, days, runs)
     root = output_path(spark, data_dir, "requested_forecasts")
-    write_run(forecast_models(spark, data_dir, covering, models), root, start)
+    write_run(forecast_models(spark, data_dir, covering, models, runs), root, start)
     daily = read_run(spark, root, start).withColumn("run_date", lit_date(covering.forecast_start))
     masked = mask_on_day(daily, schedule_intervals(Tables(spark, data_dir).schedule), dt_col="run_date")
     return cycle_ops.cycle_max(masked, ["model", "stor_cd", "item_cd"]).select("model", "dt", "stor_cd", "item_cd", "pred", "n_days")

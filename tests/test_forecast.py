@@ -157,3 +157,15 @@ def test_tree_examples_are_merged_from_one_row_a_series(spark):
     merged = pooled._merged_by_cutoff(series.join(known, "stor_cd").select("*", item), end, starts, 2, 4, ["store_mean", "item_mean"])
     found = {(r.inc_0, r.inc_1, r.step, r.store_mean, r.k): (r.label_sum, r.n) for r in merged.collect()}
     assert found == expected
+
+
+def test_a_requested_plan_reads_the_movements_once(spark, small_dir, monkeypatch):
+    calls, read = [], plans.daily_demand
+    monkeypatch.setattr(plans, "daily_demand", lambda *args: calls.append(args) or read(*args))
+    assert plans.plan_requested_start(spark, small_dir, models=("nlinear",)).count() > 0
+    assert len(calls) == 1
+
+
+def test_models_are_fitted_on_all_cores(spark, small_dir):
+    fitted = plans.forecast_models(spark, small_dir, models=("nlinear",))
+    assert fitted.rdd.getNumPartitions() >= 3 * spark.sparkContext.defaultParallelism
