@@ -21,7 +21,7 @@ SPLIT_DAY = day("2024-06-14")  # backtest start of the time-split and training-r
 def prepare_weekly_panel(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN) -> DataFrame:
     """Build the gap-free daily panel and write it under the as-of run date (replacing only that run)."""
     root = output_path(spark, data_dir, "panel")
-    write_run(weekly_panel(spark, data_dir, run), root, run.as_of)
+    write_run(weekly_panel(spark, data_dir, run), root, run.as_of, in_order=True)  # days follow from a window over each series
     return read_run(spark, root, run.as_of).select(*panel_ops.PANEL_COLUMNS)
 
 

@@ -19,9 +19,13 @@ def _in_order(df: DataFrame) -> DataFrame:
     return df.sortWithinPartitions(*order) if order else df
 
 
-def write_run(df: DataFrame, root: str, run_date: _dt.date, fmt: str = "parquet") -> None:
-    """Write ``df`` as the run ``run_date`` of the table at ``root``, replacing only that run."""
-    _in_order(df.drop("run_date")).write.mode("overwrite").format(fmt).save(f"{root}/run_date={run_date.isoformat()}")
+def write_run(df: DataFrame, root: str, run_date: _dt.date, fmt: str = "parquet", in_order: bool = False) -> None:
+    """Write ``df`` as the run ``run_date`` of the table at ``root``, replacing only that run.
+
+    Rows that come ``in_order`` already are not sorted again.
+    """
+    rows = df.drop("run_date")
+    (rows if in_order else _in_order(rows)).write.mode("overwrite").format(fmt).save(f"{root}/run_date={run_date.isoformat()}")
 
 
 def write_runs(df: DataFrame, root: str, fmt: str = "parquet") -> None:

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.plans import weekly
+from shelfcast.plans import saved_runs, weekly
 from shelfcast.sources.runs import read_run, write_run
 
 
@@ -122,3 +122,17 @@ def test_backfill_reads_the_movements_once(spark, data_root, monkeypatch):
     log = weekly.weekly_batch_backfill(spark, os.path.join(data_root, "sf0.001"), run_dates=dates).collect()
     assert [r.status for r in log] == ["done"] * 3 + ["error"] + ["done"] * 4
     assert len(calls) == 1
+
+
+def test_batch_reads_the_movements_once(spark, small_dir, monkeypatch):
+    calls, read = [], weekly.daily_demand
+    for plans in ("common", "forecast", "panel", "saved_runs"):
+        monkeypatch.setattr(f"shelfcast.plans.{plans}.daily_demand", lambda *args: calls.append(args) or read(*args))
+    day = dt.date(2024, 6, 14)
+    log = weekly.run_weekly_batch(spark, small_dir, run_date=day).collect()
+    assert [r.status for r in log] == ["done"] * 4
+    assert len(calls) == 1
+    run = weekly.DEFAULT_RUN.with_(as_of=weekly.DEFAULT_RUN.as_of - dt.timedelta(days=14))
+    plan, _ = saved_runs.plan_rows(spark, small_dir, run, day)
+    written = read_run(spark, weekly.output_path(spark, small_dir, "plans"), day).select(*plan.columns)
+    assert {tuple(r) for r in written.collect()} == {tuple(r) for r in plan.collect()}
