@@ -63,12 +63,13 @@ def series_channels(training: DataFrame, codes: DataFrame, active: DataFrame, fe
                     target: str = "go_qty_cs_over") -> DataFrame:
     """Per training row, the target followed by the codes of the series' active features, as doubles.
 
-    The code dictionary has a few hundred values.
+    The code dictionary has a few hundred values, so it goes to every task: dealt
+    by value, nearly all rows would meet in the task of the most frequent one.
     """
     rows = training.join(active, SERIES, "left")
     for f in features:
         d = codes.where(F.col("feature") == f).select(F.col("value").alias(f"_v_{f}"), F.col("code").alias(f"_c_{f}"))
-        rows = rows.join(d, rows[f].cast("string") == F.col(f"_v_{f}"), "left")
+        rows = rows.join(F.broadcast(d), rows[f].cast("string") == F.col(f"_v_{f}"), "left")
     parts = [F.when(F.array_contains(F.col("active"), f), F.col(f"_c_{f}").cast("double")) for f in features]
     channels = F.concat(
         F.array(F.col(target).cast("double")),

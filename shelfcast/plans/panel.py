@@ -12,7 +12,7 @@ from shelfcast.operators import features as feat_ops
 from shelfcast.operators import panel as panel_ops
 from shelfcast.operators.schedule import drop_closed_stores as drop_closed_op
 from shelfcast.plans.common import daily_demand, holiday_days, weekly_panel
-from shelfcast.session import cut_lineage, output_path
+from shelfcast.session import cut_lineage, dealt_by, output_path
 from shelfcast.sources.runs import read_run, write_run
 
 SPLIT_DAY = day("2024-06-14")  # backtest start of the time-split and training-range views
@@ -117,7 +117,7 @@ def series_channels(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT
     training = cut_lineage(wanted)  # the codes, the active channels and the rows all read it
     codes = feat_ops.label_encode(training, run.features)
     active = feat_ops.constant_features(training, run.features)
-    return feat_ops.series_channels(training, codes, active, run.features)
+    return feat_ops.series_channels(dealt_by(training, "stor_cd", "item_cd"), codes, active, run.features)
 
 
 def lag_windows(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN) -> DataFrame:

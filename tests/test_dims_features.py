@@ -153,3 +153,11 @@ def test_daily_demand_ignores_row_order_and_partitioning(spark):
             results.append(sorted(tuple(r) for r in demand_ops.daily_demand(frame, item_map, "KRA").collect()))
     assert all(r == results[0] for r in results)
     assert results[0]
+
+
+def test_channels_are_joined_without_dealing_rows_by_value(spark, small_dir, capsys):
+    from shelfcast.plans import panel
+
+    panel.series_channels(spark, small_dir).explain()
+    dealt = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning" in line]
+    assert dealt and not [line for line in dealt if "hashpartitioning(cast(" in line or "hashpartitioning(holiday" in line]
