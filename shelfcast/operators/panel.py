weekly_batch_backfill: keep the panel's rows with their series for all missed dates

Symptom: the backfill shuffled about nine times the size of its input, most of it panel rows that have one entry a day and series.
Evidence: for each date, the panel was shuffled by day to join the calendar and the holidays, and the daily demand was shuffled again to total it and to verify a forecast.
Fix: the calendar and the holidays, which have one row a day, are sent to every task; the running totals are summed and saved once and cut off at each date; verification reads only the sales of the week it scores.
Effect: at 1 GB of input CPU 3128 -> 2121 s, shuffle 10.89 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.21 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 906 -> 323 MB; at 6 GB of input CPU 17349 -> 10359 s, shuffle 68.03 -> 10.97 GB, spill 8.06 -> 7.49 GB, read 7.07 -> 7.43 GB, longest task 39 -> 31 s, peak JVM execution memory of a task 885 -> 927 MB; with hot keys, at 1 GB of input CPU 3950 -> 2242 s, shuffle 10.33 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.16 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 906 -> 520 MB.

@@ -54,6 +54,11 @@ def demand_runs(daily: DataFrame, as_of: _dt.date, threshold: int, cap: int) ->
     )
 
 
+def runs_until(runs: DataFrame, as_of: _dt.date) -> DataFrame:
+    """:func:`demand_runs` as of an earlier day: totals only look back, so they are cut off and not summed again."""
+    return runs.where(F.col("dt") <= lit_date(as_of)).withColumn("next_dt", F.least("next_dt", F.date_add(lit_date(as_of), 1)))
+
+
 def expand_runs(runs: DataFrame) -> DataFrame:
     """Every day of every series: demand days keep their quantities, inserted days get 0.
 
@@ -161,27 +166,20 @@ def realigned(week_col: str, prev_col: str):
     return F.when(cond, F.col(prev_col)).otherwise(F.col(week_col))
 
 
-def assemble_panel(
-    daily: DataFrame,
-    calendar: DataFrame,
-    holidays: DataFrame,
-    schedule: DataFrame,
-    as_of: _dt.date,
-    threshold: int,
-    cap: int,
-) -> DataFrame:
-    """The full panel (``PANEL_COLUMNS``) from daily demand and the dimensions.
+def assemble_panel(runs: DataFrame, calendar: DataFrame, holidays: DataFrame, schedule: DataFrame) -> DataFrame:
+    """The full panel (``PANEL_COLUMNS``) from demand runs and the dimensions.
 
-    The calendar and holidays have one row per day; the schedule becomes
-    per-store validity intervals.
+    The calendar and holidays have one row per day. Each task gets a copy of
+    them, so that the panel's rows stay with their series. The schedule
+    becomes per-store validity intervals.
     """
-    dense = expand_runs(demand_runs(daily, as_of, threshold, cap))
+    dense = expand_runs(runs)
     cal = with_previous_week(calendar_days(calendar)).select(
         "dt", "year", "month", "day", "week", "week_month_std", "dow", "ck_31",
         "prev_week", "prev_week_month_std",
     )
     hol = holidays.select("dt", "holiday", "yn")
-    rows = dense.join(cal, "dt", "left").join(hol, "dt", "left")
+    rows = dense.join(F.broadcast(cal), "dt", "left").join(F.broadcast(hol), "dt", "left")
     rows = mask_on_day(rows, schedule_intervals(schedule))
     return rows.select(
         "stor_cd", "item_cd", "dt", "go_qty", "go_qty_over", "go_qty_cs", "go_qty_cs_over",

@@ -28,15 +28,9 @@ def holiday_days(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RU
     return holidays.load_holidays(Tables(spark, data_dir).holiday_payloads, run.span_start, run.as_of)
 
 
-def weekly_panel(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN, daily: DataFrame | None = None) -> DataFrame:
-    """The panel the forecast stage reads (not persisted). ``daily`` is the daily demand, where the caller has it already."""
+def weekly_panel(spark: SparkSession, data_dir: str, run: WeeklyRun = DEFAULT_RUN, runs: DataFrame | None = None) -> DataFrame:
+    """The panel the forecast stage reads (not persisted). ``runs`` are the demand runs, where the caller has them already."""
     t = Tables(spark, data_dir)
-    return panel.assemble_panel(
-        daily_demand(spark, data_dir, run) if daily is None else daily,
-        t.calendar,
-        holiday_days(spark, data_dir, run),
-        t.schedule,
-        run.as_of,
-        run.cap_threshold,
-        run.cap_value,
-    )
+    if runs is None:
+        runs = panel.demand_runs(daily_demand(spark, data_dir, run), run.as_of, run.cap_threshold, run.cap_value)
+    return panel.assemble_panel(runs, t.calendar, holiday_days(spark, data_dir, run), t.schedule)

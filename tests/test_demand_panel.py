@@ -1,11 +1,13 @@
 """Daily demand and the gap-free panel on small hand-built rows, against pandas brute force."""
 
 import datetime as dt
+import re
 
 import pandas as pd
 
 from shelfcast.operators import demand as demand_ops
 from shelfcast.operators import panel as panel_ops
+from shelfcast.schemas import INPUTS
 
 D = dt.date
 
@@ -82,6 +84,33 @@ def test_demand_runs_expand_to_the_brute_force_panel(spark):
                                   check_dtype=False)
 
 
+def test_runs_cut_off_equal_those_of_the_earlier_day(spark):
+    rows = [("S1", "A", D(2024, 6, 1), 1), ("S1", "A", D(2024, 6, 4), 5), ("S1", "A", D(2024, 6, 9), 2), ("S1", None, D(2024, 6, 4), 3),
+            ("S2", "A", D(2024, 6, 5), 1), ("S2", "A", D(2024, 6, 6), None), (None, "A", D(2024, 6, 2), 2), ("S1", "B", None, 1)]
+    daily = spark.createDataFrame(rows, "stor_cd string, item_cd string, dt date, go_qty long")
+    whole = panel_ops.demand_runs(daily, D(2024, 6, 12), 3, 2)
+    for as_of in (D(2024, 5, 31), D(2024, 6, 4), D(2024, 6, 5), D(2024, 6, 12)):
+        want = panel_ops.demand_runs(daily, as_of, 3, 2)
+        assert {tuple(r) for r in panel_ops.runs_until(whole, as_of).collect()} == {tuple(r) for r in want.collect()}
+
+
+def test_panel_rows_stay_with_their_series(spark):
+    daily = spark.createDataFrame([("S1", "A", D(2024, 6, 1), 1), ("S2", None, D(2024, 6, 3), 4)], "stor_cd string, item_cd string, dt date, go_qty long")
+    calendar = spark.createDataFrame([("20240602", 2024, 6, 2, 22, 1, 1, "20240630")] * 2, INPUTS["calendar"])  # one day, listed twice
+    holidays = spark.createDataFrame([(D(2024, 6, 3), "Fair", 0)], "dt date, holiday string, yn int")
+    schedule = spark.createDataFrame([], INPUTS["schedule"])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables' sizes were not known
+    try:
+        panel = panel_ops.assemble_panel(panel_ops.demand_runs(daily, D(2024, 6, 3), 3, 2), calendar, holidays, schedule)
+        plan = panel._jdf.queryExecution().executedPlan().toString()
+        found = sorted((r.stor_cd, r.dt.day, r.year, r.holiday) for r in panel.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(re.findall(r"BroadcastHashJoin \[(dt|day)#", plan)) == 2
+    assert found == [("S1", 1, None, "0"), ("S1", 2, 2024, "0"), ("S1", 2, 2024, "0"), ("S1", 3, None, "Fair"), ("S2", 3, None, "Fair")]
+
+
 def test_densify_is_idempotent(spark):
     daily = spark.createDataFrame(
         [("S1", "A", D(2024, 6, 1), 1), ("S1", "A", D(2024, 6, 5), 2), ("S3", "Z", D(2024, 6, 6), 1)],

@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.operators import panel
 from shelfcast.plans import saved_runs, weekly
 from shelfcast.sources.runs import read_run, write_run
 
@@ -114,14 +115,17 @@ def test_run_without_store_item_or_day_is_written(spark, tmp_path):
     assert read_run(spark, str(tmp_path)).drop("run_date").orderBy("n").collect() == scores.orderBy("n").collect()
 
 
-def test_backfill_reads_the_movements_once(spark, data_root, monkeypatch):
+def test_backfill_reads_the_movements_and_sums_them_up_once(spark, data_root, monkeypatch):
     calls, read = [], weekly.daily_demand
+    sums, runs = [], panel.demand_runs
+    for module in (weekly, panel):
+        monkeypatch.setattr(module, "demand_runs", lambda *args: sums.append(args) or runs(*args))
     monkeypatch.setattr(weekly, "daily_demand", lambda *args: calls.append(args) or read(*args))
     monkeypatch.setattr("shelfcast.plans.common.daily_demand", weekly.daily_demand)
     dates = (dt.date(2024, 5, 3), dt.date(2024, 5, 10))
     log = weekly.weekly_batch_backfill(spark, os.path.join(data_root, "sf0.001"), run_dates=dates).collect()
     assert [r.status for r in log] == ["done"] * 3 + ["error"] + ["done"] * 4
-    assert len(calls) == 1
+    assert (len(calls), len(sums)) == (1, 1)
 
 
 def test_batch_reads_the_movements_once(spark, small_dir, monkeypatch):
